@@ -9,4 +9,12 @@ model fits and explicit checks run jobs while a plan is being built.
 Scores only order lines for human review. Nothing here decides about a claim.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Python code that runs inside tasks (Arrow batch functions, pandas UDFs) is
+# shipped by value, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -41,8 +41,11 @@ def _largest_group(df: DataFrame, partition_cols: Sequence[str]) -> int:
 
 
 def choose_strategy(df: DataFrame, partition_cols: Sequence[str], method: str = "auto") -> str:
-    if method != "auto":
-        return method
+    """``method``: 'window' / 'range' as is; 'small' -> window, 'large' -> range; 'auto' checks sizes."""
+    if method in ("window", "small"):
+        return "window"
+    if method in ("range", "large"):
+        return "range"
     limit = window_group_limit(df.sparkSession)
     return "window" if _largest_group(df, partition_cols) <= limit else "range"
 
@@ -135,8 +138,8 @@ def global_rank(
     return running_total(df, order, partition_cols=partition_cols, out=out, method=method)
 
 
-def empirical_rank(
-    target: DataFrame,
+def empirical_rank_table(
+    probes: DataFrame,
     calibration: DataFrame,
     key: str,
     value: str,
@@ -144,14 +147,14 @@ def empirical_rank(
     mode: str = "left",
     method: str = "auto",
 ) -> DataFrame:
-    """Rank ``target[value]`` against calibration values of the same ``key``.
+    """Rank of every distinct (key, value) of ``probes`` against ``calibration``.
 
     mode ``left``: share of calibration values strictly below the value.
     mode ``mean``: (below + at_or_below + [at_or_below > below]) / (2 n), the
-    usual percentile-of-score rule. Null value or empty set -> null.
+    usual percentile-of-score rule. Keys without calibration values get no row.
 
-    Only distinct (key, value) pairs are ranked, then joined back, so repeated
-    values cost nothing extra and a hot value cannot skew the running total.
+    Only distinct pairs are ranked, so repeated values cost nothing extra and a
+    hot value cannot skew the running total.
     """
     if mode not in ("left", "mean"):
         raise ValueError(f"unknown rank mode {mode!r}")
@@ -161,9 +164,11 @@ def empirical_rank(
         .agg(F.count(F.lit(1)).alias("_er_c"))
     )
     sizes = cal.groupBy(key).agg(F.sum("_er_c").alias("_er_n"))
-    probes = target.where(F.col(value).isNotNull() & F.col(key).isNotNull()).select(key, value).distinct()
-    stacked = probes.withColumn("_er_c", F.lit(0).cast("long")).withColumn("_er_tag", F.lit(0)).unionByName(
-        cal.withColumn("_er_tag", F.lit(1))
+    distinct_probes = probes.where(F.col(value).isNotNull() & F.col(key).isNotNull()).select(key, value).distinct()
+    stacked = (
+        distinct_probes.withColumn("_er_c", F.lit(0).cast("long"))
+        .withColumn("_er_tag", F.lit(0))
+        .unionByName(cal.withColumn("_er_tag", F.lit(1)))
     )
     totals = running_total(
         stacked,
@@ -185,5 +190,21 @@ def empirical_rank(
     else:
         bump = F.when(F.col("_er_le") > F.col("_er_below"), 1).otherwise(0)
         rank = (F.col("_er_below") + F.col("_er_le") + bump) / (F.lit(2.0) * n)
-    ranks = ranks.select(key, value, F.when(F.col("_er_n") > 0, rank).alias(out))
+    return ranks.select(key, value, rank.alias(out))
+
+
+def empirical_rank(
+    target: DataFrame,
+    calibration: DataFrame,
+    key: str,
+    value: str,
+    out: str,
+    mode: str = "left",
+    method: str = "auto",
+) -> DataFrame:
+    """``target`` with ``out`` = rank of its value among calibration values of its key.
+
+    Null value, null key or a key without calibration values give null.
+    """
+    ranks = empirical_rank_table(target, calibration, key, value, out, mode, method)
     return target.join(ranks, [key, value], "left")

@@ -73,10 +73,12 @@ def group_percentiles(
     """One row per group (one row overall when ``keys`` is empty, nulls if no values).
 
     Columns: keys, ``count_col`` (non-null, non-NaN values), one column per
-    entry of ``probs`` (name -> probability).
+    entry of ``probs`` (name -> probability). ``method``: 'builtin', 'range',
+    'auto' (split groups by size), or a plan scale 'small' / 'large'.
     """
     keys = list(keys)
     d = _distinct_counts(df, keys, value)
+    method = {"small": "builtin", "window": "builtin", "large": "auto"}.get(method, method)
     if method == "auto":
         limit = percentile_group_limit(df.sparkSession)
         if keys:
@@ -100,3 +102,28 @@ def group_percentiles(
     one = df.sparkSession.range(1).select(F.lit(1).alias("_one"))
     res = one.join(res, F.lit(True), "left").drop("_one")
     return res.withColumn(count_col, F.coalesce(F.col(count_col), F.lit(0)).cast("long"))
+
+
+def approx_group_percentiles(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    probs: Mapping[str, float],
+    count_col: str = "n",
+    accuracy: int = 10_000,
+) -> DataFrame:
+    """Like :func:`group_percentiles` but each result is a value of the group whose
+    rank is within ``1 / accuracy`` of the exact rank (one pass, bounded sketch per group).
+    """
+    keys = list(keys)
+    v = F.col(value).cast("double")
+    names = list(probs)
+    d = df.where(F.col(value).isNotNull() & ~F.isnan(v))
+    arr = F.percentile_approx(v, [float(probs[k]) for k in names], accuracy)
+    res = d.groupBy(*keys).agg(arr.alias("_parr"), F.count(F.lit(1)).cast("long").alias(count_col))
+    res = res.select(*keys, count_col, *[F.col("_parr")[i].alias(k) for i, k in enumerate(names)])
+    if keys:
+        return res
+    one = df.sparkSession.range(1).select(F.lit(1).alias("_one"))
+    res = one.join(res, F.lit(True), "left").drop("_one")
+    return res.withColumn(count_col, F.coalesce(F.col(count_col), F.lit(0)).cast("long"))

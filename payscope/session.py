@@ -69,3 +69,16 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def plan_scale(df: DataFrame, fan_out: int = 4) -> str:
+    """'small' when ``fan_out`` times the row count of ``df`` fits under both limits, else 'large'.
+
+    Operators that stack or copy their input at most ``fan_out`` times can then
+    use single-task windows and the built-in percentile without further checks:
+    no group can be larger than the whole input. One count (Parquet footers for a
+    plain scan) replaces a size check per operator.
+    """
+    spark = df.sparkSession
+    bound = min(window_group_limit(spark), percentile_group_limit(spark))
+    return "small" if df.count() * fan_out <= bound else "large"
