@@ -96,3 +96,8 @@ def fixed2_text(c) -> Column:
     return F.when(c.isNull(), F.lit("None")).otherwise(
         F.regexp_replace(F.format_number(c, 2), ",", "")
     )
+
+
+def clean_original() -> Column:
+    """Line is an original, unlabelled line (not synthetic, not a test scenario)."""
+    return (F.col("SYNTHETIC_RECORD_CREATED") == 0) & (F.col("IS_ANOMALY_INJECTED") == 0)

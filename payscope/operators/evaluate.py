@@ -12,12 +12,13 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from payscope.functions.columns import clean_original
 from payscope.functions.stats import student_t_two_sided_p
 from payscope.operators.ranking import global_rank
 from payscope.operators.stats import group_percentiles
 
-CLEAN = (F.col("SYNTHETIC_RECORD_CREATED") == 0) & (F.col("IS_ANOMALY_INJECTED") == 0)
 PRICE_SCENARIOS = ["extreme_payment_deviation", "moderate_payment_deviation"]
 SCENARIO_TYPES = ["extreme_payment_deviation", "moderate_payment_deviation", "duplicate_like_billing"]
 QUEUE_CUTOFFS = (0.05, 0.10)
@@ -183,7 +184,7 @@ FOREST_COHORTS = {
 
 
 def _forest_clean_holdout(partition_col: str) -> Column:
-    return CLEAN & (F.col(partition_col) == "holdout")
+    return clean_original() & (F.col(partition_col) == "holdout")
 
 
 def forest_scenario_queue_metrics(df: DataFrame, partition_col: str = "STAGE5_PARTITION") -> DataFrame:
@@ -220,7 +221,7 @@ WELCH_GROUPS = {
 }
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _t_p_value(t: pd.Series, dof: pd.Series) -> pd.Series:
     return pd.Series([student_t_two_sided_p(a, b) for a, b in zip(t, dof)], dtype="float64")
 

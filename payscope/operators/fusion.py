@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payscope.functions.columns import clean_original
 from payscope.operators.stats import group_percentiles
 
 PRICE_WEIGHT, MULTIVARIATE_WEIGHT = 0.55, 0.45
-CLEAN = (F.col("SYNTHETIC_RECORD_CREATED") == 0) & (F.col("IS_ANOMALY_INJECTED") == 0)
 
 
 def fuse_scores(df: DataFrame, data_quality_flag: str | None = None) -> DataFrame:
@@ -55,7 +55,7 @@ def fuse_scores(df: DataFrame, data_quality_flag: str | None = None) -> DataFram
 def audit_thresholds(df: DataFrame, partition_col: str = "STAGE5_PARTITION", method: str = "auto") -> DataFrame:
     """One row: audit_p95, audit_p99 from clean holdout scores, else all clean scored rows."""
     score = F.col("STAGE6_ENSEMBLE_RISK_SCORE")
-    base = df.where(CLEAN & score.isNotNull())
+    base = df.where(clean_original() & score.isNotNull())
     primary = base.where((F.col(partition_col) == "holdout") & ~F.col("STAGE6_DATA_QUALITY_REVIEW"))
     stacked = primary.select(F.lit("a").alias("_set"), score.alias("_s")).unionByName(
         base.select(F.lit("b").alias("_set"), score.alias("_s"))
@@ -78,7 +78,7 @@ def audit_thresholds(df: DataFrame, partition_col: str = "STAGE5_PARTITION", met
 def audit_tiers(df: DataFrame, partition_col: str = "STAGE5_PARTITION", method: str = "auto") -> DataFrame:
     score = F.col("STAGE6_ENSEMBLE_RISK_SCORE")
     thr = audit_thresholds(df, partition_col, method)
-    primary = CLEAN & score.isNotNull() & (F.col(partition_col) == "holdout") & ~F.col("STAGE6_DATA_QUALITY_REVIEW")
+    primary = clean_original() & score.isNotNull() & (F.col(partition_col) == "holdout") & ~F.col("STAGE6_DATA_QUALITY_REVIEW")
     has_primary = df.agg(F.count_if(primary).alias("_np"))
     scored = score.isNotNull()
     tier = (
@@ -87,7 +87,7 @@ def audit_tiers(df: DataFrame, partition_col: str = "STAGE5_PARTITION", method:
         .when(score >= F.col("audit_p95"), "elevated")
         .otherwise("standard")
     )
-    in_cal = F.when(F.col("_np") > 0, primary).otherwise(CLEAN & score.isNotNull())
+    in_cal = F.when(F.col("_np") > 0, primary).otherwise(clean_original() & score.isNotNull())
     return (
         df.crossJoin(F.broadcast(thr))
         .crossJoin(F.broadcast(has_primary))

@@ -13,10 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payscope.functions.columns import missing_procedure, nan_to_null
+from payscope.functions.columns import clean_original, missing_procedure, nan_to_null
 from payscope.operators.ranking import empirical_rank_table
 
-CLEAN = (F.col("SYNTHETIC_RECORD_CREATED") == 0) & (F.col("IS_ANOMALY_INJECTED") == 0)
 MIN_SEGMENT_POOL = 50
 ELEVATED_CUT, EXTREME_CUT = 0.95, 0.99
 
@@ -52,7 +51,7 @@ def forest_risk(df: DataFrame, min_pool: int = MIN_SEGMENT_POOL, method: str = "
     )
     key = F.col("STAGE5_CLUSTER_KEY")
     present = F.col("STAGE5_MISSING_HCPCS_FLAG") == 0
-    pool = x.where(CLEAN & (F.col("STAGE5_PARTITION") == "holdout") & present & F.col("_raw").isNotNull())
+    pool = x.where(clean_original() & (F.col("STAGE5_PARTITION") == "holdout") & present & F.col("_raw").isNotNull())
     own_source = F.col("STAGE5_MODEL_SOURCE") == "cluster_specific"
     big = (
         pool.where(own_source)
@@ -93,7 +92,7 @@ def forest_risk(df: DataFrame, min_pool: int = MIN_SEGMENT_POOL, method: str = "
             "STAGE5_IF_TIER": tier,
             "STAGE5_SCORE_THRESHOLD_SOURCE": source,
             "STAGE5_IN_CALIBRATION": F.coalesce(
-                CLEAN & (F.col("STAGE5_PARTITION") == "holdout") & present & F.col("_raw").isNotNull(), F.lit(False)
+                clean_original() & (F.col("STAGE5_PARTITION") == "holdout") & present & F.col("_raw").isNotNull(), F.lit(False)
             ),
         }
     ).withColumn("STAGE5_IF_FLAG", F.when(F.col("STAGE5_IF_TIER").isin("elevated", "extreme"), 1).otherwise(0))

@@ -17,11 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payscope.functions.columns import clean_original
 from payscope.operators.ranking import empirical_rank_table
 from payscope.operators.stats import approx_group_percentiles, group_percentiles
 
-W, E = F.col("WORKING_PMT_AMT"), F.col("EXPECTED_PMT_FINAL")
-CLEAN = (F.col("SYNTHETIC_RECORD_CREATED") == 0) & (F.col("IS_ANOMALY_INJECTED") == 0)
 PRICE_SCENARIOS = ["extreme_payment_deviation", "moderate_payment_deviation"]
 SCENARIO_TYPES = ["extreme_payment_deviation", "moderate_payment_deviation", "duplicate_like_billing"]
 
@@ -32,6 +31,7 @@ MIN_SEGMENT_CALIBRATION = 30
 
 def deviation_signals(df: DataFrame) -> DataFrame:
     """Residual, absolute residual, surge ratio, ratio and zero flag vs EXPECTED_PMT_FINAL."""
+    W, E = F.col("WORKING_PMT_AMT"), F.col("EXPECTED_PMT_FINAL")
     eligible = F.coalesce((W > 0) & (E > 0), F.lit(False))
     return df.withColumns(
         {
@@ -48,7 +48,7 @@ def deviation_signals(df: DataFrame) -> DataFrame:
 def deviation_thresholds(signals: DataFrame, method: str = "auto") -> DataFrame:
     """One row: P95 and P99 of clean positive holdout surge (1.0 / 2.0 when empty)."""
     cal = signals.where(
-        CLEAN
+        clean_original()
         & (F.col("MODEL_PARTITION") == "holdout")
         & (F.col("ORIGINAL_PMT_AMT") > 0)
         & F.col("PRICE_SIGNAL_ELIGIBLE")
@@ -78,7 +78,7 @@ def payment_deviation(df: DataFrame, method: str = "auto") -> DataFrame:
 
 def _calibration(df: DataFrame) -> DataFrame:
     return df.where(
-        F.col("PRICE_SIGNAL_ELIGIBLE") & CLEAN & (F.col("MODEL_PARTITION") == "holdout")
+        F.col("PRICE_SIGNAL_ELIGIBLE") & clean_original() & (F.col("MODEL_PARTITION") == "holdout")
     )
 
 
@@ -215,7 +215,7 @@ def price_risk(df: DataFrame, min_calibration: int = MIN_SEGMENT_CALIBRATION, me
             "STAGE4_APPLIED_RESIDUAL_P95": only_eligible(F.col("residual_p95")),
             "IS_STAGE4_PRICE_SCENARIO": F.when(F.col("SCENARIO_TYPE").isin(PRICE_SCENARIOS), 1).otherwise(0),
             "STAGE4_IN_CALIBRATION": F.coalesce(
-                eligible & CLEAN & (F.col("MODEL_PARTITION") == "holdout"), F.lit(False)
+                eligible & clean_original() & (F.col("MODEL_PARTITION") == "holdout"), F.lit(False)
             ),
         }
     ).withColumn("STAGE4_PRICE_FLAG", F.when(F.col("STAGE4_PRICE_TIER").isin("elevated", "extreme"), 1).otherwise(0))

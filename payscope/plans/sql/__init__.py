@@ -1,18 +1,34 @@
 """Reference SQL (DuckDB dialect) for queries whose result plain SQL can state.
 
 Each ``<query>.sql`` file beside this module computes exactly what the query of
-the same name returns, over views named after the input tables. Tests compare
-the Spark query with it.
+the same name returns, over views named after the input tables. A file may
+start with ``{{audit_lines}}``: the common table expressions of the audit
+chain (``audit_lines.cte.sql``) that end in the ``audit`` table. Tests compare
+the Spark query with the rendered SQL.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+_PLACEHOLDER = "{{audit_lines}}"
+
+
+def _read(name: str) -> str:
+    return resources.files(__name__).joinpath(name).read_text()
+
 
 def reference_sql() -> dict[str, str]:
+    chain = None
     out = {}
     for entry in resources.files(__name__).iterdir():
-        if entry.name.endswith(".sql"):
-            out[entry.name[: -len(".sql")]] = entry.read_text()
+        name = entry.name
+        if not name.endswith(".sql") or name.endswith(".cte.sql"):
+            continue
+        text = entry.read_text()
+        if _PLACEHOLDER in text:
+            if chain is None:
+                chain = _read("audit_lines.cte.sql").rstrip()
+            text = text.replace(_PLACEHOLDER, chain)
+        out[name[: -len(".sql")]] = text
     return dict(sorted(out.items()))
