@@ -16,7 +16,7 @@ from payscope.operators.benchmark import peer_benchmark
 from payscope.plans.store import output_path
 from payscope.session import plan_scale, reliable_checkpoint
 from payscope.sources import readers
-from payscope.sources.sinks import export_table
+from payscope.sources.sinks import export_table, write_parquet
 
 
 def prepared(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,9 +33,9 @@ def flagged(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
 
 def load_claim_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Prepared claim lines (declared schemas, required columns, join, coercion); written as Parquet."""
-    table = prepared(spark, folder)
-    stored = export_table(table, output_path(spark, "load_claim_sources", "prepared"))
-    return stored.withColumn("CLM_FROM_DT", F.to_date("CLM_FROM_DT"))
+    path = output_path(spark, "load_claim_sources", "prepared")
+    write_parquet(prepared(spark, folder), path)
+    return spark.read.parquet(path)
 
 
 def claim_line_quality_flags(spark: SparkSession, folder: str) -> DataFrame:
