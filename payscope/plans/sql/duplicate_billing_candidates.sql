@@ -24,7 +24,8 @@ f1 AS (
         CLM_FROM_DT IS NOT NULL AS HAS_VALID_DATE,
         ORIGINAL_PMT_AMT > 0 AS HAS_POSITIVE_PAYMENT,
         count(*) OVER (PARTITION BY ORIGINAL_PROVIDER_NPI) < 3 AS IS_SPARSE_PROVIDER,
-        row_number() OVER (PARTITION BY BASE_LINE_ID ORDER BY LOAD_TS, ORIGINAL_PMT_AMT) - 1 AS ord
+        row_number() OVER (PARTITION BY BASE_LINE_ID ORDER BY LOAD_TS, ORIGINAL_PMT_AMT, ORIGINAL_HCPCS_CD NULLS FIRST, ORIGINAL_PROVIDER_NPI NULLS FIRST,
+            DESYNPUF_ID NULLS FIRST, CLM_FROM_DT NULLS FIRST, CLM_THRU_DT NULLS FIRST, PROVIDER_SPECIALTY NULLS FIRST, HCPCS_CD_1 NULLS FIRST, PRF_PHYSN_NPI_1 NULLS FIRST) - 1 AS ord
     FROM f0
 ),
 flags AS (

@@ -1,9 +1,9 @@
 SELECT CLM_ID, LINE_NUM,
-       arg_max(DESYNPUF_ID, (LOAD_TS, coalesce(LINE_NCH_PMT_AMT_1 IS NOT NULL, false), LINE_NCH_PMT_AMT_1)) AS DESYNPUF_ID,
-       arg_max(CLM_FROM_DT, (LOAD_TS, coalesce(LINE_NCH_PMT_AMT_1 IS NOT NULL, false), LINE_NCH_PMT_AMT_1)) AS CLM_FROM_DT,
-       arg_max(PRF_PHYSN_NPI_1, (LOAD_TS, coalesce(LINE_NCH_PMT_AMT_1 IS NOT NULL, false), LINE_NCH_PMT_AMT_1)) AS PRF_PHYSN_NPI_1,
-       arg_max(HCPCS_CD_1, (LOAD_TS, coalesce(LINE_NCH_PMT_AMT_1 IS NOT NULL, false), LINE_NCH_PMT_AMT_1)) AS HCPCS_CD_1,
-       arg_max(LINE_NCH_PMT_AMT_1, (LOAD_TS, coalesce(LINE_NCH_PMT_AMT_1 IS NOT NULL, false), LINE_NCH_PMT_AMT_1)) AS LINE_NCH_PMT_AMT_1,
+       arg_max(DESYNPUF_ID, (LOAD_TS, LINE_NCH_PMT_AMT_1 IS NOT NULL, coalesce(LINE_NCH_PMT_AMT_1, ''), DESYNPUF_ID IS NOT NULL, coalesce(DESYNPUF_ID, ''), CLM_FROM_DT IS NOT NULL, coalesce(CLM_FROM_DT, ''), PRF_PHYSN_NPI_1 IS NOT NULL, coalesce(PRF_PHYSN_NPI_1, ''), HCPCS_CD_1 IS NOT NULL, coalesce(HCPCS_CD_1, ''))) AS DESYNPUF_ID,
+       arg_max(CLM_FROM_DT, (LOAD_TS, LINE_NCH_PMT_AMT_1 IS NOT NULL, coalesce(LINE_NCH_PMT_AMT_1, ''), DESYNPUF_ID IS NOT NULL, coalesce(DESYNPUF_ID, ''), CLM_FROM_DT IS NOT NULL, coalesce(CLM_FROM_DT, ''), PRF_PHYSN_NPI_1 IS NOT NULL, coalesce(PRF_PHYSN_NPI_1, ''), HCPCS_CD_1 IS NOT NULL, coalesce(HCPCS_CD_1, ''))) AS CLM_FROM_DT,
+       arg_max(PRF_PHYSN_NPI_1, (LOAD_TS, LINE_NCH_PMT_AMT_1 IS NOT NULL, coalesce(LINE_NCH_PMT_AMT_1, ''), DESYNPUF_ID IS NOT NULL, coalesce(DESYNPUF_ID, ''), CLM_FROM_DT IS NOT NULL, coalesce(CLM_FROM_DT, ''), PRF_PHYSN_NPI_1 IS NOT NULL, coalesce(PRF_PHYSN_NPI_1, ''), HCPCS_CD_1 IS NOT NULL, coalesce(HCPCS_CD_1, ''))) AS PRF_PHYSN_NPI_1,
+       arg_max(HCPCS_CD_1, (LOAD_TS, LINE_NCH_PMT_AMT_1 IS NOT NULL, coalesce(LINE_NCH_PMT_AMT_1, ''), DESYNPUF_ID IS NOT NULL, coalesce(DESYNPUF_ID, ''), CLM_FROM_DT IS NOT NULL, coalesce(CLM_FROM_DT, ''), PRF_PHYSN_NPI_1 IS NOT NULL, coalesce(PRF_PHYSN_NPI_1, ''), HCPCS_CD_1 IS NOT NULL, coalesce(HCPCS_CD_1, ''))) AS HCPCS_CD_1,
+       arg_max(LINE_NCH_PMT_AMT_1, (LOAD_TS, LINE_NCH_PMT_AMT_1 IS NOT NULL, coalesce(LINE_NCH_PMT_AMT_1, ''), DESYNPUF_ID IS NOT NULL, coalesce(DESYNPUF_ID, ''), CLM_FROM_DT IS NOT NULL, coalesce(CLM_FROM_DT, ''), PRF_PHYSN_NPI_1 IS NOT NULL, coalesce(PRF_PHYSN_NPI_1, ''), HCPCS_CD_1 IS NOT NULL, coalesce(HCPCS_CD_1, ''))) AS LINE_NCH_PMT_AMT_1,
        max(LOAD_TS) AS LOAD_TS, count(*) AS versions
 FROM carrier_lines WHERE CLM_ID IS NOT NULL AND LINE_NUM IS NOT NULL
 GROUP BY CLM_ID, LINE_NUM
