@@ -39,8 +39,7 @@ AUDIT_STAGE_COLUMNS = [
 def price_stage(scored: DataFrame, scale: str | None = None) -> DataFrame:
     """Deviation signals, deviation tiers and price-risk columns (stored at each step)."""
     scale = scale or plan_scale(scored)
-    deviation = reliable_checkpoint(payment_deviation(scored, scale))
-    return reliable_checkpoint(price_risk(deviation, method=scale))
+    return reliable_checkpoint(price_risk(payment_deviation(scored, scale), method=scale))
 
 
 def multivariate_stage(scored: DataFrame, scale: str | None = None) -> DataFrame:

@@ -31,7 +31,7 @@ from payscope.plans.audit import (
     price_risk_stage,
     price_stage,
 )
-from payscope.plans.store import output_path
+from payscope.plans.store import output_path, stored_stage
 from payscope.session import plan_scale
 from payscope.sources import readers
 from payscope.sources.sinks import export_table
@@ -42,7 +42,9 @@ def _scored(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _audit(spark: SparkSession, folder: str) -> DataFrame:
-    return audit_priority_stage(_scored(spark, folder))
+    """The stored audit-priority table of this folder's scored lines (built once per input fingerprint)."""
+    path = f"{folder.rstrip('/')}/scored_lines.parquet"
+    return stored_stage(spark, "audit_priority", [path], lambda: audit_priority_stage(_scored(spark, folder)))
 
 
 # --- price deviation -------------------------------------------------------
@@ -75,19 +77,19 @@ def approx_price_thresholds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_flag_evaluation(spark: SparkSession, folder: str) -> DataFrame:
-    return evaluate.price_flag_evaluation(price_stage(_scored(spark, folder)))
+    return evaluate.price_flag_evaluation(_price(spark, folder))
 
 
 def duplicate_scenario_diagnostic(spark: SparkSession, folder: str) -> DataFrame:
-    return evaluate.duplicate_scenario_diagnostic(price_stage(_scored(spark, folder)))
+    return evaluate.duplicate_scenario_diagnostic(_price(spark, folder))
 
 
 def price_queue_precision_recall(spark: SparkSession, folder: str) -> DataFrame:
-    return evaluate.price_queue_precision_recall(price_stage(_scored(spark, folder)))
+    return evaluate.price_queue_precision_recall(_price(spark, folder))
 
 
 def price_cluster_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
-    return evaluate.price_cluster_diagnostics(price_stage(_scored(spark, folder)))
+    return evaluate.price_cluster_diagnostics(_price(spark, folder))
 
 
 # --- multivariate calibration -------------------------------------------------
@@ -104,8 +106,20 @@ def forest_score_calibration(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _forest(spark: SparkSession, folder: str) -> DataFrame:
-    scored = _scored(spark, folder)
-    return forest_risk(scored, method=plan_scale(scored))
+    """The stored multivariate-calibration table (built once per input fingerprint)."""
+    path = f"{folder.rstrip('/')}/scored_lines.parquet"
+
+    def build():
+        scored = _scored(spark, folder)
+        return forest_risk(scored, method=plan_scale(scored))
+
+    return stored_stage(spark, "forest_calibration", [path], build)
+
+
+def _price(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored price-risk table (built once per input fingerprint)."""
+    path = f"{folder.rstrip('/')}/scored_lines.parquet"
+    return stored_stage(spark, "price_risk", [path], lambda: price_stage(_scored(spark, folder)))
 
 
 def forest_scenario_queue_metrics(spark: SparkSession, folder: str) -> DataFrame:
