@@ -6,7 +6,7 @@ give the same numbers:
 
 * ``window`` - a plain window partitioned by the group. Each group is sorted
   by one task, so it is only chosen when the largest group is below
-  ``payscope.windowGroupLimit`` rows (checked with one aggregate).
+  ``spark.payscope.windowGroupLimit`` rows (checked with one aggregate).
 * ``range`` - range-partition the rows on (group, order), store them with a
   reliable checkpoint (range bounds are sampled, so a recomputation could move
   rows between partitions), take per-partition running sums in an Arrow batch

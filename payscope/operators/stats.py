@@ -1,7 +1,7 @@
 """Exact, linearly interpolated group percentiles at any group size.
 
 Values are first collapsed to distinct (group, value, count). Groups whose
-distinct values fit under ``payscope.percentileGroupLimit`` use Spark's exact
+distinct values fit under ``spark.payscope.percentileGroupLimit`` use Spark's exact
 ``percentile`` aggregate with the count as frequency (map-side partial
 aggregation, one small state per group). Larger groups - a hot procedure, a
 global calibration set of continuous scores - are ranked with the

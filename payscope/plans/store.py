@@ -1,6 +1,6 @@
 """Where stage outputs live, and stored stage tables for restartable chains.
 
-Outputs go under ``payscope.outputDir`` when the session sets it, else under a
+Outputs go under ``spark.payscope.outputDir`` when the session sets it, else under a
 ``payscope-output`` folder inside the session's checkpoint folder (the shared
 folder the cluster names in ``spark.checkpoint.dir``).
 
@@ -21,7 +21,7 @@ from payscope.session import ensure_checkpoint_dir
 
 
 def output_root(spark: SparkSession) -> str:
-    configured = spark.conf.get("payscope.outputDir", None)
+    configured = spark.conf.get("spark.payscope.outputDir", None)
     if configured:
         return configured.rstrip("/")
     return ensure_checkpoint_dir(spark).rstrip("/") + "/payscope-output"

@@ -27,11 +27,11 @@ def _conf_int(spark: SparkSession, key: str, default: int) -> int:
 
 
 def window_group_limit(spark: SparkSession) -> int:
-    return _conf_int(spark, "payscope.windowGroupLimit", WINDOW_GROUP_LIMIT)
+    return _conf_int(spark, "spark.payscope.windowGroupLimit", WINDOW_GROUP_LIMIT)
 
 
 def percentile_group_limit(spark: SparkSession) -> int:
-    return _conf_int(spark, "payscope.percentileGroupLimit", PERCENTILE_GROUP_LIMIT)
+    return _conf_int(spark, "spark.payscope.percentileGroupLimit", PERCENTILE_GROUP_LIMIT)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
