@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from payscope.operators import quality, scenarios, segment
 from payscope.operators.benchmark import peer_benchmark
-from payscope.plans.store import output_path
+from payscope.plans.store import input_fingerprint, output_path, stored_stage
 from payscope.session import plan_scale, reliable_checkpoint
 from payscope.sources import readers
 from payscope.sources.sinks import export_table, write_parquet
@@ -23,12 +23,19 @@ def prepared(spark: SparkSession, folder: str) -> DataFrame:
     return quality.prepare_claims(readers.carrier_lines(spark, folder), readers.beneficiaries(spark, folder))
 
 
+def _inputs(folder: str) -> list[str]:
+    base = folder.rstrip("/")
+    return [f"{base}/carrier_lines.parquet", f"{base}/beneficiaries.parquet"]
+
+
 def flagged(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
-    """Stored flagged line table and the plan scale for it."""
-    carrier = readers.carrier_lines(spark, folder)
-    scale = plan_scale(carrier)
-    flags = quality.quality_flags(prepared(spark, folder), method=scale)
-    return reliable_checkpoint(flags), scale
+    """Stored flagged line table (once per input fingerprint) and the plan scale for it."""
+    scale = plan_scale(readers.carrier_lines(spark, folder))
+
+    def build():
+        return quality.quality_flags(prepared(spark, folder), method=scale)
+
+    return stored_stage(spark, "claim_flags", _inputs(folder), build), scale
 
 
 def load_claim_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,8 +89,7 @@ def fit_segmentation(spark: SparkSession, flags: DataFrame, scale: str, model_di
 
 def provider_segmentation(spark: SparkSession, folder: str) -> DataFrame:
     """Provider -> segment from k-means on four standardised features; the model is saved."""
-    flags, scale = flagged(spark, folder)
-    _, segments, *_ = fit_segmentation(spark, flags, scale, output_path(spark, "provider_segmentation", "model"))
+    _, segments, _ = _segmented(spark, folder)
     return segments
 
 
@@ -100,9 +106,9 @@ def provider_segment_assignment(spark: SparkSession, folder: str) -> DataFrame:
     The stored centres and scaling statistics are those written by the
     segmentation fit; they are fitted here when none are stored yet.
     """
-    flags, scale = flagged(spark, folder)
-    model_dir = output_path(spark, "provider_segmentation", "model")
-    features, *_ = fit_segmentation(spark, flags, scale, model_dir)
+    flags, _, scale = _segmented(spark, folder)
+    model_dir = output_path(spark, "provider_segmentation", input_fingerprint(spark, _inputs(folder)), "model")
+    features = segment.provider_features(flags, method=scale)
     centres = spark.read.parquet(f"{model_dir}/centres")
     stats = spark.read.parquet(f"{model_dir}/scaling")
     return segment.nearest_segment(features, centres, stats)
@@ -121,9 +127,18 @@ def benchmarked(flags: DataFrame, segments: DataFrame, scale: str, approx: bool
 
 
 def _segmented(spark: SparkSession, folder: str):
+    """Flags, the stored provider -> segment table and the plan scale.
+
+    The segmentation is fitted once per input fingerprint (model saved beside
+    it), so every claim-side query of the same input uses the same segments.
+    """
     flags, scale = flagged(spark, folder)
-    _, segments, *_ = fit_segmentation(spark, flags, scale)
-    return flags, segments, scale
+
+    def build():
+        model_dir = output_path(spark, "provider_segmentation", input_fingerprint(spark, _inputs(folder)), "model")
+        return fit_segmentation(spark, flags, scale, model_dir)[1]
+
+    return flags, stored_stage(spark, "provider_segments", _inputs(folder), build), scale
 
 
 def segment_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,7 +179,7 @@ def peer_level_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def _benchmarked_stored(spark: SparkSession, folder: str):
     flags, segments, scale = _segmented(spark, folder)
-    return reliable_checkpoint(benchmarked(flags, segments, scale)), scale
+    return stored_stage(spark, "benchmarked_lines", _inputs(folder), lambda: benchmarked(flags, segments, scale)), scale
 
 
 def scenario_quota_allocation(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,8 +196,12 @@ def stratified_scenario_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 def labelled_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
     lines, scale = _benchmarked_stored(spark, folder)
-    _, picks = scenarios.quotas_and_picks(lines, method=scale)
-    return reliable_checkpoint(scenarios.inject_scenarios(lines, reliable_checkpoint(picks), method=scale)), scale
+
+    def build():
+        _, picks = scenarios.quotas_and_picks(lines, method=scale)
+        return scenarios.inject_scenarios(lines, reliable_checkpoint(picks), method=scale)
+
+    return stored_stage(spark, "labelled_lines", _inputs(folder), build), scale
 
 
 LABEL_COLUMNS = [
