@@ -51,13 +51,11 @@ def choose_strategy(df: DataFrame, partition_cols: Sequence[str], method: str =
 
 
 def _local_cumsum(pdf_iter, weight: str):
-    from pyspark import TaskContext
-
-    pid = TaskContext.get().partitionId()
+    """Running sum per group within one stored partition (rows arrive in stored order)."""
     carry_key, carry = None, 0
     for pdf in pdf_iter:
         if pdf.empty:
-            yield pdf.assign(**{_PID: pd.Series([], dtype="int32"), _LOCAL: pd.Series([], dtype="int64")})
+            yield pdf.assign(**{_LOCAL: pd.Series([], dtype="int64")})
             continue
         grp = pdf[_GRP]
         starts = grp.ne(grp.shift())
@@ -66,7 +64,7 @@ def _local_cumsum(pdf_iter, weight: str):
         if carry_key is not None and grp.iloc[0] == carry_key:
             local = local + (run == 1).astype("int64") * carry
         carry_key, carry = grp.iloc[-1], int(local.iloc[-1])
-        yield pdf.assign(**{_PID: pid, _LOCAL: local.astype("int64")})
+        yield pdf.assign(**{_LOCAL: local.astype("int64")})
 
 
 def running_total(
@@ -106,18 +104,15 @@ def running_total(
     keyed = df.withColumn(_GRP, grp)
     sort_cols = [F.col(_GRP).asc()] + list(order)
     ranged = keyed.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
-    stored = reliable_checkpoint(ranged)
+    # The partition id is taken on the scan of the stored partitions itself: a
+    # task's own id can differ when the result is later part of a union.
+    stored = reliable_checkpoint(ranged).withColumn(_PID, F.spark_partition_id())
 
-    totals = stored.groupBy(F.spark_partition_id().alias(_PID), F.col(_GRP)).agg(
-        F.sum(F.col(weight_col).cast("long")).alias("_rt_t")
-    )
+    totals = stored.groupBy(_PID, _GRP).agg(F.sum(F.col(weight_col).cast("long")).alias("_rt_t"))
     before = Window.partitionBy(_GRP).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(_PID, _GRP, F.coalesce(F.sum("_rt_t").over(before), F.lit(0)).alias(_OFF))
 
-    schema = T.StructType(
-        stored.schema.fields
-        + [T.StructField(_PID, T.IntegerType(), False), T.StructField(_LOCAL, T.LongType(), False)]
-    )
+    schema = T.StructType(stored.schema.fields + [T.StructField(_LOCAL, T.LongType(), False)])
     local = stored.mapInPandas(lambda it: _local_cumsum(it, weight_col), schema)
     res = (
         local.join(offsets, [_PID, _GRP], "inner")

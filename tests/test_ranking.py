@@ -78,3 +78,15 @@ def test_percentiles_match_numpy_both_paths(spark):
             assert got[g].n == len(sub)
     one = group_percentiles(df.where("v < 0"), [], "v", {"p": 0.5}).collect()
     assert len(one) == 1 and one[0].p is None and one[0].n == 0
+
+
+def test_range_ranks_survive_a_union(spark):
+    # ranks computed by the range path and then read through a union keep every row
+    a = spark.createDataFrame([(f"a{i}", float(i % 13)) for i in range(300)], "id string, v double").repartition(3)
+    b = spark.createDataFrame([(f"b{i}", float(i % 7)) for i in range(200)], "id string, v double").repartition(4)
+    order = [F.col("v").asc(), F.col("id").asc()]
+    ra = global_rank(a, order, "r", method="range")
+    rb = global_rank(b, order, "r", method="range")
+    both = ra.unionByName(rb).toPandas()
+    assert len(both) == 500
+    assert sorted(both[both.id.str.startswith("b")].r) == list(range(1, 201))
