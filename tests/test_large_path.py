@@ -1,0 +1,59 @@
+"""Queries give the same rows when every rank and percentile takes the range-partitioned path.
+
+Both size limits are set to 0, so plans take the strategy used for inputs too
+large for one task; results must still equal the reference SQL.
+"""
+
+import tempfile
+
+import pytest
+
+from payscope.plans.sql import reference_sql
+from tests.conftest import duck_for
+from tests.frames import assert_same_rows
+from tests.test_reference_sql import KEYS, QUERIES
+
+NAMES = [
+    "price_risk_scoring",
+    "price_threshold_table",
+    "forest_score_calibration",
+    "audit_tier_calibration",
+    "global_queue_rank",
+    "review_queue",
+    "ensemble_queue_table",
+    "forest_scenario_queue_metrics",
+    "price_queue_precision_recall",
+    "score_summary_stats",
+    "empirical_left_rank",
+    "empirical_mean_rank",
+    "claim_line_quality_flags",
+    "provider_billing_features",
+    "grouped_claim_split",
+    "procedure_one_hot_levels",
+    "leakage_free_peer_benchmark",
+    "holdout_calibration_report",
+    "robust_feature_scaling",
+]
+
+
+@pytest.fixture()
+def large_session(spark):
+    keys = ["spark.payscope.windowGroupLimit", "spark.payscope.percentileGroupLimit", "spark.payscope.outputDir"]
+    before = {k: spark.conf.get(k, None) for k in keys}
+    spark.conf.set(keys[0], "0")
+    spark.conf.set(keys[1], "0")
+    spark.conf.set(keys[2], tempfile.mkdtemp(prefix="payscope-large-"))
+    yield spark
+    for k, v in before.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_range_path_matches_reference_sql(large_session, data_root, name):
+    folder = f"{data_root}/sf0.001"
+    got = QUERIES[name](large_session, folder).toPandas()
+    want = duck_for(folder).execute(reference_sql()[name]).df()
+    assert_same_rows(got, want, key=KEYS.get(name))
