@@ -19,6 +19,7 @@ from payscope.operators import checks
 from payscope.operators.fusion import audit_tiers, fuse_scores
 from payscope.operators.multivariate import forest_risk
 from payscope.operators.price import PRICE_SCENARIOS, SCENARIO_TYPES, payment_deviation, price_risk
+from payscope.operators.quality import with_defaults
 from payscope.session import plan_scale, reliable_checkpoint
 from payscope.sources.sinks import export_table
 
@@ -49,7 +50,9 @@ def multivariate_stage(scored: DataFrame, scale: str | None = None) -> DataFrame
 
 
 def fused_stage(scored: DataFrame, scale: str | None = None) -> DataFrame:
-    return fuse_scores(multivariate_stage(scored, scale), data_quality_flag="STAGE5_DATA_QUALITY_FLAG")
+    """Multivariate stage plus fusion; an absent STAGE5_DATA_QUALITY_FLAG counts as 0."""
+    staged = with_defaults(multivariate_stage(scored, scale), {"STAGE5_DATA_QUALITY_FLAG": 0})
+    return fuse_scores(staged, data_quality_flag="STAGE5_DATA_QUALITY_FLAG").drop("STAGE5_DATA_QUALITY_FLAG")
 
 
 def audit_priority(scored: DataFrame, scale: str | None = None) -> DataFrame:

@@ -162,3 +162,11 @@ def test_required_columns_fail_sorted(spark, name, tmp_path):
         prepare_claims(carrier, bene)
     assert "['CLM_FROM_DT', 'CLM_ID', 'HCPCS_CD_1', 'LINE_NCH_PMT_AMT_1', 'PRF_PHYSN_NPI_1']" in str(err.value)
     assert os.environ["TEST_DATA_DIR"]
+
+
+def test_with_defaults_adds_only_missing_columns(spark):
+    from payscope.operators.quality import with_defaults
+
+    df = spark.createDataFrame([(1, "x")], "a int, b string")
+    out = with_defaults(df, {"a": 5, "c": 0, "d": "none"}).first()
+    assert (out.a, out.b, out.c, out.d) == (1, "x", 0, "none")
