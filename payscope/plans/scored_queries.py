@@ -155,9 +155,14 @@ def audit_tier_calibration(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_priority_stage_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole audit-priority stage; writes the audit-priority table as Parquet and CSV."""
-    table = audit_priority_stage(
-        _scored(spark, folder),
+    """Whole audit-priority stage; writes the audit-priority table as Parquet and CSV.
+
+    The stage runs its checks before its table is stored, so nothing is written
+    when a check fails; report queries then reuse the stored table.
+    """
+    table = _audit(spark, folder)
+    export_table(
+        table,
         output_path(spark, "audit_priority_stage", "parquet"),
         output_path(spark, "audit_priority_stage", "csv"),
     )
