@@ -6,8 +6,8 @@ similarity of at least ``THRESHOLD``, and linked texts form components.
 1. Texts with equal sets fall together into one class; only classes are compared.
 2. MinHash signatures are cut into bands; classes that agree in a band share a bucket. At
    the threshold a pair shares none with a chance of about 5 in a million.
-3. Each class is compared with the smallest member of its buckets. That connects a group of
-   near copies without listing its pairs. What stays apart within a bucket is then
+3. Each class is compared with the best connected member of its buckets. That joins a group
+   of near copies without listing its pairs. What stays apart within a bucket is then
    compared in blocks of bounded size.
 4. A comparison reads the signatures batch by batch and stops once the posterior chance that
    the similarity reaches the threshold drops below ``MISS``. Survivors are confirmed on the
@@ -166,29 +166,39 @@ def shingle_table(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return texts.select("node", "signature", "text").mapInArrow(run, "node long, signature binary, shingles binary")
 
 
-def apart(members: DataFrame) -> DataFrame:
-    """Likely pairs (a, b) with different labels among ``members`` (bucket, node, label, n_shingles, signature).
+def apart(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between nodes with different labels among ``members`` (hub, node, label).
 
-    A bucket is split into parts of about ``BLOCK`` rows, and every two parts meet in one group, so
-    no group exceeds two parts.
+    All nodes of a hub meet, in parts of about ``BLOCK`` rows: every two parts form one group, so
+    a group never exceeds two parts. Of the links between two labels a group reports one.
     """
     needed = fewest_matches(THRESHOLD, MISS)
 
     def compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        group, node, label, size, part = (rows[c].to_numpy() for c in ("group", "node", "label", "n_shingles", "side"))
+        group, node, label, side = (rows[c].to_numpy() for c in ("group", "node", "label", "side"))
         signature = _table(rows["signature"])
+        sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"].to_pylist()]
+        size = np.array([len(x) for x in sets])
         bounds = np.concatenate([[0], np.flatnonzero(np.diff(group)) + 1, [len(group)]])
-        for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
-            for at in range(begin, end, 64):
-                i, j = slice(at, min(at + 64, end)), slice(at, end)
-                small, large = np.minimum.outer(size[i], size[j]), np.maximum.outer(size[i], size[j])
-                pairs = (label[i, None] != label[j]) & (small >= THRESHOLD * large) & (node[i, None] != node[j])
-                pairs &= (part[i, None] != part[j]) | (part[i, None] == 2)
-                a, b = np.nonzero(pairs)
-                a, b = a + at, b + at
-                similar = likely(signature[a], signature[b], needed)
-                low, high = np.minimum(node[a], node[b])[similar], np.maximum(node[a], node[b])[similar]
-                yield pa.record_batch([pa.array(low), pa.array(high)], ["a", "b"])
+        links = []
+        for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+            joined = label[begin:end].copy()
+            for i in range(begin, end - 1):
+                j = np.arange(i + 1, end)
+                j = j[(joined[j - begin] != joined[i - begin]) & (np.minimum(size[j], size[i]) >= THRESHOLD * np.maximum(size[j], size[i]))]
+                j = j[(side[j] != side[i]) | (side[i] == 2)]
+                j = j[likely(np.broadcast_to(signature[i], (len(j), HASHES)), signature[j], needed)]
+                if not len(j):
+                    continue
+                others, starts = np.concatenate([sets[k] for k in j]), np.cumsum(size[j]) - size[j]
+                at = np.minimum(np.searchsorted(sets[i], others), size[i] - 1)
+                common = np.add.reduceat((sets[i][at] == others).astype(np.int64), starts)
+                for k in j[100 * common >= 100 * THRESHOLD * (size[j] + size[i] - common)]:
+                    if joined[k - begin] != joined[i - begin]:
+                        links.append((node[i], node[k]))
+                        joined[joined == joined[k - begin]] = joined[i - begin]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        yield pa.record_batch([pa.array(a), pa.array(b)], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -200,18 +210,18 @@ def apart(members: DataFrame) -> DataFrame:
             rest = table.slice(last)
         yield from compare(rest) if rest is not None and len(rest) else ()
 
-    sizes = members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.ceil(F.count("node") / BLOCK).alias("parts"))
-    mixed = members.join(sizes.where("low < high").select("bucket", "parts"), "bucket")
+    sizes = members.groupBy("hub").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.ceil(F.count("node") / BLOCK).alias("parts"))
+    mixed = members.join(sizes.where("low < high").select("hub", "parts"), "hub").join(sets, "node")
     own = F.pmod(F.xxhash64("node"), "parts")
     # side 2: the part meets itself; 0 and 1: it meets another part.
     meets = F.transform(
         F.sequence(F.lit(0).cast("long"), F.col("parts") - 1),
         lambda other: F.struct(
-            F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("group"),
+            F.xxhash64("hub", F.least(own, other), F.greatest(own, other)).alias("group"),
             F.when(own == other, 2).when(own < other, 0).otherwise(1).alias("side"),
         ),
     )
-    rows = mixed.withColumn("meet", F.explode(meets)).select("meet.group", "meet.side", "node", "label", "n_shingles", "signature")
+    rows = mixed.withColumn("meet", F.explode(meets)).select("meet.group", "meet.side", "node", "label", "signature", "shingles")
     return rows.repartition("group").sortWithinPartitions("group").mapInArrow(run, "a long, b long").distinct()
 
 
@@ -254,16 +264,18 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     width = 4 * ROWS
     band = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.col("signature").substr(i * width + 1, F.lit(width))))
     banded = classes.select("node", F.explode(band).alias("bucket"))
-    hubs = banded.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").select("bucket", "hub")
-    members = reliable_checkpoint(banded.join(hubs, "bucket"))
+    shared = banded.groupBy("bucket").agg(F.count("node").alias("company")).where("company > 1")
+    members = reliable_checkpoint(banded.join(shared, "bucket"))
+    # The text that others were copied from has the most company, and its copies all link to it.
+    known = members.groupBy("node").agg(F.sum("company").alias("company"))
+    hubs = members.select("bucket", "node").join(known, "node").groupBy("bucket").agg(F.max_by("node", F.struct("company", -F.col("node"))).alias("hub"))
+    members = reliable_checkpoint(members.select("bucket", "node").join(hubs, "bucket").select("hub", "node").distinct())
     nodes = classes.join(members.select("node").distinct(), "node").select("node", "key", "signature")
     sets = reliable_checkpoint(shingle_table(docs, nodes))
-    stars = members.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-    labels = components(linked(stars, sets))
+    labels = components(linked(members.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")), sets))
 
-    sized = members.join(labels, "node", "left").join(classes.select("node", "n_shingles", "signature"), "node")
-    rest = apart(sized.select("bucket", "node", F.coalesce("label", "node").alias("label"), "n_shingles", "signature"))
-    late = reliable_checkpoint(linked(rest, sets))
+    labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    late = reliable_checkpoint(apart(labelled, sets))
     if not late.isEmpty():
         labels = components(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).unionByName(late))
 
