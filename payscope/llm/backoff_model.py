@@ -31,15 +31,18 @@ from payscope.session import reliable_checkpoint
 BLOCK_WORDS = 1_200_000
 PART_ENTRIES = 1_500_000
 DISCOUNTED = 5  # higher counts are trusted as they are
+GRID = 2**42  # probabilities sent to blocks are multiples of its inverse
 END, START = np.uint64(1), np.uint64(2)
 
 
 def _pack(values: np.ndarray) -> bytes:
-    return zstandard.compress(np.ascontiguousarray(values).tobytes(), 1)
+    """Compressed numbers; their high bytes, mostly zero, lie together."""
+    return zstandard.compress(np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 3)
 
 
 def _unpack(data: bytes, kind: str) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), kind)
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind)[:, 0]
 
 
 def good_turing(counts: np.ndarray) -> np.ndarray:
@@ -94,7 +97,7 @@ def text_blocks(docs: DataFrame) -> DataFrame:
             "sizes": [(sizes + 1).tolist()],
             "learn": [pa.concat_arrays(learn).to_pylist()],
             "n_words": [len(words)],
-            "words": [words.tobytes()],
+            "words": [_pack(words)],
             "tokens": [_pack(tokens[:-1].astype(np.int32))],
         }
         kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.int64(), pa.binary(), pa.binary()]
@@ -138,7 +141,7 @@ class Block:
     """A block row as arrays: tokens and their predecessors as places in the sorted ``words``."""
 
     def __init__(self, row: dict) -> None:
-        self.ids, self.words = row["ids"], np.frombuffer(row["words"], np.uint64)
+        self.ids, self.words = row["ids"], _unpack(row["words"], "u8")
         self.tokens, sizes = _unpack(row["tokens"], "i4").astype(np.int64), np.array(row["sizes"])
         self.starts = np.cumsum(sizes) - sizes
         self.sizes = sizes
@@ -186,29 +189,33 @@ def _sent(blocks: DataFrame, send: Callable[[dict], Iterator[dict]], schema: str
 def count_words(blocks: DataFrame, bits: int) -> DataFrame:
     """Training counts of the words of each block over all blocks.
 
-    Rows of block, part and totals (packed, in word order). One row per part also has ``stats``:
-    how many words occur 1 to 6 times, all occurrences, distinct words.
+    Rows of block, part, totals and numbers (packed, in word order). A word's number is its own in
+    the whole corpus, and small for frequent words. One row per part also has ``stats``: how many
+    words occur 1 to 6 times, all occurrences, distinct words.
     """
 
     def send(row: dict) -> Iterator[dict]:
-        words, sizes = np.frombuffer(row["words"], np.uint64), row["sizes"]
+        words, sizes = _unpack(row["words"], "u8"), row["sizes"]
         tokens = _unpack(row["tokens"], "i4")[np.repeat(np.array(row["learn"], bool), sizes)]
         counts = np.bincount(tokens, minlength=len(words))
         for part, a, b in _segments(words, bits):
-            yield {"block": row["block"], "part": part, "words": words[a:b].tobytes(), "counts": _pack(counts[a:b])}
+            yield {"block": row["block"], "part": part, "words": _pack(words[a:b]), "counts": _pack(counts[a:b])}
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
-        words = np.concatenate([np.frombuffer(w, np.uint64) for w in group["words"]])
+        own = [_unpack(w, "u8") for w in group["words"]]
+        words = np.concatenate(own)
         counts = np.concatenate([_unpack(c, "i8") for c in group["counts"]])
         _, place = np.unique(words, return_inverse=True)
         totals = np.bincount(place, counts).astype(np.int64)
         stats = [*np.bincount(np.minimum(totals, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2].tolist(), int(totals.sum()), int((totals > 0).sum())]
-        ends = np.cumsum([len(w) // 8 for w in group["words"]])[:-1]
-        packed = [_pack(x) for x in np.split(totals[place], ends)]
-        return group[["block", "part"]].assign(totals=packed, stats=[stats] + [None] * (len(group) - 1))
+        ends = np.cumsum([len(w) for w in own])[:-1]
+        numbers = np.empty(len(totals), np.int64)
+        numbers[np.argsort(-totals, kind="stable")] = (np.arange(len(totals)) << bits) + group["part"].iloc[0]
+        packed = {name: [_pack(x) for x in np.split(values[place], ends)] for name, values in (("totals", totals), ("numbers", numbers))}
+        return group[["block", "part"]].assign(**packed, stats=[stats] + [None] * (len(group) - 1))
 
     rows = _sent(blocks.select("block", "words", "tokens", "sizes", "learn"), send, "block long, part long, words binary, counts binary")
-    return reliable_checkpoint(rows.groupBy("part").applyInPandas(merge, "block long, part long, totals binary, stats array<long>"))
+    return reliable_checkpoint(rows.groupBy("part").applyInPandas(merge, "block long, part long, totals binary, numbers binary, stats array<long>"))
 
 
 def count_pairs(blocks: DataFrame, level: WordLevel, bits: int) -> DataFrame:
@@ -226,36 +233,34 @@ def count_pairs(blocks: DataFrame, level: WordLevel, bits: int) -> DataFrame:
         contexts = block.contexts(known, bits)
         ends = np.concatenate([[0], np.cumsum(contexts.lengths)])
         counts, following = counts[contexts.pairs], block.pairs[contexts.pairs] % len(block.words)
-        # 48 bits tell the words after one predecessor apart.
-        short = block.words[following].view(np.uint8).reshape(-1, 8)[:, 2:]
+        numbers = np.concatenate([_unpack(x["numbers"], "i8") for x in row["word_totals"]])
         for part, a, b in _segments(contexts.keys, bits):
             own = slice(ends[a], ends[b])
             yield {
                 "block": row["block"],
                 "part": part,
-                "contexts": contexts.keys[a:b].tobytes(),
+                "contexts": _pack(contexts.keys[a:b]),
                 "lengths": _pack(contexts.lengths[a:b].astype(np.int32)),
-                "following": short[own].tobytes(),
+                "following": _pack(numbers[following[own]]),
                 "counts": _pack(counts[own].astype(np.int32)),
                 "known": _pack(known[following[own]]),
             }
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
         lengths = [_unpack(x, "i4") for x in group["lengths"]]
-        contexts = np.concatenate([np.frombuffer(x, np.uint64) for x in group["contexts"]])
+        contexts = np.concatenate([_unpack(x, "u8") for x in group["contexts"]])
         _, context = np.unique(contexts, return_inverse=True)
-        following = np.zeros((sum(int(x.sum()) for x in lengths), 8), np.uint8)
-        following[:, 2:] = np.frombuffer(b"".join(group["following"]), np.uint8).reshape(-1, 6)
+        following = np.concatenate([_unpack(x, "u8") for x in group["following"]])
         owner = np.repeat(context, np.concatenate(lengths))
-        _, first, place = np.unique(mix(following.view(np.uint64)[:, 0] ^ mix(owner.astype(np.uint64))), return_index=True, return_inverse=True)
+        _, first, place = np.unique(mix(following ^ mix(owner.astype(np.uint64))), return_index=True, return_inverse=True)
         del following
         totals = np.bincount(place, np.concatenate([_unpack(x, "i4") for x in group["counts"]])).astype(np.int64)
         seen = np.flatnonzero(totals)
         owner, own = owner[first[seen]], totals[seen]
         known = np.concatenate([_unpack(x, "i8") for x in group["known"]])[first[seen]]
         n = int(context.max()) + 1
-        about = [np.bincount(owner, own, n), *[np.bincount(owner, own == r, n) for r in range(1, DISCOUNTED + 1)], np.bincount(owner, level(known), n)]
-        about = np.column_stack(about)[context]
+        about = [np.bincount(owner, own, n), *[np.bincount(owner, own == r, n) for r in range(1, DISCOUNTED + 1)], np.rint(np.bincount(owner, level(known), n) * GRID)]
+        about = np.column_stack(about).astype(np.int64)[context]
         stats = [*np.bincount(np.minimum(own, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2].tolist(), int(own.sum()), len(own)]
         pair_ends = np.cumsum([int(x.sum()) for x in lengths])[:-1]
         context_ends = np.cumsum([len(x) for x in lengths])[:-1]
@@ -285,8 +290,9 @@ def evaluate(row: dict, level: WordLevel, discount: np.ndarray, bits: int) -> li
     contexts = block.contexts(known, bits)
     totals = np.empty(len(block.pairs), np.int64)
     totals[contexts.pairs] = np.concatenate([_unpack(x["totals"], "i8") for x in row["pair_totals"]])
-    sums = np.concatenate([_unpack(x["contexts"], "f8").reshape(DISCOUNTED + 2, -1) for x in row["pair_totals"]], axis=1)
+    sums = np.concatenate([_unpack(x["contexts"], "i8").reshape(DISCOUNTED + 2, -1) for x in row["pair_totals"]], axis=1)
     occurs, *often, covered = (np.bincount(contexts.owners, x) for x in sums)
+    covered /= GRID
     freed = ((1 - discount[1:]) * np.arange(1, DISCOUNTED + 1)) @ np.array(often)
     # Where every word followed too often to be discounted, one more occurrence makes room.
     full = (freed <= 0) & (occurs > 0)
@@ -324,7 +330,7 @@ def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
     words = count_words(blocks, bits[0])
     *counts, total, distinct = _stats(words)
     level = WordLevel(np.array(counts), int(total), int(distinct))
-    blocks = blocks.join(_by_block(words, "word_totals", "totals"), "block")
+    blocks = blocks.join(_by_block(words, "word_totals", "totals", "numbers"), "block")
     pairs = count_pairs(blocks, level, bits[1])
     discount = good_turing(_stats(pairs)[:-2])
     answered = blocks.join(_by_block(pairs, "pair_totals", "totals", "contexts"), "block")
