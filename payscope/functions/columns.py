@@ -26,7 +26,9 @@ def nan_to_null(c) -> Column:
 def clean_double(c, default: float | None = None) -> Column:
     """Text or number -> double; unreadable, NaN or infinite -> ``default``."""
     c = as_col(c)
-    parsed = F.trim(c.cast("string")).try_cast("double")
+    text = F.trim(c.cast("string"))
+    # Java also reads suffixes and hexadecimal numbers, such as 12d.
+    parsed = F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
     finite = F.when(
         F.isnan(parsed) | (F.abs(parsed) == F.lit(float("inf"))), F.lit(None)
     ).otherwise(parsed)

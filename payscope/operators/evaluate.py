@@ -242,12 +242,14 @@ def welch_test(df: DataFrame, score: str = "STAGE5_IF_RISK_SCORE", partition_col
     )
     x = per.crossJoin(clean)
     se2 = F.col("_vc") / F.col("n_clean") + F.col("_vs") / F.col("n_group")
-    t = (F.col("mean_clean") - F.col("mean_group")) / F.sqrt(se2)
-    dof = (se2 * se2) / (
+    # Without any variance the statistic is undefined and stays null.
+    t = F.try_divide(F.col("mean_clean") - F.col("mean_group"), F.sqrt(se2))
+    dof = F.try_divide(
+        se2 * se2,
         F.pow(F.col("_vc") / F.col("n_clean"), 2) / (F.col("n_clean") - 1)
-        + F.pow(F.col("_vs") / F.col("n_group"), 2) / (F.col("n_group") - 1)
+        + F.pow(F.col("_vs") / F.col("n_group"), 2) / (F.col("n_group") - 1),
     )
-    d = (F.col("mean_group") - F.col("mean_clean")) / F.sqrt((F.col("_vc") + F.col("_vs")) / 2)
+    d = F.try_divide(F.col("mean_group") - F.col("mean_clean"), F.sqrt((F.col("_vc") + F.col("_vs")) / 2))
     res = x.select(
         "group",
         F.col("n_clean").cast("long"),

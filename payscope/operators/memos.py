@@ -84,6 +84,11 @@ def parse_memos(memos: DataFrame) -> DataFrame:
     text = F.col("memo_text")
     whole_object = text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
     v = F.try_parse_json(text)
+    # A parser may stop after the first value. Inside brackets and as a field the text must be one whole value.
+    inside = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    one_item = F.size(F.try_variant_get(inside, "$", "array<variant>")) == 1
+    as_field = F.try_parse_json(F.concat(F.lit('{"m":'), text, F.lit("}"))).isNotNull()
+    whole_object = whole_object & F.coalesce(one_item, F.lit(False)) & as_field
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     field_checks = [(f, _is_string(v, f"$.{f}")) for f in STRING_FIELDS] + [
         ("recommended_checks", _is_string_list(v, "$.recommended_checks")),

@@ -34,7 +34,7 @@ from payscope.plans.audit import (
 from payscope.plans.store import output_path, stored_stage
 from payscope.session import plan_scale
 from payscope.sources import readers
-from payscope.sources.sinks import export_table
+from payscope.sources.sinks import export_table, write_parquet
 
 
 def _scored(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,11 +270,13 @@ def claim_review_batch(spark: SparkSession, folder: str) -> DataFrame:
             "parse_error",
         )
     )
-    stored = export_table(records, output_path(spark, "claim_review_batch", "records"))
-    export_table(stored.where(~F.col("parse_ok")), output_path(spark, "claim_review_batch", "rejected"))
+    path = output_path(spark, "claim_review_batch", "records")
+    write_parquet(records, path)
+    stored = spark.read.parquet(path)
+    write_parquet(stored.where(~F.col("parse_ok")), output_path(spark, "claim_review_batch", "rejected"))
     return stored.select(
         "memo_id", "CLAIM_LINE_ID", "packet_json", "parse_ok", "validation_passed", "error_count", "model_name",
-        F.col("generated_at").cast("timestamp").alias("generated_at"),
+        "generated_at",
     )
 
 

@@ -45,6 +45,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def input_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     digest = hashlib.sha1(__version__.encode())
     for path in sorted(paths):
+        if not path_exists(spark, path) and path.endswith(".parquet"):
+            path = path.removesuffix(".parquet") + ".csv"  # what the readers turn to as well
         fs, hpath = _fs(spark, path)
         digest.update(path.encode())
         if not fs.exists(hpath):

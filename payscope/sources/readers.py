@@ -8,8 +8,6 @@ the Parquet scan because all later steps are declarative.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -21,8 +19,6 @@ class MissingInputError(FileNotFoundError):
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.exists(path)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -30,15 +26,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    """The columns that the files have, with the declared types where ``schema`` names them."""
+    found = spark.read.parquet(path).schema
+    if schema is None:
+        return spark.read.parquet(path)
+    declared = {f.name: f for f in schema}
+    return spark.read.schema(T.StructType([declared.get(f.name, f) for f in found])).parquet(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The columns named in the header, in its order, with declared types; others are text."""
+    header = spark.read.option("header", True).csv(path).columns
+    declared = {f.name: f for f in schema}
     return (
-        spark.read.schema(schema)
+        spark.read.schema(T.StructType([declared.get(c, T.StructField(c, T.StringType())) for c in header]))
         .option("header", True)
         .option("mode", "PERMISSIVE")
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS][XXX]")

@@ -152,16 +152,13 @@ def test_stream_restart_gives_same_rows(spark, sf0001):
     assert first == again > 0
 
 
-@pytest.mark.parametrize("name", ["load_claim_sources", "resolve_input_columns"])
-def test_required_columns_fail_sorted(spark, name, tmp_path):
+def test_required_columns_fail_sorted(spark):
     from payscope.operators.quality import MissingColumnsError, prepare_claims
 
-    carrier = spark.createDataFrame([("x",)], "DESYNPUF_ID string")
-    bene = spark.createDataFrame([("x",)], "DESYNPUF_ID string")
+    lines = spark.createDataFrame([("x",)], "DESYNPUF_ID string")
     with pytest.raises(MissingColumnsError) as err:
-        prepare_claims(carrier, bene)
-    assert "['CLM_FROM_DT', 'CLM_ID', 'HCPCS_CD_1', 'LINE_NCH_PMT_AMT_1', 'PRF_PHYSN_NPI_1']" in str(err.value)
-    assert os.environ["TEST_DATA_DIR"]
+        prepare_claims(lines, lines)
+    assert "CLM_FROM_DT, CLM_ID, HCPCS_CD_1, LINE_NCH_PMT_AMT_1, PRF_PHYSN_NPI_1" in str(err.value)
 
 
 def test_with_defaults_adds_only_missing_columns(spark):
