@@ -266,7 +266,9 @@ class Labeller:
 def fit_labeller(pages: DataFrame, most: int = TRAINING_PAGES) -> Labeller | None:
     """Train on at most ``most`` pages, chosen by a hash of page_id; None if no page tells its parts."""
     length = F.char_length("html")
-    sample = pages.where((length > 0) & (length < 200_000)).orderBy(F.xxhash64("page_id"), "page_id").limit(most).select("html").toPandas()["html"]
+    # Only identifiers are sorted; the broadcast side holds at most ``most`` of them.
+    chosen = pages.where((length > 0) & (length < 200_000)).select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(most)
+    sample = pages.join(F.broadcast(chosen), "page_id").dropDuplicates(["page_id"]).orderBy("page_id").select("html").toPandas()["html"]
     rng, paths, inputs, labels = np.random.default_rng(3), Paths(), [], []
     for page in sample:
         blocks = list(page_blocks(page))
