@@ -52,7 +52,7 @@ def fuse_scores(df: DataFrame, data_quality_flag: str | None = None) -> DataFram
     ).withColumn("AUDIT_PRIORITY_SCORE", F.col("STAGE6_ENSEMBLE_RISK_SCORE") * F.lit(100.0))
 
 
-def audit_thresholds(df: DataFrame, partition_col: str = "STAGE5_PARTITION", method: str = "auto") -> DataFrame:
+def audit_thresholds(df: DataFrame, partition_col: str = "STAGE5_PARTITION") -> DataFrame:
     """One row: audit_p95, audit_p99 from clean holdout scores, else all clean scored rows."""
     score = F.col("STAGE6_ENSEMBLE_RISK_SCORE")
     base = df.where(clean_original() & score.isNotNull())
@@ -60,7 +60,7 @@ def audit_thresholds(df: DataFrame, partition_col: str = "STAGE5_PARTITION", met
     stacked = primary.select(F.lit("a").alias("_set"), score.alias("_s")).unionByName(
         base.select(F.lit("b").alias("_set"), score.alias("_s"))
     )
-    p = group_percentiles(stacked, ["_set"], "_s", {"p95": 0.95, "p99": 0.99}, count_col="_n", method=method)
+    p = group_percentiles(stacked, ["_set"], "_s", {"p95": 0.95, "p99": 0.99}, count_col="_n")
     one = p.agg(
         F.max(F.when(F.col("_set") == "a", F.col("_n"))).alias("_na"),
         F.max(F.when(F.col("_set") == "a", F.col("p95"))).alias("_a95"),
@@ -75,9 +75,9 @@ def audit_thresholds(df: DataFrame, partition_col: str = "STAGE5_PARTITION", met
     )
 
 
-def audit_tiers(df: DataFrame, partition_col: str = "STAGE5_PARTITION", method: str = "auto") -> DataFrame:
+def audit_tiers(df: DataFrame, partition_col: str = "STAGE5_PARTITION") -> DataFrame:
     score = F.col("STAGE6_ENSEMBLE_RISK_SCORE")
-    thr = audit_thresholds(df, partition_col, method)
+    thr = audit_thresholds(df, partition_col)
     primary = clean_original() & score.isNotNull() & (F.col(partition_col) == "holdout") & ~F.col("STAGE6_DATA_QUALITY_REVIEW")
     has_primary = df.agg(F.count_if(primary).alias("_np"))
     scored = score.isNotNull()

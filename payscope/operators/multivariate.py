@@ -36,7 +36,7 @@ def repair_partition(df: DataFrame, out: str = "STAGE5_PARTITION") -> DataFrame:
     ).drop("_src", "_src_part")
 
 
-def forest_risk(df: DataFrame, min_pool: int = MIN_SEGMENT_POOL, method: str = "auto") -> DataFrame:
+def forest_risk(df: DataFrame, min_pool: int = MIN_SEGMENT_POOL) -> DataFrame:
     """Add STAGE5_* calibration columns to a frame with STAGE5_IF_RAW_ANOMALY_SCORE.
 
     Needs HCPCS_CD_1, kmeans_cluster, STAGE5_MODEL_SOURCE, the labels and
@@ -69,7 +69,7 @@ def forest_risk(df: DataFrame, min_pool: int = MIN_SEGMENT_POOL, method: str = "
     )
     scorable = present & F.col("_raw").isNotNull()
     probes = x.where(scorable).select("_rk", "_raw")
-    ranks = empirical_rank_table(probes, calib, "_rk", "_raw", "_risk", mode="mean", method=method)
+    ranks = empirical_rank_table(probes, calib, "_rk", "_raw", "_risk", mode="mean")
     x = x.join(ranks, ["_rk", "_raw"], "left")
 
     risk = F.col("_risk")

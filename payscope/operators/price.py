@@ -45,7 +45,7 @@ def deviation_signals(df: DataFrame) -> DataFrame:
     )
 
 
-def deviation_thresholds(signals: DataFrame, method: str = "auto") -> DataFrame:
+def deviation_thresholds(signals: DataFrame) -> DataFrame:
     """One row: P95 and P99 of clean positive holdout surge (1.0 / 2.0 when empty)."""
     cal = signals.where(
         clean_original()
@@ -54,7 +54,7 @@ def deviation_thresholds(signals: DataFrame, method: str = "auto") -> DataFrame:
         & F.col("PRICE_SIGNAL_ELIGIBLE")
     )
     p = group_percentiles(
-        cal, [], "RELATIVE_SURGE_RATIO_FINAL", {"p95": 0.95, "p99": 0.99}, count_col="_n", method=method
+        cal, [], "RELATIVE_SURGE_RATIO_FINAL", {"p95": 0.95, "p99": 0.99}, count_col="_n"
     )
     return p.select(
         F.when(F.col("_n") > 0, F.col("p95")).otherwise(F.lit(1.0)).alias("SURGE_P95_THRESHOLD"),
@@ -62,10 +62,10 @@ def deviation_thresholds(signals: DataFrame, method: str = "auto") -> DataFrame:
     )
 
 
-def payment_deviation(df: DataFrame, method: str = "auto") -> DataFrame:
+def payment_deviation(df: DataFrame) -> DataFrame:
     """Deviation signals plus PAYMENT_DEVIATION_TIER and the two thresholds on every row."""
     signals = deviation_signals(df)
-    thr = deviation_thresholds(signals, method)
+    thr = deviation_thresholds(signals)
     surge = F.col("RELATIVE_SURGE_RATIO_FINAL")
     tier = (
         F.when(~F.col("PRICE_SIGNAL_ELIGIBLE"), "Not eligible")
@@ -76,14 +76,15 @@ def payment_deviation(df: DataFrame, method: str = "auto") -> DataFrame:
     return signals.crossJoin(F.broadcast(thr)).withColumn("PAYMENT_DEVIATION_TIER", tier)
 
 
-def _calibration(df: DataFrame) -> DataFrame:
+def calibration_rows(df: DataFrame) -> DataFrame:
+    """Clean holdout lines with a price signal."""
     return df.where(
         F.col("PRICE_SIGNAL_ELIGIBLE") & clean_original() & (F.col("MODEL_PARTITION") == "holdout")
     )
 
 
 def price_thresholds(
-    df: DataFrame, min_calibration: int = MIN_SEGMENT_CALIBRATION, approx: bool = False, method: str = "auto"
+    df: DataFrame, min_calibration: int = MIN_SEGMENT_CALIBRATION, approx: bool = False
 ) -> DataFrame:
     """Per STAGE4_CLUSTER_KEY with an eligible row: calibration size, source, four thresholds.
 
@@ -91,7 +92,7 @@ def price_thresholds(
     ``approx`` uses one-pass approximate percentiles (rank error 0.001) instead of exact ones.
     """
     key = "STAGE4_CLUSTER_KEY"
-    cal = _calibration(df)
+    cal = calibration_rows(df)
     stacked = cal.select(key, F.lit("S").alias("_m"), F.col("RELATIVE_SURGE_RATIO_FINAL").alias("_v")).unionByName(
         cal.select(key, F.lit("P").alias("_m"), F.col("STAGE4_POSITIVE_PAYMENT_RESIDUAL").alias("_v"))
     )
@@ -100,8 +101,8 @@ def price_thresholds(
         per_key = approx_group_percentiles(stacked, ["_m", key], "_v", probs, count_col="_n")
         overall = approx_group_percentiles(stacked, ["_m"], "_v", probs, count_col="_n")
     else:
-        per_key = group_percentiles(stacked, ["_m", key], "_v", probs, count_col="_n", method=method)
-        overall = group_percentiles(stacked, ["_m"], "_v", probs, count_col="_n", method=method)
+        per_key = group_percentiles(stacked, ["_m", key], "_v", probs, count_col="_n")
+        overall = group_percentiles(stacked, ["_m"], "_v", probs, count_col="_n")
 
     def pick(frame, m, q):
         return F.max(F.when(F.col("_m") == m, F.col(q)))
@@ -148,20 +149,17 @@ def with_price_keys(df: DataFrame) -> DataFrame:
     )
 
 
-def price_risk(df: DataFrame, min_calibration: int = MIN_SEGMENT_CALIBRATION, method: str = "auto") -> DataFrame:
-    """Add the STAGE4_* price-risk columns to a frame with deviation signals.
-
-    ``method`` picks the rank / percentile strategy ('small', 'large' or 'auto').
-    """
+def price_risk(df: DataFrame, min_calibration: int = MIN_SEGMENT_CALIBRATION) -> DataFrame:
+    """Add the STAGE4_* price-risk columns to a frame with deviation signals."""
     key = "STAGE4_CLUSTER_KEY"
     x = with_price_keys(df)
-    thr = price_thresholds(x, min_calibration, method=method)
+    thr = price_thresholds(x, min_calibration)
     x = x.join(thr, [key], "left")
     own = F.col("threshold_source") == "cluster_holdout"
     rank_key = F.when(own, F.concat(F.lit("c:"), F.col(key))).otherwise(F.lit("g"))
     x = x.withColumn("_rk", rank_key)
 
-    cal = _calibration(x)
+    cal = calibration_rows(x)
     surge, pos = F.col("RELATIVE_SURGE_RATIO_FINAL"), F.col("STAGE4_POSITIVE_PAYMENT_RESIDUAL")
     calib = None
     for m, v in (("S", surge), ("P", pos)):
@@ -173,7 +171,7 @@ def price_risk(df: DataFrame, min_calibration: int = MIN_SEGMENT_CALIBRATION, me
     probes = eligible_rows.select(F.concat(F.lit("S|"), F.col("_rk")).alias("_k"), surge.alias("_v")).unionByName(
         eligible_rows.select(F.concat(F.lit("P|"), F.col("_rk")).alias("_k"), pos.alias("_v"))
     )
-    ranks = empirical_rank_table(probes, calib, "_k", "_v", "_pct", mode="left", method=method)
+    ranks = empirical_rank_table(probes, calib, "_k", "_v", "_pct", mode="left")
     rs = ranks.select(
         F.col("_k").alias("_ks"), F.col("_v").alias("RELATIVE_SURGE_RATIO_FINAL"), F.col("_pct").alias("_pct_s")
     )

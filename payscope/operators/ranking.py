@@ -1,22 +1,19 @@
 """Exact ranks and running totals that never put an unbounded group in one task.
 
-``running_total`` is the building block: an inclusive running sum of a weight
-over a total order, optionally restarting per group. Two physical strategies
-give the same numbers:
-
-* ``window`` - a plain window partitioned by the group. Each group is sorted
-  by one task, so it is only chosen when the largest group is below
-  ``spark.payscope.windowGroupLimit`` rows (checked with one aggregate).
-* ``range`` - range-partition the rows on (group, order), store them with a
-  reliable checkpoint (range bounds are sampled, so a recomputation could move
-  rows between partitions), take per-partition running sums in an Arrow batch
-  pass, and add the totals of all earlier partitions of the same group from a
-  small (partition, group) table. A hot group is spread over many partitions;
-  nothing is collected to the driver.
+``running_total`` sums a weight over a total order of rows, optionally restarting
+per group. Rows are range-partitioned on (group, order) and stored with a
+reliable checkpoint (range bounds are sampled, so a recomputation could move
+rows between partitions); an Arrow batch pass takes running sums per partition,
+and a small (partition, group) table adds the totals of all earlier partitions.
+A hot group is spread over many partitions.
+
+``value_positions`` does the same for distinct values with counts: values fall into fixed slices of about a thousandth of their
+size, a window sums within each (group, slice), and the totals of lower slices
+are added from a table with one row per (group, slice).
 
 ``global_rank`` numbers rows 1..n, ``empirical_rank`` ranks values against a
 calibration set of the same key (share strictly below, or the mean of the
-below and at-or-below shares).
+below and at-or-below shares). Each has one plan, whatever the size of its input.
 """
 
 from __future__ import annotations
@@ -28,26 +25,49 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payscope.session import reliable_checkpoint, shuffle_partitions, window_group_limit
+from payscope.session import reliable_checkpoint, shuffle_partitions
 
 _GRP, _PID, _LOCAL, _OFF, _W = "_rt_grp", "_rt_pid", "_rt_local", "_rt_off", "_rt_w"
 
 
-def _largest_group(df: DataFrame, partition_cols: Sequence[str]) -> int:
-    if not partition_cols:
-        return df.count()
-    row = df.groupBy(*partition_cols).count().agg(F.max("count")).first()
-    return int(row[0] or 0)
+# Slices per doubling of a value; exponents of doubles lie between these bounds.
+SLICES_PER_OCTAVE = 1024
+LOWEST_EXPONENT, HIGHEST_EXPONENT = -1075, 1024
+
+
+def value_slice(value: Column) -> Column:
+    """Number of the fixed slice that holds ``value``; never falls as the value grows (NaN counts as largest)."""
+    v = value.cast("double")
+    exponent = F.least(F.log2(F.abs(v)), F.lit(float(HIGHEST_EXPONENT)))
+    size = F.floor((exponent - LOWEST_EXPONENT) * SLICES_PER_OCTAVE) + 1
+    return F.when(v == 0, F.lit(0)).when(v < 0, -size).otherwise(size).cast("long")
+
 
+def value_positions(counts: DataFrame, keys: Sequence[str], value: str, weight: str, below: str, total: str) -> DataFrame:
+    """Add ``below`` (weight of smaller values of the group) and ``total`` (weight of the group).
 
-def choose_strategy(df: DataFrame, partition_cols: Sequence[str], method: str = "auto") -> str:
-    """``method``: 'window' / 'range' as is; 'small' -> window, 'large' -> range; 'auto' checks sizes."""
-    if method in ("window", "small"):
-        return "window"
-    if method in ("range", "large"):
-        return "range"
-    limit = window_group_limit(df.sparkSession)
-    return "window" if _largest_group(df, partition_cols) <= limit else "range"
+    ``counts`` has one row per (keys, value) and no null values; null keys are groups like any other.
+    """
+    keys = list(keys)
+    # Stored, because it is read twice below: chained ranks would otherwise double their input's plan each time.
+    counts = reliable_checkpoint(counts)
+    sliced = counts.withColumn("_vp_slice", value_slice(F.col(value)))
+    group = Window.partitionBy(*[f"_vp_{i}" for i in range(len(keys))])
+    lower = group.orderBy("_vp_s").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        sliced.groupBy(*[F.col(k).alias(f"_vp_{i}") for i, k in enumerate(keys)], F.col("_vp_slice").alias("_vp_s"))
+        .agg(F.sum(weight).alias("_vp_w"))
+        .withColumns({"_vp_lower": F.coalesce(F.sum("_vp_w").over(lower), F.lit(0)), total: F.sum("_vp_w").over(group)})
+        .drop("_vp_w")
+    )
+    inside = Window.partitionBy(*keys, "_vp_slice").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    summed = sliced.withColumn("_vp_inside", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
+    same = F.col("_vp_slice") == F.col("_vp_s")
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"_vp_{i}"))
+    return summed.join(offsets, same, "inner").select(
+        *counts.columns, (F.col("_vp_lower") + F.col("_vp_inside")).cast("long").alias(below), F.col(total).cast("long").alias(total)
+    )
 
 
 def _local_cumsum(pdf_iter, weight: str):
@@ -73,7 +93,6 @@ def running_total(
     partition_cols: Sequence[str] = (),
     weight: str | None = None,
     out: str = "running_total",
-    method: str = "auto",
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Add ``out`` = inclusive running sum of ``weight`` (1 per row if None).
@@ -87,17 +106,6 @@ def running_total(
         weight_col = _W
     else:
         weight_col = weight
-    strategy = choose_strategy(df, partition_cols, method)
-
-    if strategy == "window":
-        w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        if partition_cols:
-            w = Window.partitionBy(*partition_cols).orderBy(*order).rowsBetween(
-                Window.unboundedPreceding, Window.currentRow
-            )
-        res = df.withColumn(out, F.sum(F.col(weight_col).cast("long")).over(w))
-        return res.drop(_W) if weight is None else res
-
     spark = df.sparkSession
     n = num_partitions or shuffle_partitions(spark)
     grp = F.to_json(F.struct(*[F.col(c) for c in partition_cols])) if partition_cols else F.lit("")
@@ -127,10 +135,9 @@ def global_rank(
     order: Sequence[Column],
     out: str = "rank",
     partition_cols: Sequence[str] = (),
-    method: str = "auto",
 ) -> DataFrame:
     """Number rows 1..n in ``order`` (per group when ``partition_cols`` is given)."""
-    return running_total(df, order, partition_cols=partition_cols, out=out, method=method)
+    return running_total(df, order, partition_cols=partition_cols, out=out)
 
 
 def empirical_rank_table(
@@ -140,7 +147,6 @@ def empirical_rank_table(
     value: str,
     out: str,
     mode: str = "left",
-    method: str = "auto",
 ) -> DataFrame:
     """Rank of every distinct (key, value) of ``probes`` against ``calibration``.
 
@@ -153,39 +159,24 @@ def empirical_rank_table(
     """
     if mode not in ("left", "mean"):
         raise ValueError(f"unknown rank mode {mode!r}")
-    cal = (
-        calibration.where(F.col(value).isNotNull() & F.col(key).isNotNull())
+    def pairs(df: DataFrame, weight: int) -> DataFrame:
+        known = df.where(F.col(value).isNotNull() & F.col(key).isNotNull())
+        return known.select(key, value, F.lit(weight).cast("long").alias("_er_c"), F.lit(1 - weight).alias("_er_probe"))
+
+    counts = (
+        pairs(calibration, 1)
+        .unionByName(pairs(probes, 0))
         .groupBy(key, value)
-        .agg(F.count(F.lit(1)).alias("_er_c"))
-    )
-    sizes = cal.groupBy(key).agg(F.sum("_er_c").alias("_er_n"))
-    distinct_probes = probes.where(F.col(value).isNotNull() & F.col(key).isNotNull()).select(key, value).distinct()
-    stacked = (
-        distinct_probes.withColumn("_er_c", F.lit(0).cast("long"))
-        .withColumn("_er_tag", F.lit(0))
-        .unionByName(cal.withColumn("_er_tag", F.lit(1)))
-    )
-    totals = running_total(
-        stacked,
-        order=[F.col(value).asc(), F.col("_er_tag").asc()],
-        partition_cols=[key],
-        weight="_er_c",
-        out="_er_below",
-        method=method,
-    )
-    below = totals.where(F.col("_er_tag") == 0).select(key, value, "_er_below")
-    ranks = (
-        below.join(cal.withColumnRenamed("_er_c", "_er_eq"), [key, value], "left")
-        .join(sizes, [key], "inner")
-        .withColumn("_er_le", F.col("_er_below") + F.coalesce(F.col("_er_eq"), F.lit(0)))
+        .agg(F.sum("_er_c").alias("_er_eq"), F.max("_er_probe").alias("_er_probe"))
     )
-    n = F.col("_er_n").cast("double")
+    placed = value_positions(counts, [key], value, "_er_eq", below="_er_below", total="_er_n")
+    n, below = F.col("_er_n").cast("double"), F.col("_er_below")
     if mode == "left":
-        rank = F.col("_er_below") / n
+        rank = below / n
     else:
-        bump = F.when(F.col("_er_le") > F.col("_er_below"), 1).otherwise(0)
-        rank = (F.col("_er_below") + F.col("_er_le") + bump) / (F.lit(2.0) * n)
-    return ranks.select(key, value, rank.alias(out))
+        at_or_below = below + F.col("_er_eq")
+        rank = (below + at_or_below + F.when(F.col("_er_eq") > 0, 1).otherwise(0)) / (F.lit(2.0) * n)
+    return placed.where((F.col("_er_probe") == 1) & (F.col("_er_n") > 0)).select(key, value, rank.alias(out))
 
 
 def empirical_rank(
@@ -195,11 +186,10 @@ def empirical_rank(
     value: str,
     out: str,
     mode: str = "left",
-    method: str = "auto",
 ) -> DataFrame:
     """``target`` with ``out`` = rank of its value among calibration values of its key.
 
     Null value, null key or a key without calibration values give null.
     """
-    ranks = empirical_rank_table(target, calibration, key, value, out, mode, method)
+    ranks = empirical_rank_table(target, calibration, key, value, out, mode)
     return target.join(ranks, [key, value], "left")

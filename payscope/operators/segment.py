@@ -26,12 +26,12 @@ SEGMENT_COUNT = 3
 SEGMENT_SEEDS = tuple(range(42, 52))
 
 
-def provider_features(flags: DataFrame, method: str = "auto") -> DataFrame:
+def provider_features(flags: DataFrame) -> DataFrame:
     """One row per provider from clean lines: median, mean, share above global P75, volume, diversity, logs."""
     clean = flags.where(F.col("CLEAN_ANALYSIS_ELIGIBLE"))
-    p75 = group_percentiles(clean, [], "ORIGINAL_PMT_AMT", {"_p75": 0.75}, count_col="_n", method=method).select("_p75")
+    p75 = group_percentiles(clean, [], "ORIGINAL_PMT_AMT", {"_p75": 0.75}, count_col="_n").select("_p75")
     med = group_percentiles(
-        clean, ["ORIGINAL_PROVIDER_NPI"], "ORIGINAL_PMT_AMT", {"prov_median_pmt": 0.5}, count_col="_nm", method=method
+        clean, ["ORIGINAL_PROVIDER_NPI"], "ORIGINAL_PMT_AMT", {"prov_median_pmt": 0.5}, count_col="_nm"
     ).drop("_nm")
     pmt = F.col("ORIGINAL_PMT_AMT")
     agg = (
@@ -158,7 +158,7 @@ def silhouette_by_k(features: DataFrame, ks: Sequence[int] = range(2, 7), seed:
     return features.sparkSession.createDataFrame(rows, "k int, silhouette double, within_ss double")
 
 
-def segment_profile(flags: DataFrame, segments: DataFrame, method: str = "auto") -> DataFrame:
+def segment_profile(flags: DataFrame, segments: DataFrame) -> DataFrame:
     """Per segment: providers, sparse providers, lines, payment centre, diversity, volume share.
 
     ``segments``: ORIGINAL_PROVIDER_NPI -> segment; providers absent get '0'.
@@ -175,7 +175,7 @@ def segment_profile(flags: DataFrame, segments: DataFrame, method: str = "auto")
         F.avg("_div").alias("hcpcs_diversity_avg"),
     )
     lines = x.groupBy("segment").agg(F.count(F.lit(1)).cast("long").alias("claim_line_count"), F.avg("ORIGINAL_PMT_AMT").alias("mean_payment"))
-    med = group_percentiles(x, ["segment"], "ORIGINAL_PMT_AMT", {"median_payment": 0.5}, count_col="_n", method=method).drop("_n")
+    med = group_percentiles(x, ["segment"], "ORIGINAL_PMT_AMT", {"median_payment": 0.5}, count_col="_n").drop("_n")
     total = x.agg(F.count(F.lit(1)).alias("_total"))
     return (
         per_seg.join(lines, ["segment"])

@@ -1,12 +1,10 @@
 """Exact, linearly interpolated group percentiles at any group size.
 
-Values are first collapsed to distinct (group, value, count). Groups whose
-distinct values fit under ``spark.payscope.percentileGroupLimit`` use Spark's exact
-``percentile`` aggregate with the count as frequency (map-side partial
-aggregation, one small state per group). Larger groups - a hot procedure, a
-global calibration set of continuous scores - are ranked with the
-range-partitioned running total and the two order statistics around each
-percentile position are picked out, so no task ever holds a whole big group.
+Values are first collapsed to distinct (group, value, count), which partial
+aggregation does before the shuffle. ``ranking.value_positions`` then places every
+value in its group, and the two values around each percentile are picked out, so
+no task ever holds a whole big group: a hot procedure or a global calibration set
+is spread over many tasks like everything else.
 
 Interpolation: position h = (n - 1) p, value = v[floor h] + (h - floor h) *
 (v[ceil h] - v[floor h]).
@@ -19,89 +17,32 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payscope.operators.ranking import running_total
-from payscope.session import percentile_group_limit
-
-
-def _distinct_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    v = F.col(value).cast("double")
-    return (
-        df.where(F.col(value).isNotNull() & ~F.isnan(v))
-        .groupBy(*keys, v.alias("_pv"))
-        .agg(F.count(F.lit(1)).alias("_pc"))
-    )
-
-
-def _builtin(d: DataFrame, keys: Sequence[str], probs: Mapping[str, float], count_col: str) -> DataFrame:
-    names = list(probs)
-    arr = F.percentile(F.col("_pv"), [float(probs[k]) for k in names], F.col("_pc"))
-    agg = d.groupBy(*keys).agg(arr.alias("_parr"), F.sum("_pc").alias(count_col))
-    return agg.select(
-        *keys, F.col(count_col).cast("long").alias(count_col), *[F.col("_parr")[i].alias(k) for i, k in enumerate(names)]
-    )
-
-
-def _ranged(d: DataFrame, keys: Sequence[str], probs: Mapping[str, float], count_col: str) -> DataFrame:
-    cum = running_total(d, order=[F.col("_pv").asc()], partition_cols=keys, weight="_pc", out="_pcum", method="range")
-    sizes = d.groupBy(*keys).agg(F.sum("_pc").alias("_pn"))
-    joined = cum.join(sizes, list(keys), "inner") if keys else cum.crossJoin(sizes)
-    start = F.col("_pcum") - F.col("_pc")
-    aggs, finals = [], []
-    for name, p in probs.items():
-        h = (F.col("_pn") - 1).cast("double") * F.lit(float(p))
-        lo, hi = F.floor(h), F.ceil(h)
-        aggs += [
-            F.max(F.when((start <= lo) & (lo < F.col("_pcum")), F.col("_pv"))).alias(f"_lo_{name}"),
-            F.max(F.when((start <= hi) & (hi < F.col("_pcum")), F.col("_pv"))).alias(f"_hi_{name}"),
-            F.max(h - lo).alias(f"_fr_{name}"),
-        ]
-        finals.append(
-            (F.col(f"_lo_{name}") + F.col(f"_fr_{name}") * (F.col(f"_hi_{name}") - F.col(f"_lo_{name}"))).alias(name)
-        )
-    res = joined.groupBy(*keys).agg(F.max("_pn").cast("long").alias(count_col), *aggs)
-    return res.select(*keys, count_col, *finals)
+from payscope.operators.ranking import value_positions
 
 
 def group_percentiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    probs: Mapping[str, float],
-    count_col: str = "n",
-    method: str = "auto",
+    df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float], count_col: str = "n"
 ) -> DataFrame:
     """One row per group (one row overall when ``keys`` is empty, nulls if no values).
 
     Columns: keys, ``count_col`` (non-null, non-NaN values), one column per
-    entry of ``probs`` (name -> probability). ``method``: 'builtin', 'range',
-    'auto' (split groups by size), or a plan scale 'small' / 'large'.
+    entry of ``probs`` (name -> probability). Null keys are groups like any other.
     """
     keys = list(keys)
-    d = _distinct_counts(df, keys, value)
-    method = {"small": "builtin", "window": "builtin", "large": "auto"}.get(method, method)
-    if method == "auto":
-        limit = percentile_group_limit(df.sparkSession)
-        if keys:
-            big = d.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
-            if big.isEmpty():
-                res = _builtin(d, keys, probs, count_col)
-            else:
-                small_part = _builtin(d.join(big, keys, "left_anti"), keys, probs, count_col)
-                big_part = _ranged(d.join(big, keys, "left_semi"), keys, probs, count_col)
-                res = small_part.unionByName(big_part)
-        else:
-            res = _builtin(d, keys, probs, count_col) if d.count() <= limit else _ranged(d, keys, probs, count_col)
-    elif method == "builtin":
-        res = _builtin(d, keys, probs, count_col)
-    elif method == "range":
-        res = _ranged(d, keys, probs, count_col)
-    else:
-        raise ValueError(f"unknown method {method!r}")
-    if keys:
-        return res
-    one = df.sparkSession.range(1).select(F.lit(1).alias("_one"))
-    res = one.join(res, F.lit(True), "left").drop("_one")
-    return res.withColumn(count_col, F.coalesce(F.col(count_col), F.lit(0)).cast("long"))
+    v = F.col(value).cast("double")
+    counts = df.where(v.isNotNull() & ~F.isnan(v)).groupBy(*keys, v.alias("_pv")).agg(F.count(F.lit(1)).alias("_pc"))
+    placed = value_positions(counts, keys, "_pv", "_pc", below="_pb", total="_pn")
+
+    picks, results = [F.coalesce(F.max("_pn"), F.lit(0)).cast("long").alias(count_col)], []
+    for i, (name, p) in enumerate(probs.items()):
+        h = (F.col("_pn") - 1).cast("double") * F.lit(float(p))
+
+        def value_at(position):
+            return F.max(F.when((F.col("_pb") <= position) & (position < F.col("_pb") + F.col("_pc")), F.col("_pv")))
+
+        picks += [value_at(F.floor(h)).alias(f"_lo{i}"), value_at(F.ceil(h)).alias(f"_hi{i}"), F.max(h - F.floor(h)).alias(f"_fr{i}")]
+        results.append((F.col(f"_lo{i}") + F.col(f"_fr{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(name))
+    return placed.groupBy(*keys).agg(*picks).select(*keys, count_col, *results)
 
 
 def approx_group_percentiles(

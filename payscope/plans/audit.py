@@ -20,7 +20,7 @@ from payscope.operators.fusion import audit_tiers, fuse_scores
 from payscope.operators.multivariate import forest_risk
 from payscope.operators.price import PRICE_SCENARIOS, SCENARIO_TYPES, payment_deviation, price_risk
 from payscope.operators.quality import with_defaults
-from payscope.session import plan_scale, reliable_checkpoint
+from payscope.session import reliable_checkpoint
 from payscope.sources.sinks import export_table
 
 AUDIT_STAGE_COLUMNS = [
@@ -37,25 +37,23 @@ AUDIT_STAGE_COLUMNS = [
 ]
 
 
-def price_stage(scored: DataFrame, scale: str | None = None) -> DataFrame:
+def price_stage(scored: DataFrame) -> DataFrame:
     """Deviation signals, deviation tiers and price-risk columns (stored at each step)."""
-    scale = scale or plan_scale(scored)
-    return reliable_checkpoint(price_risk(payment_deviation(scored, scale), method=scale))
+    return reliable_checkpoint(price_risk(payment_deviation(scored)))
 
 
-def multivariate_stage(scored: DataFrame, scale: str | None = None) -> DataFrame:
+def multivariate_stage(scored: DataFrame) -> DataFrame:
     """Price stage plus calibrated multivariate risk columns (stored)."""
-    scale = scale or plan_scale(scored)
-    return reliable_checkpoint(forest_risk(price_stage(scored, scale), method=scale))
+    return reliable_checkpoint(forest_risk(price_stage(scored)))
 
 
-def fused_stage(scored: DataFrame, scale: str | None = None) -> DataFrame:
+def fused_stage(scored: DataFrame) -> DataFrame:
     """Multivariate stage plus fusion; an absent STAGE5_DATA_QUALITY_FLAG counts as 0."""
-    staged = with_defaults(multivariate_stage(scored, scale), {"STAGE5_DATA_QUALITY_FLAG": 0})
+    staged = with_defaults(multivariate_stage(scored), {"STAGE5_DATA_QUALITY_FLAG": 0})
     return fuse_scores(staged, data_quality_flag="STAGE5_DATA_QUALITY_FLAG").drop("STAGE5_DATA_QUALITY_FLAG")
 
 
-def audit_priority(scored: DataFrame, scale: str | None = None) -> DataFrame:
+def audit_priority(scored: DataFrame) -> DataFrame:
     """Audit-priority table: every scored line with all stage 4-6 columns.
 
     Each stage is stored with a reliable checkpoint before the next one reads
@@ -63,8 +61,7 @@ def audit_priority(scored: DataFrame, scale: str | None = None) -> DataFrame:
     ranks, the join back), so an unstored chain would recompute - and re-plan -
     all earlier stages for each of those reads.
     """
-    scale = scale or plan_scale(scored)
-    tiered = audit_tiers(fused_stage(scored, scale), method=scale)
+    tiered = audit_tiers(fused_stage(scored))
     scenario = F.col("SCENARIO_TYPE")
     return tiered.withColumns(
         {
@@ -183,7 +180,7 @@ def check_feature_list(features: list[str]) -> None:
 def forest_calibration_stage(scored: DataFrame, parquet_path: str | None = None, csv_path: str | None = None) -> DataFrame:
     """Multivariate calibration with its checks; optionally written as Parquet and CSV."""
     check_feature_list(FOREST_FEATURE_CANDIDATES)
-    table = reliable_checkpoint(forest_risk(scored, method=plan_scale(scored)))
+    table = reliable_checkpoint(forest_risk(scored))
     rules = {
         "score_out_of_bounds": _outside("STAGE5_IF_RISK_SCORE", 1.0),
         "missing_procedure_scored": (F.col("STAGE5_MISSING_HCPCS_FLAG") == 1)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from payscope.operators import quality, scenarios, segment
 from payscope.operators.benchmark import peer_benchmark
 from payscope.plans.store import input_fingerprint, output_path, stored_stage
-from payscope.session import plan_scale, reliable_checkpoint
+from payscope.session import reliable_checkpoint
 from payscope.sources import readers
 from payscope.sources.sinks import export_table, write_parquet
 
@@ -28,14 +28,13 @@ def _inputs(folder: str) -> list[str]:
     return [f"{base}/carrier_lines.parquet", f"{base}/beneficiaries.parquet"]
 
 
-def flagged(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
-    """Stored flagged line table (once per input fingerprint) and the plan scale for it."""
-    scale = plan_scale(readers.carrier_lines(spark, folder))
+def flagged(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored flagged line table (once per input fingerprint)."""
 
     def build():
-        return quality.quality_flags(prepared(spark, folder), method=scale)
+        return quality.quality_flags(prepared(spark, folder))
 
-    return stored_stage(spark, "claim_flags", _inputs(folder), build), scale
+    return stored_stage(spark, "claim_flags", _inputs(folder), build)
 
 
 def load_claim_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,35 +45,35 @@ def load_claim_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def claim_line_quality_flags(spark: SparkSession, folder: str) -> DataFrame:
-    flags, _ = flagged(spark, folder)
+    flags = flagged(spark, folder)
     return flags.select(*quality.QUALITY_COLUMNS)
 
 
 def population_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
-    flags, _ = flagged(spark, folder)
+    flags = flagged(spark, folder)
     return quality.population_summary(flags)
 
 
 def duplicate_billing_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    flags, _ = flagged(spark, folder)
+    flags = flagged(spark, folder)
     return quality.duplicate_candidates(flags).select("CLAIM_LINE_ID", "group_size", "DUPLICATE_CANDIDATE_FLAG")
 
 
 def provider_procedure_concentration(spark: SparkSession, folder: str) -> DataFrame:
-    flags, _ = flagged(spark, folder)
+    flags = flagged(spark, folder)
     return quality.provider_concentration(flags).select(
         "CLAIM_LINE_ID", "provider_lines", "pair_lines", "PROVIDER_HCPCS_CONCENTRATION"
     )
 
 
 def provider_billing_features(spark: SparkSession, folder: str) -> DataFrame:
-    flags, scale = flagged(spark, folder)
-    return segment.provider_features(flags, method=scale)
+    flags = flagged(spark, folder)
+    return segment.provider_features(flags)
 
 
-def fit_segmentation(spark: SparkSession, flags: DataFrame, scale: str, model_dir: str | None = None):
+def fit_segmentation(spark: SparkSession, flags: DataFrame, model_dir: str | None = None):
     """Provider features, fitted segments and the provider -> segment table (stored)."""
-    features = reliable_checkpoint(segment.provider_features(flags, method=scale))
+    features = reliable_checkpoint(segment.provider_features(flags))
     model, stats, relabel = segment.fit_segments(features)
     segments = reliable_checkpoint(segment.assign_segments(features, model, stats, relabel))
     if model_dir:
@@ -89,14 +88,14 @@ def fit_segmentation(spark: SparkSession, flags: DataFrame, scale: str, model_di
 
 def provider_segmentation(spark: SparkSession, folder: str) -> DataFrame:
     """Provider -> segment from k-means on four standardised features; the model is saved."""
-    _, segments, _ = _segmented(spark, folder)
+    _, segments = _segmented(spark, folder)
     return segments
 
 
 def segment_count_silhouette(spark: SparkSession, folder: str) -> DataFrame:
     """Mean silhouette and within-segment sum of squares for k = 2..6."""
-    flags, scale = flagged(spark, folder)
-    features = reliable_checkpoint(segment.provider_features(flags, method=scale))
+    flags = flagged(spark, folder)
+    features = reliable_checkpoint(segment.provider_features(flags))
     return segment.silhouette_by_k(features)
 
 
@@ -106,9 +105,9 @@ def provider_segment_assignment(spark: SparkSession, folder: str) -> DataFrame:
     The stored centres and scaling statistics are those written by the
     segmentation fit; they are fitted here when none are stored yet.
     """
-    flags, _, scale = _segmented(spark, folder)
+    flags, _ = _segmented(spark, folder)
     model_dir = output_path(spark, "provider_segmentation", input_fingerprint(spark, _inputs(folder)), "model")
-    features = segment.provider_features(flags, method=scale)
+    features = segment.provider_features(flags)
     centres = spark.read.parquet(f"{model_dir}/centres")
     stats = spark.read.parquet(f"{model_dir}/scaling")
     return segment.nearest_segment(features, centres, stats)
@@ -120,30 +119,30 @@ def with_segment(flags: DataFrame, segments: DataFrame) -> DataFrame:
     )
 
 
-def benchmarked(flags: DataFrame, segments: DataFrame, scale: str, approx: bool = False) -> DataFrame:
+def benchmarked(flags: DataFrame, segments: DataFrame, approx: bool = False) -> DataFrame:
     lines = with_segment(flags, segments).withColumn("kmeans_cluster", F.col("segment"))
     source = lines.where(F.col("CLEAN_ANALYSIS_ELIGIBLE") & (F.col("ORIGINAL_PMT_AMT") > 0))
-    return peer_benchmark(source, lines, "segment", "ORIGINAL_HCPCS_CD", method=scale, approx=approx)
+    return peer_benchmark(source, lines, "segment", "ORIGINAL_HCPCS_CD", approx=approx)
 
 
 def _segmented(spark: SparkSession, folder: str):
-    """Flags, the stored provider -> segment table and the plan scale.
+    """Flags and the stored provider -> segment table.
 
     The segmentation is fitted once per input fingerprint (model saved beside
     it), so every claim-side query of the same input uses the same segments.
     """
-    flags, scale = flagged(spark, folder)
+    flags = flagged(spark, folder)
 
     def build():
         model_dir = output_path(spark, "provider_segmentation", input_fingerprint(spark, _inputs(folder)), "model")
-        return fit_segmentation(spark, flags, scale, model_dir)[1]
+        return fit_segmentation(spark, flags, model_dir)[1]
 
-    return flags, stored_stage(spark, "provider_segments", _inputs(folder), build), scale
+    return flags, stored_stage(spark, "provider_segments", _inputs(folder), build)
 
 
 def segment_profile(spark: SparkSession, folder: str) -> DataFrame:
-    flags, segments, scale = _segmented(spark, folder)
-    return segment.segment_profile(flags, segments, method=scale)
+    flags, segments = _segmented(spark, folder)
+    return segment.segment_profile(flags, segments)
 
 
 BENCHMARK_COLUMNS = [
@@ -158,18 +157,18 @@ BENCHMARK_COLUMNS = [
 
 
 def hierarchical_peer_benchmark(spark: SparkSession, folder: str) -> DataFrame:
-    flags, segments, scale = _segmented(spark, folder)
-    return benchmarked(flags, segments, scale).select(*BENCHMARK_COLUMNS)
+    flags, segments = _segmented(spark, folder)
+    return benchmarked(flags, segments).select(*BENCHMARK_COLUMNS)
 
 
 def approx_peer_benchmark(spark: SparkSession, folder: str) -> DataFrame:
-    flags, segments, scale = _segmented(spark, folder)
-    return benchmarked(flags, segments, scale, approx=True).select(*[c for c in BENCHMARK_COLUMNS if c != "segment"])
+    flags, segments = _segmented(spark, folder)
+    return benchmarked(flags, segments, approx=True).select(*[c for c in BENCHMARK_COLUMNS if c != "segment"])
 
 
 def peer_level_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    flags, segments, scale = _segmented(spark, folder)
-    lines = benchmarked(flags, segments, scale)
+    flags, segments = _segmented(spark, folder)
+    lines = benchmarked(flags, segments)
     counts = lines.groupBy("PEER_GROUP_LEVEL").agg(F.count(F.lit(1)).cast("long").alias("claim_lines"))
     total = lines.agg(F.count(F.lit(1)).alias("_t"))
     return counts.crossJoin(F.broadcast(total)).select(
@@ -178,30 +177,30 @@ def peer_level_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _benchmarked_stored(spark: SparkSession, folder: str):
-    flags, segments, scale = _segmented(spark, folder)
-    return stored_stage(spark, "benchmarked_lines", _inputs(folder), lambda: benchmarked(flags, segments, scale)), scale
+    flags, segments = _segmented(spark, folder)
+    return stored_stage(spark, "benchmarked_lines", _inputs(folder), lambda: benchmarked(flags, segments))
 
 
 def scenario_quota_allocation(spark: SparkSession, folder: str) -> DataFrame:
-    lines, scale = _benchmarked_stored(spark, folder)
-    quotas, _ = scenarios.quotas_and_picks(lines, method=scale)
+    lines = _benchmarked_stored(spark, folder)
+    quotas, _ = scenarios.quotas_and_picks(lines)
     return quotas.where(F.col("scenario") != "moderate_payment_deviation")
 
 
 def stratified_scenario_sample(spark: SparkSession, folder: str) -> DataFrame:
-    lines, scale = _benchmarked_stored(spark, folder)
-    _, picks = scenarios.quotas_and_picks(lines, method=scale)
+    lines = _benchmarked_stored(spark, folder)
+    _, picks = scenarios.quotas_and_picks(lines)
     return picks
 
 
-def labelled_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
-    lines, scale = _benchmarked_stored(spark, folder)
+def labelled_lines(spark: SparkSession, folder: str) -> DataFrame:
+    lines = _benchmarked_stored(spark, folder)
 
     def build():
-        _, picks = scenarios.quotas_and_picks(lines, method=scale)
-        return scenarios.inject_scenarios(lines, reliable_checkpoint(picks), method=scale)
+        _, picks = scenarios.quotas_and_picks(lines)
+        return scenarios.inject_scenarios(lines, reliable_checkpoint(picks))
 
-    return stored_stage(spark, "labelled_lines", _inputs(folder), build), scale
+    return stored_stage(spark, "labelled_lines", _inputs(folder), build)
 
 
 LABEL_COLUMNS = [
@@ -220,28 +219,28 @@ LABEL_COLUMNS = [
 
 def labelled_scenario_injection(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled claim-line table (originals plus duplicate copies); written as Parquet."""
-    labelled, _ = labelled_lines(spark, folder)
+    labelled = labelled_lines(spark, folder)
     export_table(labelled, output_path(spark, "labelled_scenario_injection", "parquet"))
     return labelled.select(*LABEL_COLUMNS)
 
 
 def post_injection_signals(spark: SparkSession, folder: str) -> DataFrame:
-    labelled, _ = labelled_lines(spark, folder)
+    labelled = labelled_lines(spark, folder)
     return scenarios.post_injection_signals(labelled).select(
         "CLAIM_LINE_ID", "PAYMENT_RESIDUAL", "PAYMENT_RATIO_TO_PEER", "PAYMENT_DEVIATION_PERCENT"
     )
 
 
 def injection_validation_report(spark: SparkSession, folder: str) -> DataFrame:
-    labelled, scale = labelled_lines(spark, folder)
-    return scenarios.injection_report(labelled, method=scale)
+    labelled = labelled_lines(spark, folder)
+    return scenarios.injection_report(labelled)
 
 
 def segmentation_stage(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Whole segmentation stage: flags, segments, peers, scenarios, post-change signals, checks."""
     from payscope.plans.stage_checks import assert_segmentation_rules
 
-    labelled, _ = labelled_lines(spark, folder)
+    labelled = labelled_lines(spark, folder)
     table = quality.provider_concentration(quality.duplicate_candidates(scenarios.post_injection_signals(labelled)))
     table = reliable_checkpoint(table)
     assert_segmentation_rules(table)

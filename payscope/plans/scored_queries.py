@@ -32,7 +32,6 @@ from payscope.plans.audit import (
     price_stage,
 )
 from payscope.plans.store import output_path, stored_stage
-from payscope.session import plan_scale
 from payscope.sources import readers
 from payscope.sources.sinks import export_table, write_parquet
 
@@ -41,7 +40,7 @@ def _scored(spark: SparkSession, folder: str) -> DataFrame:
     return readers.scored_lines(spark, folder)
 
 
-def _audit(spark: SparkSession, folder: str) -> DataFrame:
+def audit_table(spark: SparkSession, folder: str) -> DataFrame:
     """The stored audit-priority table of this folder's scored lines (built once per input fingerprint)."""
     path = f"{folder.rstrip('/')}/scored_lines.parquet"
     return stored_stage(spark, "audit_priority", [path], lambda: audit_priority_stage(_scored(spark, folder)))
@@ -68,7 +67,7 @@ def price_risk_scoring(spark: SparkSession, folder: str) -> DataFrame:
 def price_threshold_table(spark: SparkSession, folder: str) -> DataFrame:
     """Per segment: clean holdout calibration size, threshold source and the four thresholds."""
     scored = _scored(spark, folder)
-    return price_thresholds(with_price_keys(deviation_signals(scored)), method=plan_scale(scored))
+    return price_thresholds(with_price_keys(deviation_signals(scored)))
 
 
 def approx_price_thresholds(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +110,7 @@ def _forest(spark: SparkSession, folder: str) -> DataFrame:
 
     def build():
         scored = _scored(spark, folder)
-        return forest_risk(scored, method=plan_scale(scored))
+        return forest_risk(scored)
 
     return stored_stage(spark, "forest_calibration", [path], build)
 
@@ -151,7 +150,7 @@ def signal_fusion(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_tier_calibration(spark: SparkSession, folder: str) -> DataFrame:
     scored = _scored(spark, folder)
-    return audit_tiers(fused_stage(scored), method=plan_scale(scored)).select(*AUDIT_TIER_COLUMNS)
+    return audit_tiers(fused_stage(scored)).select(*AUDIT_TIER_COLUMNS)
 
 
 def audit_priority_stage_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,7 +159,7 @@ def audit_priority_stage_query(spark: SparkSession, folder: str) -> DataFrame:
     The stage runs its checks before its table is stored, so nothing is written
     when a check fails; report queries then reuse the stored table.
     """
-    table = _audit(spark, folder)
+    table = audit_table(spark, folder)
     export_table(
         table,
         output_path(spark, "audit_priority_stage", "parquet"),
@@ -170,31 +169,31 @@ def audit_priority_stage_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ensemble_evaluation(spark: SparkSession, folder: str) -> DataFrame:
-    return evaluate.ensemble_evaluation(_audit(spark, folder))
+    return evaluate.ensemble_evaluation(audit_table(spark, folder))
 
 
 def ensemble_queue_table(spark: SparkSession, folder: str) -> DataFrame:
-    return evaluate.ensemble_queue_table(_audit(spark, folder))
+    return evaluate.ensemble_queue_table(audit_table(spark, folder))
 
 
 def scenario_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return evaluate.scenario_summary(_audit(spark, folder))
+    return evaluate.scenario_summary(audit_table(spark, folder))
 
 
 def ensemble_cluster_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
-    return evaluate.ensemble_cluster_diagnostics(_audit(spark, folder))
+    return evaluate.ensemble_cluster_diagnostics(audit_table(spark, folder))
 
 
 def score_summary_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return evaluate.score_summary_stats(_audit(spark, folder))
+    return evaluate.score_summary_stats(audit_table(spark, folder))
 
 
 def value_share_report(spark: SparkSession, folder: str) -> DataFrame:
-    return evaluate.value_share_report(_audit(spark, folder))
+    return evaluate.value_share_report(audit_table(spark, folder))
 
 
 def global_queue_rank(spark: SparkSession, folder: str) -> DataFrame:
-    audit = _audit(spark, folder).select("CLAIM_LINE_ID", "AUDIT_PRIORITY_SCORE")
+    audit = audit_table(spark, folder).select("CLAIM_LINE_ID", "AUDIT_PRIORITY_SCORE")
     ranked = review.global_rank(audit, review.priority_order(), out="queue_rank")
     return ranked.select("CLAIM_LINE_ID", "AUDIT_PRIORITY_SCORE", F.col("queue_rank").cast("long"))
 
@@ -203,27 +202,27 @@ def global_queue_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def review_queue(spark: SparkSession, folder: str) -> DataFrame:
-    return review.review_queue(_audit(spark, folder))
+    return review.review_queue(audit_table(spark, folder))
 
 
 def queue_headline_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return review.queue_headline_counts(_audit(spark, folder))
+    return review.queue_headline_counts(audit_table(spark, folder))
 
 
 def claim_detail_panels(spark: SparkSession, folder: str) -> DataFrame:
-    return review.claim_detail_panels(_audit(spark, folder))
+    return review.claim_detail_panels(audit_table(spark, folder))
 
 
 def evidence_packets(spark: SparkSession, folder: str) -> DataFrame:
-    return review.evidence_packets(_audit(spark, folder))
+    return review.evidence_packets(audit_table(spark, folder))
 
 
 def demo_claim_pick(spark: SparkSession, folder: str) -> DataFrame:
-    return review.demo_claim_pick(_audit(spark, folder))
+    return review.demo_claim_pick(audit_table(spark, folder))
 
 
 def top_priority_preview(spark: SparkSession, folder: str) -> DataFrame:
-    return review.top_priority_preview(_audit(spark, folder))
+    return review.top_priority_preview(audit_table(spark, folder))
 
 
 # --- memos ------------------------------------------------------------------------
@@ -241,14 +240,14 @@ def memo_parsing(spark: SparkSession, folder: str) -> DataFrame:
 
 def memo_validation(spark: SparkSession, folder: str) -> DataFrame:
     parsed = memos.parse_memos(readers.review_memos(spark, folder))
-    packets = review.evidence_packets(_audit(spark, folder))
+    packets = review.evidence_packets(audit_table(spark, folder))
     checked = memos.validate_memos(parsed, packets)
     return checked.select("memo_id", "CLAIM_LINE_ID", "model_name", "prohibited_terms", "error_count", "validation_passed")
 
 
 def claim_review_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Review records for memos about queued lines; writes records and rejected memos."""
-    audit = _audit(spark, folder)
+    audit = audit_table(spark, folder)
     queued = audit.where(F.col("STAGE6_AUDIT_TIER").isin(review.QUEUE_TIERS)).select("CLAIM_LINE_ID")
     packets = review.evidence_packets(audit).join(queued, ["CLAIM_LINE_ID"], "left_semi")
     parsed = memos.parse_memos(readers.review_memos(spark, folder)).join(queued, ["CLAIM_LINE_ID"], "left_semi")
@@ -303,15 +302,13 @@ def _rank_inputs(spark: SparkSession, folder: str):
 
 def empirical_left_rank(spark: SparkSession, folder: str) -> DataFrame:
     target, cal = _rank_inputs(spark, folder)
-    scale = plan_scale(target)
-    ranked = empirical_rank(target, cal, "_key", "WORKING_PMT_AMT", "left_rank", "left", method=scale)
+    ranked = empirical_rank(target, cal, "_key", "WORKING_PMT_AMT", "left_rank", "left")
     return ranked.select("CLAIM_LINE_ID", "left_rank")
 
 
 def empirical_mean_rank(spark: SparkSession, folder: str) -> DataFrame:
     target, cal = _rank_inputs(spark, folder)
-    scale = plan_scale(target)
-    ranked = empirical_rank(target, cal, "_key", "WORKING_PMT_AMT", "mean_rank", "mean", method=scale)
+    ranked = empirical_rank(target, cal, "_key", "WORKING_PMT_AMT", "mean_rank", "mean")
     return ranked.select("CLAIM_LINE_ID", "mean_rank")
 
 

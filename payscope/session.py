@@ -1,4 +1,4 @@
-"""Session-level helpers: reliable checkpoints and tunable limits.
+"""Session-level helpers: reliable checkpoints and shuffle width.
 
 Lineage is cut with ``DataFrame.checkpoint`` into the folder the cluster names in
 ``spark.checkpoint.dir``. The library never invents a folder on a cluster; only a
@@ -12,27 +12,6 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Largest group (rows) a single task may sort for an exact window rank; bigger
-# groups go through the range-partitioned path of operators.ranking.
-WINDOW_GROUP_LIMIT = 2_000_000
-
-# Largest number of distinct values per group that the built-in exact
-# percentile aggregate may hold in one task; bigger groups are split by range.
-PERCENTILE_GROUP_LIMIT = 500_000
-
-
-def _conf_int(spark: SparkSession, key: str, default: int) -> int:
-    value = spark.conf.get(key, None)
-    return int(value) if value is not None else default
-
-
-def window_group_limit(spark: SparkSession) -> int:
-    return _conf_int(spark, "spark.payscope.windowGroupLimit", WINDOW_GROUP_LIMIT)
-
-
-def percentile_group_limit(spark: SparkSession) -> int:
-    return _conf_int(spark, "spark.payscope.percentileGroupLimit", PERCENTILE_GROUP_LIMIT)
-
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, setting one only in local mode.
@@ -69,16 +48,3 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
-def plan_scale(df: DataFrame, fan_out: int = 4) -> str:
-    """'small' when ``fan_out`` times the row count of ``df`` fits under both limits, else 'large'.
-
-    Operators that stack or copy their input at most ``fan_out`` times can then
-    use single-task windows and the built-in percentile without further checks:
-    no group can be larger than the whole input. One count (Parquet footers for a
-    plain scan) replaces a size check per operator.
-    """
-    spark = df.sparkSession
-    bound = min(window_group_limit(spark), percentile_group_limit(spark))
-    return "small" if df.count() * fan_out <= bound else "large"

@@ -23,15 +23,15 @@ def test_largest_remainder_quota(spark):
 
 
 def test_scenario_picks_are_exact_disjoint_and_partition_free(spark, sf0001):
-    lines, scale = claims._benchmarked_stored(spark, sf0001)
-    quotas, picks = quotas_and_picks(lines, method=scale)
+    lines = claims._benchmarked_stored(spark, sf0001)
+    quotas, picks = quotas_and_picks(lines)
     q = quotas.toPandas()
     p = picks.toPandas()
     got = p.groupby(["scenario", "segment"]).size()
     for r in q.itertuples():
         assert got.get((r.scenario, r.segment), 0) == r.quota
     assert p["CLAIM_LINE_ID"].is_unique
-    _, again = quotas_and_picks(lines.repartition(7), method="range")
+    _, again = quotas_and_picks(lines.repartition(7))
     assert set(map(tuple, again.toPandas()[["CLAIM_LINE_ID", "scenario"]].values)) == set(map(tuple, p[["CLAIM_LINE_ID", "scenario"]].values))
     labelled = inject_scenarios(lines, picks).toPandas()
     assert len(labelled) == lines.count() + (p["scenario"] == "duplicate_like_billing").sum()

@@ -49,7 +49,7 @@ def test_ridge_matches_closed_form(spark):
     pdf["ORIGINAL_PMT_AMT"] = np.exp(rng.normal(4, 1, size=n))
     df = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None))
     for target, log in ((F.col("ORIGINAL_PMT_AMT"), False), (F.log1p(F.col("ORIGINAL_PMT_AMT")), True)):
-        model = fit_ridge(df, target, alpha=1.0, smear=log, method="small")
+        model = fit_ridge(df, target, alpha=1.0, smear=log)
         got = model.predict(ridge_keys(df), "_p").select("CLAIM_LINE_ID", "_p").toPandas().set_index("CLAIM_LINE_ID")["_p"]
         ref = pdf.assign(proc=pdf["HCPCS_CD_1"].fillna("nan"), seg=pdf["kmeans_cluster"].str.strip())
         y = np.log1p(pdf["ORIGINAL_PMT_AMT"].to_numpy()) if log else pdf["ORIGINAL_PMT_AMT"].to_numpy()
@@ -81,7 +81,7 @@ def test_forest_ranks_planted_outliers_high(spark):
     seg = rng.choice(["0", "1"], size=n)
     pdf = pd.DataFrame(x, columns=["a", "b", "c"]).assign(CLAIM_LINE_ID=[f"r{i}" for i in range(n)], seg=seg)
     train = spark.createDataFrame(pdf)
-    nodes, medians, keys = fit_forests(train, ["a", "b", "c"], "seg", trees=60, min_segment_rows=200, method="small")
+    nodes, medians, keys = fit_forests(train, ["a", "b", "c"], "seg", trees=60, min_segment_rows=200)
     assert set(keys) == {"global", "segment:0", "segment:1"}
     probe = pd.DataFrame({"a": [0.0, 8.0], "b": [0.0, -8.0], "c": [0.0, 8.0], "CLAIM_LINE_ID": ["in", "out"], "k": ["global", "global"]})
     scores = dict(score_forests(spark.createDataFrame(probe), "k", ["a", "b", "c"], nodes, medians).collect())

@@ -2,7 +2,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from payscope.operators.ranking import empirical_rank, global_rank, running_total
+from payscope.operators.ranking import empirical_rank, global_rank, running_total, value_slice
 from payscope.operators.stats import group_percentiles
 
 
@@ -23,18 +23,29 @@ def test_ties_left_and_mean_rank(spark):
     cal = spark.createDataFrame([("a", float(v)) for v in cal_vals], "k string, v double")
     tgt = spark.createDataFrame([(f"id{i}", "a", float(v)) for i, v in enumerate(probes)] + [("idz", "b", 1.0)],
                                 "id string, k string, v double")
-    for method in ("window", "range"):
-        left = {r.id: r.r for r in empirical_rank(tgt, cal, "k", "v", "r", "left", method=method).collect()}
-        mean = {r.id: r.r for r in empirical_rank(tgt, cal, "k", "v", "r", "mean", method=method).collect()}
-        for i, v in enumerate(probes):
-            assert abs(left[f"id{i}"] - _brute_left(cal_vals, v)) < 1e-12
-            assert abs(mean[f"id{i}"] - _brute_mean(cal_vals, v)) < 1e-12
-        assert left["idz"] is None and mean["idz"] is None
+    left = {r.id: r.r for r in empirical_rank(tgt, cal, "k", "v", "r", "left").collect()}
+    mean = {r.id: r.r for r in empirical_rank(tgt, cal, "k", "v", "r", "mean").collect()}
+    for i, v in enumerate(probes):
+        assert abs(left[f"id{i}"] - _brute_left(cal_vals, v)) < 1e-12
+        assert abs(mean[f"id{i}"] - _brute_mean(cal_vals, v)) < 1e-12
+    assert left["idz"] is None and mean["idz"] is None
     # left ranks from the fixture table: 0, 2, 3, 6, 7, 0 values below
     assert [round(_brute_left(cal_vals, v) * 7) for v in probes] == [0, 2, 3, 6, 7, 0]
 
 
-def test_range_and_window_running_totals_agree(spark):
+def test_value_slices_follow_value_order_and_spread_a_group(spark):
+    rng = np.random.default_rng(11)
+    values = np.concatenate([rng.normal(0, 100, 3000), rng.uniform(0.4, 0.6, 3000), 10.0 ** rng.uniform(-300, 300, 500)])
+    odd = [0.0, -0.0, 5e-324, -5e-324, 1.7976931348623157e308, float("inf"), float("-inf")]
+    values = np.sort(np.concatenate([values, odd]))
+    df = spark.createDataFrame([(i, float(v)) for i, v in enumerate(values)], "i int, v double")
+    slices = [r.s for r in df.select("i", value_slice(F.col("v")).alias("s")).orderBy("i").collect()]
+    assert slices == sorted(slices)
+    narrow = df.where("v between 0.4 and 0.6").groupBy(value_slice(F.col("v")).alias("s")).count().toPandas()
+    assert len(narrow) > 400 and narrow["count"].max() < 40
+
+
+def test_running_total_restarts_per_group(spark):
     rng = np.random.default_rng(7)
     n = 3000
     pdf = pd.DataFrame({
@@ -44,49 +55,44 @@ def test_range_and_window_running_totals_agree(spark):
     })
     df = spark.createDataFrame(pdf).repartition(5)
     order = [F.col("v").desc(), F.col("id").asc()]
-    a = running_total(df, order, ["g"], out="c", method="window").select("id", "c")
-    b = running_total(df, order, ["g"], out="c", method="range", num_partitions=7).select("id", "c")
-    got_a = dict(a.collect())
-    got_b = dict(b.collect())
-    assert got_a == got_b
+    got = dict(running_total(df, order, ["g"], out="c", num_partitions=7).select("id", "c").collect())
     pdf = pdf.sort_values(["g", "v", "id"], ascending=[True, False, True])
     pdf["c"] = pdf.groupby("g").cumcount() + 1
-    assert got_b == dict(zip(pdf["id"], pdf["c"]))
+    assert got == dict(zip(pdf["id"], pdf["c"]))
 
 
 def test_global_rank_is_dense_and_partition_invariant(spark):
     rows = [(f"x{i:03d}", None if i % 7 == 0 else float(i % 11)) for i in range(200)]
     df = spark.createDataFrame(rows, "id string, s double")
     order = [F.col("s").desc_nulls_last(), F.col("id").asc()]
-    r1 = dict(global_rank(df.repartition(3), order, "q", method="range").select("id", "q").collect())
-    r2 = dict(global_rank(df.repartition(1), order, "q", method="window").select("id", "q").collect())
+    r1 = dict(global_rank(df.repartition(3), order, "q").select("id", "q").collect())
+    r2 = dict(global_rank(df.repartition(1), order, "q").select("id", "q").collect())
     assert r1 == r2
-    assert sorted(r1.values()) == list(range(1, 201))
+    expected = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0.0), r[0]))
+    assert r1 == {r[0]: i for i, r in enumerate(expected, 1)}
 
 
-def test_percentiles_match_numpy_both_paths(spark):
+def test_percentiles_match_numpy(spark):
     rng = np.random.default_rng(3)
-    pdf = pd.DataFrame({"g": rng.choice(["x", "y"], size=999), "v": rng.integers(0, 40, size=999) / 4.0})
+    pdf = pd.DataFrame({"g": rng.choice(["x", "y", None], size=999), "v": rng.integers(-20, 40, size=999) / 4.0})
     pdf.loc[5, "v"] = np.nan  # NaN is ignored like a null
-    df = spark.createDataFrame(pdf)
+    df = spark.createDataFrame(list(pdf.itertuples(index=False, name=None)), "g string, v double")
     probs = {"p50": 0.5, "p95": 0.95, "p25": 0.25}
-    for method in ("builtin", "range"):
-        got = {r.g: r for r in group_percentiles(df, ["g"], "v", probs, method=method).collect()}
-        for g, sub in pdf.dropna().groupby("g"):
-            for name, p in probs.items():
-                assert abs(getattr(got[g], name) - np.percentile(sub.v, p * 100)) < 1e-9
-            assert got[g].n == len(sub)
-    one = group_percentiles(df.where("v < 0"), [], "v", {"p": 0.5}).collect()
+    got = {r.g: r for r in group_percentiles(df, ["g"], "v", probs).collect()}
+    assert set(got) == {"x", "y", None}  # a null key is a group like any other
+    for g, sub in pdf.dropna(subset="v").groupby("g", dropna=False):
+        row = got[g if isinstance(g, str) else None]
+        for name, p in probs.items():
+            assert abs(getattr(row, name) - np.percentile(sub.v, p * 100)) < 1e-9
+        assert row.n == len(sub)
+    one = group_percentiles(df.where("v < -100"), [], "v", {"p": 0.5}).collect()
     assert len(one) == 1 and one[0].p is None and one[0].n == 0
 
 
-def test_range_ranks_survive_a_union(spark):
-    # ranks computed by the range path and then read through a union keep every row
+def test_ranks_survive_a_union(spark):
     a = spark.createDataFrame([(f"a{i}", float(i % 13)) for i in range(300)], "id string, v double").repartition(3)
     b = spark.createDataFrame([(f"b{i}", float(i % 7)) for i in range(200)], "id string, v double").repartition(4)
     order = [F.col("v").asc(), F.col("id").asc()]
-    ra = global_rank(a, order, "r", method="range")
-    rb = global_rank(b, order, "r", method="range")
-    both = ra.unionByName(rb).toPandas()
+    both = global_rank(a, order, "r").unionByName(global_rank(b, order, "r")).toPandas()
     assert len(both) == 500
     assert sorted(both[both.id.str.startswith("b")].r) == list(range(1, 201))
