@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope.operators import checks, evaluate, memos, review
-from payscope.operators.fusion import AUDIT_TIER_COLUMNS, FUSION_COLUMNS, audit_tiers
+from payscope.operators.fusion import AUDIT_TIER_COLUMNS, FUSION_COLUMNS
 from payscope.operators.multivariate import FOREST_CALIBRATION_COLUMNS, forest_risk
 from payscope.operators.price import (
     DEVIATION_COLUMNS,
@@ -27,7 +27,6 @@ from payscope.plans.audit import (
     AUDIT_STAGE_COLUMNS,
     audit_priority_stage,
     forest_calibration_stage,
-    fused_stage,
     price_risk_stage,
     price_stage,
 )
@@ -140,17 +139,12 @@ def forest_tier_summary(spark: SparkSession, folder: str) -> DataFrame:
 # --- fusion and audit tiers ---------------------------------------------------
 
 
-def _fused(spark: SparkSession, folder: str) -> DataFrame:
-    return fused_stage(_scored(spark, folder))
-
-
 def signal_fusion(spark: SparkSession, folder: str) -> DataFrame:
-    return _fused(spark, folder).select(*FUSION_COLUMNS)
+    return audit_table(spark, folder).select(*FUSION_COLUMNS)
 
 
 def audit_tier_calibration(spark: SparkSession, folder: str) -> DataFrame:
-    scored = _scored(spark, folder)
-    return audit_tiers(fused_stage(scored)).select(*AUDIT_TIER_COLUMNS)
+    return audit_table(spark, folder).select(*AUDIT_TIER_COLUMNS)
 
 
 def audit_priority_stage_query(spark: SparkSession, folder: str) -> DataFrame:

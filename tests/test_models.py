@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from payscope.functions.stats import student_t_two_sided_p
 from payscope.operators.expected import NUMERIC_FEATURES, fit_ridge, ridge_keys
-from payscope.operators.iforest import average_path, fit_forests, score_forests
+from payscope.operators.iforest import average_path, fit_forests, score_forests, tree_draws
 from payscope.operators.segment import SEGMENT_FEATURES, assign_segments, fit_segments
 
 
@@ -111,3 +111,13 @@ def test_segments_sit_at_nearest_mean_centre(spark):
     nearest = centres.index.to_numpy()[d.argmin(axis=1)]
     assert (nearest == seg.loc[z.index].to_numpy()).all()
     assert list(centres["log_prov_mean_pmt"].sort_values().index) == ["0", "1", "2"]
+
+
+def test_trees_draw_distinct_lines_from_all_of_them(spark):
+    lines = spark.createDataFrame([("global", f"r{i}") for i in range(1000)] + [("small", f"s{i}") for i in range(7)], "model_key string, CLAIM_LINE_ID string")
+    draws = tree_draws(lines, trees=60, sample_size=64, seed=1).toPandas()
+    sizes = draws.groupby(["model_key", "tree"])["CLAIM_LINE_ID"].agg(["size", "nunique"])
+    assert (sizes.loc["global"] == 64).all(axis=None) and len(sizes.loc["global"]) == 60
+    assert (sizes.loc["small"] == 7).all(axis=None)
+    # 60 trees of 64 lines leave out about 2% of 1000 lines; a fixed pool would leave out more.
+    assert draws.loc[draws.model_key == "global", "CLAIM_LINE_ID"].nunique() > 940
