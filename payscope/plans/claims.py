@@ -16,6 +16,7 @@ from payscope.operators.benchmark import peer_benchmark
 from payscope.plans.store import input_fingerprint, output_path, stored_stage
 from payscope.session import reliable_checkpoint
 from payscope.sources import readers
+from payscope.sources.schemas import TABLE_SCHEMAS
 from payscope.sources.sinks import export_table, write_parquet
 
 
@@ -44,6 +45,19 @@ def load_claim_sources(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def load_landing_folder(spark: SparkSession, landing: str) -> DataFrame:
+    """Prepared claim lines from all carrier and beneficiary CSV files of a landing folder; written as Parquet.
+
+    Files are chosen by name: ``*Carrier*.csv`` and ``*Beneficiary*.csv``. ``source_file`` names a line's file.
+    """
+    carrier = readers.landed_csv(spark, landing, "Carrier", TABLE_SCHEMAS["carrier_lines"], file_column="source_file")
+    bene = readers.landed_csv(spark, landing, "Beneficiary", TABLE_SCHEMAS["beneficiaries"])
+    lines = quality.prepare_claims(carrier, bene)
+    path = output_path(spark, "load_landing_folder", "prepared")
+    write_parquet(lines.select(*[c for c in lines.columns if c != "source_file"], "source_file"), path)
+    return spark.read.parquet(path)
+
+
 def claim_line_quality_flags(spark: SparkSession, folder: str) -> DataFrame:
     flags = flagged(spark, folder)
     return flags.select(*quality.QUALITY_COLUMNS)

@@ -1,23 +1,22 @@
 """Streaming watch of candidate duplicate billing groups.
 
 Lines sharing (beneficiary, provider, procedure) are candidate duplicate
-billing. The stream keeps a stateful aggregate per (group key, claim) - line
-count, first and last load time and service date - in Spark's fault-tolerant
-state store. Every micro-batch emits only the (key, claim) rows it changed
-(update mode), appended to a change table in its own ``batch=<id>`` folder;
-a replayed batch overwrites its own folder, so restarts never double count.
-The current result is the latest change per (key, claim), rolled up per key.
-Late lines update their group whenever they arrive (no watermark: groups
-stay open, which is the point of the watch).
+billing. Every micro-batch writes its own sums per (group key, claim) - line
+count, first and last load time and service date - into its ``batch=<id>``
+folder; a replayed batch overwrites its own folder, so restarts never double
+count. The sums of all batches add up to the current groups, so the stream
+itself keeps no state, however long it runs, and late lines update their group
+whenever they arrive.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope.functions.columns import parse_yyyymmdd
-from payscope.sources.schemas import CARRIER_SCHEMA
+from payscope.sources.readers import carrier_stream
+from payscope.streaming.intake import FILES_PER_TRIGGER
 
 KEY = ["DESYNPUF_ID", "provider", "procedure"]
 
@@ -42,13 +41,13 @@ def claim_aggregate(lines: DataFrame) -> DataFrame:
     )
 
 
-def roll_up(per_claim: DataFrame) -> DataFrame:
-    """Candidate groups (at least two lines) from (key, claim) aggregates."""
+def roll_up(sums: DataFrame) -> DataFrame:
+    """Candidate groups (at least two lines) from sums per (key, claim), of any number of batches."""
     return (
-        per_claim.groupBy(*KEY)
+        sums.groupBy(*KEY)
         .agg(
             F.sum("lines").cast("long").alias("lines"),
-            F.count("CLM_ID").cast("long").alias("distinct_claims"),
+            F.count_distinct("CLM_ID").cast("long").alias("distinct_claims"),
             F.min("first_load_ts").alias("first_load_ts"),
             F.max("last_load_ts").alias("last_load_ts"),
             F.min("first_service").alias("first_service"),
@@ -58,18 +57,15 @@ def roll_up(per_claim: DataFrame) -> DataFrame:
     )
 
 
-def start_watch(spark: SparkSession, landing: str, out_dir: str, checkpoint: str, glob: str | None = None):
-    reader = spark.readStream.schema(CARRIER_SCHEMA).option("maxFilesPerTrigger", 1)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    agg = claim_aggregate(reader.parquet(landing))
+def start_watch(spark: SparkSession, folder: str, out_dir: str, checkpoint: str, files_per_trigger: int = FILES_PER_TRIGGER):
+    """Start the watch over the carrier lines in ``folder``; returns the StreamingQuery, which ends when all is read."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out_dir}/changes/batch={batch_id}")
+        claim_aggregate(batch).write.mode("overwrite").parquet(f"{out_dir}/sums/batch={batch_id}")
 
     return (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(write)
+        carrier_stream(spark, folder, files_per_trigger)
+        .writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -77,7 +73,4 @@ def start_watch(spark: SparkSession, landing: str, out_dir: str, checkpoint: str
 
 
 def current_groups(spark: SparkSession, out_dir: str) -> DataFrame:
-    changes = spark.read.parquet(f"{out_dir}/changes").drop("batch")
-    latest = Window.partitionBy(*KEY, "CLM_ID").orderBy(F.col("_batch").desc())
-    per_claim = changes.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1).drop("_r", "_batch")
-    return roll_up(per_claim)
+    return roll_up(spark.read.parquet(f"{out_dir}/sums"))
