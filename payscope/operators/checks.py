@@ -124,6 +124,25 @@ def scored_line_invariants(df: DataFrame) -> DataFrame:
     )
 
 
+def percentile_violations(lines: DataFrame, group: str, value: str, threshold: str, p: float) -> DataFrame:
+    """One row: groups whose ``threshold`` (equal on all their lines) is not the ``p`` quantile of their values."""
+    v, q = F.col(value), F.col(threshold)
+    slack = F.greatest(F.abs(q), F.lit(1.0)) * 1e-9
+    position = F.lit(p) * (F.col("_n") - 1)
+    return (
+        lines.where(v.isNotNull())
+        .groupBy(group)
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.count_if(v < q - slack).alias("_below"),
+            F.count_if(v <= q + slack).alias("_up_to"),
+        )
+        .agg(
+            F.count_if((F.col("_below") > F.ceil(position)) | (F.col("_up_to") < F.floor(position) + 1)).alias("violations")
+        )
+    )
+
+
 def assert_no_violations(rules: DataFrame, stage: str) -> None:
     bad = [(r.rule, r.violations) for r in rules.collect() if r.violations]
     if bad:

@@ -78,8 +78,6 @@ def audit_thresholds(df: DataFrame, partition_col: str = "STAGE5_PARTITION") ->
 def audit_tiers(df: DataFrame, partition_col: str = "STAGE5_PARTITION") -> DataFrame:
     score = F.col("STAGE6_ENSEMBLE_RISK_SCORE")
     thr = audit_thresholds(df, partition_col)
-    primary = clean_original() & score.isNotNull() & (F.col(partition_col) == "holdout") & ~F.col("STAGE6_DATA_QUALITY_REVIEW")
-    has_primary = df.agg(F.count_if(primary).alias("_np"))
     scored = score.isNotNull()
     tier = (
         F.when(~scored, "not_scored")
@@ -87,19 +85,15 @@ def audit_tiers(df: DataFrame, partition_col: str = "STAGE5_PARTITION") -> DataF
         .when(score >= F.col("audit_p95"), "elevated")
         .otherwise("standard")
     )
-    in_cal = F.when(F.col("_np") > 0, primary).otherwise(clean_original() & score.isNotNull())
     return (
         df.crossJoin(F.broadcast(thr))
-        .crossJoin(F.broadcast(has_primary))
         .withColumns(
             {
-                "STAGE6_IN_CALIBRATION": F.coalesce(in_cal, F.lit(False)),
                 "STAGE6_THRESHOLD_SOURCE": F.when(scored, "clean_holdout_percentile").otherwise("not_scored"),
                 "STAGE6_AUDIT_TIER": tier,
             }
         )
         .withColumn("STAGE6_AUDIT_FLAG", F.when(F.col("STAGE6_AUDIT_TIER").isin("elevated", "extreme"), 1).otherwise(0))
-        .drop("_np")
     )
 
 

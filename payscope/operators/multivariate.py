@@ -51,7 +51,10 @@ def forest_risk(df: DataFrame, min_pool: int = MIN_SEGMENT_POOL) -> DataFrame:
     )
     key = F.col("STAGE5_CLUSTER_KEY")
     present = F.col("STAGE5_MISSING_HCPCS_FLAG") == 0
-    pool = x.where(clean_original() & (F.col("STAGE5_PARTITION") == "holdout") & present & F.col("_raw").isNotNull())
+    clean = x.where(clean_original() & present & F.col("_raw").isNotNull())
+    pool, pool_name = clean.where(F.col("STAGE5_PARTITION") == "holdout"), "holdout"
+    if pool.isEmpty():
+        pool, pool_name = clean, "training"
     own_source = F.col("STAGE5_MODEL_SOURCE") == "cluster_specific"
     big = (
         pool.where(own_source)
@@ -83,22 +86,32 @@ def forest_risk(df: DataFrame, min_pool: int = MIN_SEGMENT_POOL) -> DataFrame:
     source = (
         F.when(~present, "not_applicable")
         .when(F.col("_raw").isNull(), "unassigned")
-        .when(uses_own, F.concat(F.lit("cluster_"), key, F.lit("_holdout")))
-        .otherwise("global_holdout_fallback")
+        .when(uses_own, F.concat(F.lit("cluster_"), key, F.lit(f"_{pool_name}")))
+        .otherwise(f"global_{pool_name}_fallback")
     )
     out = x.withColumns(
         {
             "STAGE5_IF_RISK_SCORE": F.when(scorable, risk),
             "STAGE5_IF_TIER": tier,
             "STAGE5_SCORE_THRESHOLD_SOURCE": source,
-            "STAGE5_IN_CALIBRATION": F.coalesce(
-                clean_original() & (F.col("STAGE5_PARTITION") == "holdout") & present & F.col("_raw").isNotNull(), F.lit(False)
-            ),
         }
     ).withColumn("STAGE5_IF_FLAG", F.when(F.col("STAGE5_IF_TIER").isin("elevated", "extreme"), 1).otherwise(0))
     return out.drop("_rk", "_raw", "_risk", "_own_pool")
 
 
+def calibration_violations(table: DataFrame) -> DataFrame:
+    """One row: segments whose clean holdout lines, ranked among themselves, do not average the middle rank."""
+    own = table.where(
+        clean_original() & (F.col("STAGE5_PARTITION") == "holdout") & F.col("STAGE5_SCORE_THRESHOLD_SOURCE").rlike("^cluster_.*_holdout$")
+    )
+    middle = (F.col("_n") + 1) / (2 * F.col("_n"))
+    return (
+        own.groupBy("STAGE5_SCORE_THRESHOLD_SOURCE")
+        .agg(F.count("STAGE5_IF_RISK_SCORE").alias("_n"), F.avg("STAGE5_IF_RISK_SCORE").alias("_mean"))
+        .agg(F.count_if(F.abs(F.col("_mean") - middle) > 1e-6).alias("violations"))
+    )
+
+
 FOREST_CALIBRATION_COLUMNS = [
     "CLAIM_LINE_ID",
     "STAGE5_CLUSTER_KEY",

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payscope.functions.columns import clean_original
+from payscope.operators.checks import percentile_violations
 from payscope.operators.ranking import empirical_rank_table
 from payscope.operators.stats import approx_group_percentiles, group_percentiles
 
@@ -212,9 +213,6 @@ def price_risk(df: DataFrame, min_calibration: int = MIN_SEGMENT_CALIBRATION) ->
             "STAGE4_APPLIED_RESIDUAL_P90": only_eligible(F.col("residual_p90")),
             "STAGE4_APPLIED_RESIDUAL_P95": only_eligible(F.col("residual_p95")),
             "IS_STAGE4_PRICE_SCENARIO": F.when(F.col("SCENARIO_TYPE").isin(PRICE_SCENARIOS), 1).otherwise(0),
-            "STAGE4_IN_CALIBRATION": F.coalesce(
-                eligible & clean_original() & (F.col("MODEL_PARTITION") == "holdout"), F.lit(False)
-            ),
         }
     ).withColumn("STAGE4_PRICE_FLAG", F.when(F.col("STAGE4_PRICE_TIER").isin("elevated", "extreme"), 1).otherwise(0))
     return out.drop(
@@ -223,6 +221,22 @@ def price_risk(df: DataFrame, min_calibration: int = MIN_SEGMENT_CALIBRATION) ->
     )
 
 
+def threshold_violations(table: DataFrame) -> DataFrame:
+    """One row: scopes whose applied surge P95 is not that of the clean holdout lines of the scope.
+
+    A scope is a segment with thresholds of its own, or all lines for segments without.
+    """
+    cal = calibration_rows(table).select("STAGE4_CLUSTER_KEY", "STAGE4_THRESHOLD_SOURCE", "RELATIVE_SURGE_RATIO_FINAL", "STAGE4_APPLIED_SURGE_P95")
+    own = cal.where(F.col("STAGE4_THRESHOLD_SOURCE") == "cluster_holdout").withColumn("_scope", F.concat(F.lit("c:"), F.col("STAGE4_CLUSTER_KEY")))
+    shared = table.where(F.col("STAGE4_THRESHOLD_SOURCE") == "global_holdout_fallback").agg(F.max("STAGE4_APPLIED_SURGE_P95").alias("STAGE4_APPLIED_SURGE_P95"))
+    everyone = (
+        cal.drop("STAGE4_APPLIED_SURGE_P95")
+        .crossJoin(F.broadcast(shared.where(F.col("STAGE4_APPLIED_SURGE_P95").isNotNull())))
+        .withColumn("_scope", F.lit("g"))
+    )
+    return percentile_violations(own.unionByName(everyone), "_scope", "RELATIVE_SURGE_RATIO_FINAL", "STAGE4_APPLIED_SURGE_P95", 0.95)
+
+
 PRICE_RISK_COLUMNS = [
     "CLAIM_LINE_ID",
     "STAGE4_CLUSTER_KEY",

@@ -5,7 +5,7 @@ calibration -> fusion -> audit tiers -> checks -> optional Parquet + CSV output.
 
 The stage validates its input (a score column exists), checks that ineligible
 and routed lines stay unscored and unflagged, that every score is within its
-bounds and that calibration rows are clean holdout, and writes nothing when a
+bounds and that thresholds are those of clean holdout lines, and writes nothing when a
 check fails. The scored table is stored with a reliable checkpoint first, so the
 checks and the writes read it once instead of recomputing every rank.
 """
@@ -15,10 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payscope.functions.columns import clean_original
 from payscope.operators import checks
 from payscope.operators.fusion import audit_tiers, fuse_scores
-from payscope.operators.multivariate import forest_risk
-from payscope.operators.price import PRICE_SCENARIOS, SCENARIO_TYPES, payment_deviation, price_risk
+from payscope.operators.multivariate import calibration_violations, forest_risk
+from payscope.operators.price import PRICE_SCENARIOS, SCENARIO_TYPES, payment_deviation, price_risk, threshold_violations
 from payscope.operators.quality import with_defaults
 from payscope.session import reliable_checkpoint
 from payscope.sources.sinks import export_table
@@ -50,6 +51,7 @@ def multivariate_stage(scored: DataFrame) -> DataFrame:
 def fused_stage(scored: DataFrame) -> DataFrame:
     """Multivariate stage plus fusion; an absent STAGE5_DATA_QUALITY_FLAG counts as 0."""
     staged = with_defaults(multivariate_stage(scored), {"STAGE5_DATA_QUALITY_FLAG": 0})
+    checks.assert_score_bounds(staged, ["STAGE4_PRICE_RISK_SCORE", "STAGE5_IF_RISK_SCORE"])
     return fuse_scores(staged, data_quality_flag="STAGE5_DATA_QUALITY_FLAG").drop("STAGE5_DATA_QUALITY_FLAG")
 
 
@@ -77,13 +79,10 @@ def _outside(c: str, high: float):
 
 def audit_stage_rules(df: DataFrame) -> DataFrame:
     """(rule, violations) checks of a finished audit-priority table."""
-    clean = (F.col("SYNTHETIC_RECORD_CREATED") == 0) & (F.col("IS_ANOMALY_INJECTED") == 0)
     score = F.col("STAGE6_ENSEMBLE_RISK_SCORE")
     routed = F.col("STAGE6_DATA_QUALITY_REVIEW")
     present = F.col("STAGE5_MISSING_HCPCS_FLAG") == 0
     cond = {
-        "price_score_out_of_bounds": _outside("STAGE4_PRICE_RISK_SCORE", 1.0),
-        "multivariate_score_out_of_bounds": _outside("STAGE5_IF_RISK_SCORE", 1.0),
         "ensemble_score_out_of_bounds": _outside("STAGE6_ENSEMBLE_RISK_SCORE", 1.0),
         "priority_out_of_bounds": _outside("AUDIT_PRIORITY_SCORE", 100.0),
         "routed_line_scored": routed & (score.isNotNull() | (F.col("STAGE6_AUDIT_FLAG") != 0)),
@@ -96,13 +95,16 @@ def audit_stage_rules(df: DataFrame) -> DataFrame:
         "unknown_fusion_source": ~F.col("STAGE6_FUSION_SOURCE").isin(
             "stage4_and_stage5", "stage4_only", "stage5_only", "not_scored"
         ),
-        "price_calibration_not_clean_holdout": F.col("STAGE4_IN_CALIBRATION")
-        & ~(clean & (F.col("MODEL_PARTITION") == "holdout") & F.col("PRICE_SIGNAL_ELIGIBLE")),
-        "forest_calibration_not_clean_holdout": F.col("STAGE5_IN_CALIBRATION")
-        & ~(clean & (F.col("STAGE5_PARTITION") == "holdout") & present),
-        "audit_calibration_not_clean": F.col("STAGE6_IN_CALIBRATION") & ~(clean & score.isNotNull()),
     }
-    return _rules(df, cond)
+    calibrated = df.where(clean_original() & (F.col("STAGE5_PARTITION") == "holdout") & ~routed)
+    thresholds = {
+        "price_threshold_not_of_clean_holdout": threshold_violations(df),
+        "forest_score_not_of_clean_holdout": calibration_violations(df),
+        "audit_threshold_not_of_clean_holdout": checks.percentile_violations(
+            calibrated, "STAGE6_THRESHOLD_SOURCE", "STAGE6_ENSEMBLE_RISK_SCORE", "audit_p95", 0.95
+        ),
+    }
+    return _rules(df, cond).unionByName(checks.rule_table(thresholds))
 
 
 def audit_priority_stage(scored: DataFrame, parquet_path: str | None = None, csv_path: str | None = None) -> DataFrame:
@@ -124,10 +126,7 @@ def audit_priority_stage(scored: DataFrame, parquet_path: str | None = None, csv
 def price_risk_stage(scored: DataFrame, parquet_path: str | None = None, csv_path: str | None = None) -> DataFrame:
     """Price-deviation stage with its checks; optionally written as Parquet and CSV."""
     table = price_stage(scored)
-    clean = (F.col("SYNTHETIC_RECORD_CREATED") == 0) & (F.col("IS_ANOMALY_INJECTED") == 0)
     rules = {
-        "calibration_not_clean_holdout": F.col("STAGE4_IN_CALIBRATION")
-        & ~(clean & (F.col("MODEL_PARTITION") == "holdout") & F.col("PRICE_SIGNAL_ELIGIBLE")),
         "ineligible_scored": ~F.col("PRICE_SIGNAL_ELIGIBLE")
         & (
             F.col("STAGE4_PRICE_RISK_SCORE").isNotNull()
@@ -137,7 +136,8 @@ def price_risk_stage(scored: DataFrame, parquet_path: str | None = None, csv_pat
         "score_out_of_bounds": _outside("STAGE4_PRICE_RISK_SCORE", 1.0),
         "eligible_without_thresholds": F.col("PRICE_SIGNAL_ELIGIBLE") & F.col("STAGE4_APPLIED_SURGE_P95").isNull(),
     }
-    checks.assert_no_violations(_rules(table, rules), "price_risk_stage")
+    thresholds = checks.rule_table({"threshold_not_of_clean_holdout": threshold_violations(table)})
+    checks.assert_no_violations(_rules(table, rules).unionByName(thresholds), "price_risk_stage")
     if parquet_path:
         export_table(table, parquet_path, csv_path)
     return table
@@ -187,7 +187,8 @@ def forest_calibration_stage(scored: DataFrame, parquet_path: str | None = None,
         & (F.col("STAGE5_IF_RISK_SCORE").isNotNull() | (F.col("STAGE5_IF_FLAG") != 0)),
         "source_unfilled": F.col("STAGE5_SCORE_THRESHOLD_SOURCE").isNull(),
     }
-    checks.assert_no_violations(_rules(table, rules), "forest_calibration_stage")
+    calibration = checks.rule_table({"score_not_of_clean_holdout": calibration_violations(table)})
+    checks.assert_no_violations(_rules(table, rules).unionByName(calibration), "forest_calibration_stage")
     if parquet_path:
         export_table(table, parquet_path, csv_path)
     return table
