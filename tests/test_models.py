@@ -84,7 +84,8 @@ def test_forest_ranks_planted_outliers_high(spark):
     nodes, medians, keys = fit_forests(train, ["a", "b", "c"], "seg", trees=60, min_segment_rows=200)
     assert set(keys) == {"global", "segment:0", "segment:1"}
     probe = pd.DataFrame({"a": [0.0, 8.0], "b": [0.0, -8.0], "c": [0.0, 8.0], "CLAIM_LINE_ID": ["in", "out"], "k": ["global", "global"]})
-    scores = dict(score_forests(spark.createDataFrame(probe), "k", ["a", "b", "c"], nodes, medians).collect())
+    scored = score_forests(spark.createDataFrame(probe), "k", ["a", "b", "c"], nodes, medians)
+    scores = dict(scored.select("CLAIM_LINE_ID", "STAGE5_IF_RAW_ANOMALY_SCORE").collect())
     assert 0 < scores["in"] < scores["out"] <= 1
     assert scores["out"] > 0.6 and scores["in"] < 0.5
 
