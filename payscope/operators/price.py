@@ -170,7 +170,7 @@ def price_risk(df: DataFrame, min_calibration: int = MIN_SEGMENT_CALIBRATION) ->
         calib = part if calib is None else calib.unionByName(part)
     eligible_rows = x.where(F.col("PRICE_SIGNAL_ELIGIBLE"))
     probes = eligible_rows.select(F.concat(F.lit("S|"), F.col("_rk")).alias("_k"), surge.alias("_v")).unionByName(
-        eligible_rows.select(F.concat(F.lit("P|"), F.col("_rk")).alias("_k"), pos.alias("_v"))
+        eligible_rows.where(pos > 0).select(F.concat(F.lit("P|"), F.col("_rk")).alias("_k"), pos.alias("_v"))
     )
     ranks = empirical_rank_table(probes, calib, "_k", "_v", "_pct", mode="left")
     rs = ranks.select(
@@ -180,11 +180,16 @@ def price_risk(df: DataFrame, min_calibration: int = MIN_SEGMENT_CALIBRATION) ->
         F.col("_k").alias("_kp"), F.col("_v").alias("STAGE4_POSITIVE_PAYMENT_RESIDUAL"), F.col("_pct").alias("_pct_p")
     )
     x = x.withColumns(
-        {"_ks": F.concat(F.lit("S|"), F.col("_rk")), "_kp": F.concat(F.lit("P|"), F.col("_rk"))}
+        {
+            "_ks": F.concat(F.lit("S|"), F.col("_rk")),
+            # Most lines have no positive residual. Nothing ranks below 0, so they need no partner and are spread.
+            "_kp": F.when(pos > 0, F.concat(F.lit("P|"), F.col("_rk"))).otherwise(F.xxhash64("CLAIM_LINE_ID").cast("string")),
+        }
     )
     x = x.join(rs, ["_ks", "RELATIVE_SURGE_RATIO_FINAL"], "left").join(
         rp, ["_kp", "STAGE4_POSITIVE_PAYMENT_RESIDUAL"], "left"
     )
+    x = x.withColumn("_pct_p", F.when((pos == 0) & F.col("residual_p90").isNotNull(), 0.0).otherwise(F.col("_pct_p")))
 
     eligible = F.col("PRICE_SIGNAL_ELIGIBLE")
     extreme = (surge >= F.col("surge_p99")) & (pos >= F.col("residual_p95"))
