@@ -1,14 +1,17 @@
 """Katz backoff language model over words, and log probabilities of whole texts.
 
-A word that followed its predecessor in training keeps its count, discounted after Good and
-Turing; the mass set free goes to all other words in proportion to their own probability,
-which is discounted likewise and leaves a share for words never seen. Both levels sum to one.
+A word that followed its context, the ``order`` - 1 words before it, in training keeps its count,
+discounted after Good and Turing; the mass set free goes to all other words in proportion to
+their probability after the context without its first word, and so on down to single words,
+which are discounted likewise and leave a share for words never seen. Every level sums to one.
+The first words of a text have the start of the text and what follows it as their context.
 
-Counts cover the whole corpus, so neither words nor pairs fit one machine. Texts are stored
+Counts cover the whole corpus, so neither words nor n-grams fit one machine. Texts are stored
 once as blocks of about ``BLOCK_WORDS`` words with a dictionary of their own. Each block sends
-its distinct words, then its distinct pairs, to the partitions that count them, and gets back
-the totals for exactly these entries. Entries travel packed, one row per block and partition,
-and every word is evaluated in its block.
+its distinct words, then its distinct pairs, triples and so on, to the partitions that count
+them, and gets back the totals for exactly these entries. With them it knows the probabilities
+that the next longer n-grams fall back on. Entries travel packed, one row per block and
+partition, and every word is evaluated in its block.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ from pyspark.sql import functions as F
 from payscope.llm.words import mix, text_slices, word_hashes
 from payscope.session import reliable_checkpoint
 
+ORDER = 3
 BLOCK_WORDS = 1_200_000
 PART_ENTRIES = 1_500_000
 DISCOUNTED = 5  # higher counts are trusted as they are
@@ -45,6 +49,11 @@ def _unpack(data: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind)[:, 0]
 
 
+def _unpack_all(rows: list[dict] | None, name: str) -> np.ndarray:
+    """The numbers of all answers to a block; a block that asked nothing has none."""
+    return np.concatenate([np.empty(0, np.int64), *[_unpack(x[name], "i8") for x in rows or []]])
+
+
 def good_turing(counts: np.ndarray) -> np.ndarray:
     """Discounts of the counts 0 to ``DISCOUNTED`` from ``counts``, how many entries occur 1, 2, ... times.
 
@@ -128,17 +137,20 @@ def _segments(hashes: np.ndarray, bits: int) -> Iterator[tuple[int, int, int]]:
 
 
 class Contexts(NamedTuple):
-    """Predecessors of a block in the order in which they are counted."""
+    """Contexts of a block in the order in which they are counted."""
 
     keys: np.ndarray  # hashes, sorted
-    owners: np.ndarray  # place of the predecessor among those of the block
+    owners: np.ndarray  # place of the context among those of the block
     lengths: np.ndarray  # pairs of each
     pairs: np.ndarray  # places of these pairs in the block
-    of_pair: np.ndarray  # predecessor of every pair, in block order
+    of_pair: np.ndarray  # context of every pair, in block order
 
 
 class Block:
-    """A block row as arrays: tokens and their predecessors as places in the sorted ``words``."""
+    """A block row as arrays: tokens as places in the sorted ``words``, and pairs of a context and a token.
+
+    Contexts are single words at first; every call of :meth:`lengthen` puts one more word in front.
+    """
 
     def __init__(self, row: dict) -> None:
         self.ids, self.words = row["ids"], _unpack(row["words"], "u8")
@@ -148,19 +160,38 @@ class Block:
         self.learn = np.repeat(np.array(row["learn"], bool), sizes)
         before = np.roll(self.tokens, 1)
         before[self.starts] = np.searchsorted(self.words, START)
-        self.pairs, self.place = np.unique(before * len(self.words) + self.tokens, return_inverse=True)
+        self.hashes = self.words  # of the contexts
+        self._pair(np.arange(len(self.tokens)), before)
+
+    def _pair(self, at: np.ndarray, before: np.ndarray) -> None:
+        """Pairs of the tokens ``at`` these places with the contexts ``before`` them; ``first`` is a token of each pair."""
+        self.at = at
+        self.pairs, first, self.place = np.unique(before * len(self.words) + self.tokens[at], return_index=True, return_inverse=True)
+        self.first = at[first]
+
+    def lengthen(self) -> None:
+        """Make the pairs the contexts of the tokens after them; tokens too near the start of their text have no pair then."""
+        width = len(self.words)
+        ended = np.full(len(self.tokens), -1)
+        ended[self.at] = self.place
+        before = np.roll(ended, 1)
+        before[self.starts] = -1
+        self.hashes = mix(self.hashes[self.pairs // width] + mix(self.words[self.pairs % width]))
+        at = np.flatnonzero(before >= 0)
+        self._pair(at, before[at])
 
     def contexts(self, known: np.ndarray, bits: int) -> Contexts:
-        """Where the pairs are counted, given the training counts of the words.
+        """Where the pairs are counted, given the training counts of the contexts.
 
-        All pairs of a predecessor meet in one place, unless it is so common that they would fill
+        All pairs of a context meet in one place, unless it is so common that they would fill
         more than one partition. Then they are split by the word that follows; the block asks
         every split for its sums, which add up.
         """
         width = len(self.words)
         own, first = np.unique(self.pairs // width, return_index=True)
         occurs = known[own]
-        occurs[self.words[own] == START] = known[self.words == END].sum()
+        if self.hashes is self.words:
+            occurs[self.words[own] == START] = known[self.words == END].sum()
         split = np.ceil(np.log2(np.maximum(occurs / PART_ENTRIES, 1))).astype(np.int64)
         owner = np.repeat(np.arange(len(own)), 1 << split)
         part = np.arange(len(owner)) - np.repeat(np.cumsum(1 << split) - (1 << split), 1 << split)
@@ -168,7 +199,7 @@ class Block:
         shift = np.where(split[owner] > 0, 64 - split[owner], 63).astype(np.uint64)
         lowest = np.searchsorted(self.words, part.astype(np.uint64) << shift)
         begins = np.where(part > 0, np.searchsorted(self.pairs, own[owner] * width + lowest), first[owner])
-        key = np.where(split[owner] > 0, mix(self.words[own][owner] + part.astype(np.uint64)), self.words[own][owner])
+        key = np.where(split[owner] > 0, mix(self.hashes[own][owner] + part.astype(np.uint64)), self.hashes[own][owner])
         order = np.argsort(key, kind="stable")
         lengths = np.diff(begins, append=len(self.pairs))[order]
         pairs = np.arange(len(self.pairs)) + np.repeat(begins[order] - np.cumsum(lengths) + lengths, lengths)
@@ -218,23 +249,63 @@ def count_words(blocks: DataFrame, bits: int) -> DataFrame:
     return reliable_checkpoint(rows.groupBy("part").applyInPandas(merge, "block long, part long, totals binary, numbers binary, stats array<long>"))
 
 
-def count_pairs(blocks: DataFrame, level: WordLevel, bits: int) -> DataFrame:
-    """Training counts of the pairs of each block (with ``word_totals``) over all blocks.
+class Model(NamedTuple):
+    """What is known of the whole corpus: single words, and the discounts of pairs, triples and so on as far as counted."""
 
-    Rows of block, part, totals (packed, in pair order) and contexts: for every predecessor its
-    occurrences, how many words followed it 1 to 5 times, and the word-level probability of all
-    that followed it. ``stats`` as for words.
+    level: WordLevel
+    discounts: list[np.ndarray]
+    bits: int  # of the hashes that tell where n-grams are counted
+
+
+def token_chances(row: dict, model: Model) -> tuple[Block, np.ndarray, np.ndarray]:
+    """A block at its longest counted n-grams, their training counts, and the probability of every token by them.
+
+    The row has ``word_totals`` and, for every length that is counted, ``totals_2``, ``totals_3``, ...
     """
+    block = Block(row)
+    known = _unpack_all(row["word_totals"], "totals")
+    chance = model.level(known)[block.tokens]
+    for length, discount in enumerate(model.discounts, 2):
+        if length > 2:
+            block.lengthen()
+        answers = row[f"totals_{length}"]
+        contexts = block.contexts(known, model.bits)
+        known = np.empty(len(block.pairs), np.int64)
+        known[contexts.pairs] = _unpack_all(answers, "totals")
+        sums = np.concatenate([np.empty((DISCOUNTED + 2, 0)), *[_unpack(x["contexts"], "i8").reshape(DISCOUNTED + 2, -1) for x in answers or []]], axis=1)
+        occurs, *often, covered = (np.bincount(contexts.owners, x) for x in sums)
+        freed = ((1 - discount[1:]) * np.arange(1, DISCOUNTED + 1)) @ np.array(often)
+        # Where every word followed too often to be discounted, one more occurrence makes room.
+        full = (freed <= 0) & (occurs > 0)
+        size = np.where(full, occurs + 1, np.maximum(occurs, 1))
+        left = np.where(occurs > 0, np.where(full, 1, freed) / size, 1.0)
+        back = left / np.maximum(1 - covered / GRID, 1 / GRID)
+        kept = discount[np.where(known <= DISCOUNTED, known, 0)] * known / size[contexts.of_pair]
+        chance[block.at] = np.where(known > 0, kept, back[contexts.of_pair] * chance[block.first])[block.place]
+    return block, known, chance
+
+
+def count_pairs(blocks: DataFrame, model: Model) -> DataFrame:
+    """Training counts, over all blocks, of each block's n-grams one word longer than those ``model`` has.
+
+    Rows of block, part, totals (packed, in n-gram order) and contexts: for every context its
+    occurrences, how many words followed it 1 to 5 times, and the probability that the shorter
+    n-grams give to all that followed it. ``stats`` as for words.
+    """
+    single = not model.discounts
 
     def send(row: dict) -> Iterator[dict]:
-        block = Block(row)
-        known = np.concatenate([_unpack(x["totals"], "i8") for x in row["word_totals"]])
-        counts = np.bincount(block.place, block.learn, len(block.pairs)).astype(np.int64)
-        contexts = block.contexts(known, bits)
+        block, known, chance = token_chances(row, model)
+        if not single:
+            block.lengthen()
+        counts = np.bincount(block.place, block.learn[block.at], len(block.pairs)).astype(np.int64)
+        contexts = block.contexts(known, model.bits)
         ends = np.concatenate([[0], np.cumsum(contexts.lengths)])
         counts, following = counts[contexts.pairs], block.pairs[contexts.pairs] % len(block.words)
-        numbers = np.concatenate([_unpack(x["numbers"], "i8") for x in row["word_totals"]])
-        for part, a, b in _segments(contexts.keys, bits):
+        numbers = _unpack_all(row["word_totals"], "numbers")
+        # Counts of single words pack better than their probabilities.
+        shorter = known[following] if single else np.rint(chance[block.first][contexts.pairs] * GRID).astype(np.int64)
+        for part, a, b in _segments(contexts.keys, model.bits):
             own = slice(ends[a], ends[b])
             yield {
                 "block": row["block"],
@@ -243,7 +314,7 @@ def count_pairs(blocks: DataFrame, level: WordLevel, bits: int) -> DataFrame:
                 "lengths": _pack(contexts.lengths[a:b].astype(np.int32)),
                 "following": _pack(numbers[following[own]]),
                 "counts": _pack(counts[own].astype(np.int32)),
-                "known": _pack(known[following[own]]),
+                "shorter": _pack(shorter[own]),
             }
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
@@ -257,9 +328,10 @@ def count_pairs(blocks: DataFrame, level: WordLevel, bits: int) -> DataFrame:
         totals = np.bincount(place, np.concatenate([_unpack(x, "i4") for x in group["counts"]])).astype(np.int64)
         seen = np.flatnonzero(totals)
         owner, own = owner[first[seen]], totals[seen]
-        known = np.concatenate([_unpack(x, "i8") for x in group["known"]])[first[seen]]
+        shorter = np.concatenate([_unpack(x, "i8") for x in group["shorter"]])[first[seen]]
         n = int(context.max()) + 1
-        about = [np.bincount(owner, own, n), *[np.bincount(owner, own == r, n) for r in range(1, DISCOUNTED + 1)], np.rint(np.bincount(owner, level(known), n) * GRID)]
+        covered = np.rint(np.bincount(owner, model.level(shorter) * GRID if single else shorter, n))
+        about = [np.bincount(owner, own, n), *[np.bincount(owner, own == r, n) for r in range(1, DISCOUNTED + 1)], covered]
         about = np.column_stack(about).astype(np.int64)[context]
         stats = [*np.bincount(np.minimum(own, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2].tolist(), int(own.sum()), len(own)]
         pair_ends = np.cumsum([int(x.sum()) for x in lengths])[:-1]
@@ -270,7 +342,7 @@ def count_pairs(blocks: DataFrame, level: WordLevel, bits: int) -> DataFrame:
             stats=[stats] + [None] * (len(group) - 1),
         )
 
-    rows = _sent(blocks, send, "block long, part long, contexts binary, lengths binary, following binary, counts binary, known binary")
+    rows = _sent(blocks, send, "block long, part long, contexts binary, lengths binary, following binary, counts binary, shorter binary")
     return reliable_checkpoint(rows.groupBy("part").applyInPandas(merge, "block long, part long, totals binary, contexts binary, stats array<long>"))
 
 
@@ -283,40 +355,28 @@ def _by_block(counted: DataFrame, name: str, *columns: str) -> DataFrame:
     return counted.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", *columns))).alias(name))
 
 
-def evaluate(row: dict, level: WordLevel, discount: np.ndarray, bits: int) -> list[dict]:
-    """Scores of the texts of a block that has ``word_totals`` and ``pair_totals``."""
-    block = Block(row)
-    known = np.concatenate([_unpack(x["totals"], "i8") for x in row["word_totals"]])
-    contexts = block.contexts(known, bits)
-    totals = np.empty(len(block.pairs), np.int64)
-    totals[contexts.pairs] = np.concatenate([_unpack(x["totals"], "i8") for x in row["pair_totals"]])
-    sums = np.concatenate([_unpack(x["contexts"], "i8").reshape(DISCOUNTED + 2, -1) for x in row["pair_totals"]], axis=1)
-    occurs, *often, covered = (np.bincount(contexts.owners, x) for x in sums)
-    covered /= GRID
-    freed = ((1 - discount[1:]) * np.arange(1, DISCOUNTED + 1)) @ np.array(often)
-    # Where every word followed too often to be discounted, one more occurrence makes room.
-    full = (freed <= 0) & (occurs > 0)
-    size = np.where(full, occurs + 1, np.maximum(occurs, 1))
-    left = np.where(occurs > 0, np.where(full, 1, freed) / size, 1.0)
-    back = np.log10(left) - np.log10(1 - covered)
-    word = np.log10(level(known))[block.pairs % len(block.words)]
-    pair = discount[np.where(totals <= DISCOUNTED, totals, 0)] * np.maximum(totals, 1) / size[contexts.of_pair]
-    chance = np.where(totals > 0, np.log10(pair), back[contexts.of_pair] + word)[block.place]
+def evaluate(row: dict, model: Model) -> list[dict]:
+    """Scores of the texts of a block that has all its totals."""
+    block, _, chance = token_chances(row, model)
+    level, known = model.level, _unpack_all(row["word_totals"], "totals")
     base = np.log10((known + 0.5) / (level.total + 0.5 * (level.distinct + 1)))[block.tokens]
-    sums = [np.add.reduceat(x, block.starts).tolist() for x in (base, chance, (known > 0)[block.tokens].astype(np.int64))]
+    sums = [np.add.reduceat(x, block.starts).tolist() for x in (base, np.log10(chance), (known > 0)[block.tokens].astype(np.int64))]
     return [
         {"doc_id": i, "n_tokens": n, "n_known": k, "train_tokens": level.total, "base_score": b, "score": s}
         for i, n, b, s, k in zip(block.ids, block.sizes.tolist(), *sums, strict=True)
     ]
 
 
-def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
+def text_scores(docs: DataFrame, learn: Column, order: int = ORDER) -> DataFrame:
     """Log10 probability of every text of ``docs`` (doc_id, text) under a model of the texts where ``learn`` holds.
 
+    The model looks at ``order`` - 1 words before each word, at least one.
     Returns doc_id, n_tokens (words and one end mark), n_known (tokens seen in training),
     train_tokens, base_score (smoothed single words) and score. Null texts count as empty and
     consist of the end mark alone; rows with null ``learn`` are not learned from.
     """
+    if order < 2:
+        raise ValueError(f"order must be at least 2, not {order}")
     spark = docs.sparkSession
     name = f"text_blocks_{uuid.uuid4().hex}"
     # A bucketed table: later joins bring the answers to the blocks and leave the blocks in place.
@@ -329,13 +389,15 @@ def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
 
     words = count_words(blocks, bits[0])
     *counts, total, distinct = _stats(words)
-    level = WordLevel(np.array(counts), int(total), int(distinct))
+    model = Model(WordLevel(np.array(counts), int(total), int(distinct)), [], bits[1])
     blocks = blocks.join(_by_block(words, "word_totals", "totals", "numbers"), "block")
-    pairs = count_pairs(blocks, level, bits[1])
-    discount = good_turing(_stats(pairs)[:-2])
-    answered = blocks.join(_by_block(pairs, "pair_totals", "totals", "contexts"), "block")
+    for length in range(2, order + 1):
+        pairs = count_pairs(blocks, model)
+        model = model._replace(discounts=[*model.discounts, good_turing(_stats(pairs)[:-2])])
+        # Blocks of very short texts have no long n-grams.
+        blocks = blocks.join(_by_block(pairs, f"totals_{length}", "totals", "contexts"), "block", "left")
     schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    scores = reliable_checkpoint(_sent(answered, lambda row: evaluate(row, level, discount, bits[1]), schema))
+    scores = reliable_checkpoint(_sent(blocks, lambda row: evaluate(row, model), schema))
     spark.sql(f"DROP TABLE {name}")
     return scores
 

@@ -3,6 +3,7 @@
 All texts, chats, pages and vectors here are made up for the tests.
 """
 
+import functools
 import hashlib
 import os
 import random
@@ -168,30 +169,52 @@ def test_quality_learns_held_out_labels(spark, docs, sf001):
     assert quality.fit_quality(docs, given.limit(0)) is None
 
 
-def test_backoff_scores_match_plain_counts(spark, docs):
-    texts = {i: words(i, 60, 30) for i in range(60)}
-    learned = [(["<s>", *t.split()], [*t.split(), "</s>"]) for i, t in texts.items() if i < 40]
-    pairs = Counter(p for before, after in learned for p in zip(before, after, strict=True))
-    single = Counter(w for _, after in learned for w in after)
-    often = [np.array([sum(c == r for c in counts.values()) for r in range(1, 7)]) for counts in (single, pairs)]
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_backoff_scores_match_plain_counts(spark, docs, order):
+    texts = {i: words(i, 60, 30) if i % 9 else words(i, i % 4, 30) for i in range(60)}
+
+    def grams(text, n):
+        tokens = ["<s>", *text.split(), "</s>"]
+        return [tuple(tokens[i : i + n]) for i in range(n == 1, len(tokens) - n + 1)]
+
+    counts = [Counter(g for i, t in texts.items() if i < 40 for g in grams(t, n)) for n in range(1, order + 1)]
+    often = [np.array([sum(c == r for c in own.values()) for r in range(1, 7)]) for own in counts]
+    single = Counter({w: c for (w,), c in counts[0].items()})
     level = backoff_model.WordLevel(often[0], sum(single.values()), len(single))
-    discount, word = backoff_model.good_turing(often[1]), lambda w: float(level(np.array([single[w]]))[0])
+    discounts = [backoff_model.good_turing(x) for x in often]
+    followers = {}
+    for own in counts[1:]:
+        for gram, c in own.items():
+            followers.setdefault(gram[:-1], {})[gram[-1]] = c
+
+    @functools.cache
+    def context(before):
+        own = followers.get(before, {})
+        discount = discounts[len(before)]
+        total = sum(own.values())
+        kept = {w: discount[c if c <= 5 else 0] * c / total for w, c in own.items()}
+        if own and all(c > 5 for c in own.values()):
+            kept = {w: c / (total + 1) for w, c in own.items()}
+        back = (1 - sum(kept.values())) / (1 - sum(chance(before[1:], w) for w in own))
+        everything = sum(kept.values()) + back * sum(chance(before[1:], w) for w in [*single, None] if w not in own)
+        assert abs(everything - 1) < 1e-9
+        return kept, back
 
     def chance(before, after):
-        own = {w: c for (v, w), c in pairs.items() if v == before}
-        kept = {w: discount[c if c <= 5 else 0] * c / sum(own.values()) for w, c in own.items()}
-        back = (1 - sum(kept.values())) / (1 - sum(map(word, own)))
-        everything = sum(kept.values()) + back * (sum(word(w) for w in single if w not in own) + level.unseen)
-        assert abs(everything - 1) < 1e-9
-        return kept.get(after, back * word(after))
+        if not before:
+            return float(level(np.array([single[after]]))[0])
+        kept, back = context(before)
+        return kept[after] if after in kept else back * chance(before[1:], after)
 
-    got = backoff_model.text_scores(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), F.col("doc_id") < 40).collect()
-    for r in got[::7]:
-        tokens = texts[r.doc_id].split()
-        assert abs(r.score - sum(np.log10(chance(v, w)) for v, w in zip(["<s>", *tokens], [*tokens, "</s>"], strict=True))) < 1e-6
-    odd = backoff_model.text_scores(docs, F.col("doc_id") > 2).collect()
+    got = backoff_model.text_scores(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), F.col("doc_id") < 40, order).collect()
+    assert len(got) == len(texts)
+    for r in got:
+        tokens = ["<s>", *texts[r.doc_id].split(), "</s>"]
+        wanted = sum(np.log10(chance(tuple(tokens[max(0, i - order + 1) : i]), tokens[i])) for i in range(1, len(tokens)))
+        assert abs(r.score - wanted) < 1e-6
+    odd = backoff_model.text_scores(docs, F.col("doc_id") > 2, order).collect()
     assert len(odd) == len(odd_rows()) and all(np.isfinite(r.score) for r in odd)
-    assert backoff_model.text_scores(docs.limit(0), F.lit(True)).count() == 0
+    assert backoff_model.text_scores(docs.limit(0), F.lit(True), order).count() == 0
 
 
 def test_common_predecessors_are_counted_in_splits(monkeypatch):
