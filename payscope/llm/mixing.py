@@ -1,8 +1,9 @@
 """Mixing of sources to target weights, with exact quotas for every output shard.
 
 Each source's documents are put in a random order by a hash and cut into blocks. A
-source takes whole passes over its blocks and then the first blocks of one more pass, so
-that the words taken meet its target. A splitting tree then deals these block quotas to
+source takes whole passes over its blocks and then the first documents of one more pass, so
+that the words taken meet its target; a document too long for what is missing is left out, and
+later ones take its place. A splitting tree then deals these block quotas to
 the output shards: every node halves its blocks, and the number that each source sends to
 the left follows the multivariate hypergeometric distribution, as if the blocks had been
 shuffled and cut. Shards take disjoint runs of blocks, and documents are shuffled inside
@@ -27,7 +28,6 @@ WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 SHARD_WORDS = 4_000_000
 BLOCKS_PER_SHARD = 64
-FILLS = 3
 
 
 def _key(source: Column) -> Column:
@@ -139,69 +139,96 @@ def shard_quotas(draws: DataFrame, levels: int, seed: int) -> DataFrame:
     return draws.join(quotas, "rank").select("key", "ends")
 
 
+def _running_cut(units: DataFrame, sources: DataFrame, block: Column) -> DataFrame:
+    """The first documents from ``start`` on that together fit in ``short``, as (key, to, got).
+
+    ``sources`` has key, start and short. Documents that are too long by themselves are passed
+    over. Sums of blocks come first, so that only the block of the cut is summed row by row.
+    """
+    spare = units.join(sources.select("key", "start", "short"), "key").where((F.col("order") >= F.col("start")) & (F.col("longest") <= F.col("short")))
+    blocks = spare.groupBy("key", block.alias("block")).agg(F.sum("size").alias("words"), F.max("order").alias("to"), F.first("short").alias("short"))
+    blocks = blocks.withColumn("got", F.sum("words").over(Window.partitionBy("key").orderBy("block")))
+    fits = F.col("got") <= F.col("short")
+    edge = blocks.where(~fits & (F.col("got") - F.col("words") <= F.col("short"))).select("key", "block", (F.col("got") - F.col("words")).alias("before"))
+    within = spare.withColumn("block", block).join(edge, ["key", "block"])
+    within = within.withColumn("got", F.col("before") + F.sum("size").over(Window.partitionBy("key", "block").orderBy("order")))
+    taken = blocks.where(fits).select("key", "to", "got").union(within.where(fits).select("key", F.col("order").alias("to"), "got"))
+    return taken.groupBy("key").agg(F.max("to").alias("to"), F.max("got").alias("got"))
+
+
+def _taken_again(size: str) -> Column:
+    """Whether a row belongs to the last, partial pass over its source."""
+    order = F.col("order")
+    return F.exists("steps", lambda s: (order >= s["start"]) & (order <= s["to"]) & (F.col(size) <= s["most"])) | order.eqNullSafe(F.col("extra"))
+
+
+def last_pass(units: DataFrame, rests: DataFrame, block: Column) -> DataFrame:
+    """Documents that give each source the ``rest`` of its target, as (key, steps, extra).
+
+    ``units`` has key, order, size and ``longest``; rows that share an order are taken together.
+    Every step takes the documents from ``start`` to ``to`` with at most ``most`` words. Steps go on
+    until nothing left fits; then one document (``extra``) may exceed the target if that is nearer.
+    """
+    steps = F.array().cast("array<struct<start:bigint,to:bigint,most:double>>")
+    state = rests.select("key", F.col("rest").cast("double").alias("short"), F.lit(-1).cast("long").alias("cut"), steps.alias("steps"))
+    while True:
+        later = units.join(state.select("key", "short", "cut"), "key").where((F.col("order") > F.col("cut")) & (F.col("size") <= F.col("short")))
+        state = reliable_checkpoint(state.join(later.groupBy("key").agg(F.min("order").alias("start")), "key", "left"))
+        unfinished = state.where("start is not null")
+        if unfinished.isEmpty():
+            break
+        step = F.struct("start", "to", F.col("short").alias("most"))
+        state = reliable_checkpoint(
+            state.join(_running_cut(units, unfinished, block), "key", "left").select(
+                "key",
+                (F.col("short") - F.coalesce("got", F.lit(0))).alias("short"),
+                F.coalesce("to", "cut").alias("cut"),
+                F.when(F.col("to").isNull(), F.col("steps")).otherwise(F.array_append("steps", step)).alias("steps"),
+            )
+        )
+    nearer = units.join(state.select("key", "short", "steps", F.lit(None).cast("long").alias("extra")), "key")
+    nearer = nearer.where((F.col("size") < 2 * F.col("short")) & ~_taken_again("longest"))
+    extra = nearer.groupBy("key").agg(F.min(F.struct("size", "order"))["order"].alias("extra"))
+    return state.select("key", "steps").join(extra, "key", "left")
+
+
 def mix_plan(rows: DataFrame, weights: Sequence[float], max_repeats: int, shard_words: int, seed: int) -> DataFrame:
     """What each source gives, from ``rows`` (key, size, order).
 
-    One row per source: key, source_size, target, ``passes`` over all its documents, ``cut``
-    (documents up to this place in the order are taken once more), ``extras`` (up to ``FILLS``
-    later documents that close the gap to the target) and ``ends`` of its shard quotas.
+    One row per source: key, source_size, target, ``passes`` over all its documents, ``steps`` and
+    ``extra`` (what is taken once more, see :func:`last_pass`), ``edge`` (last block that this
+    partial pass draws) and ``ends`` of its shard quotas.
     """
     words = rows.agg(F.sum("size")).first()[0] or 0
     levels = max(0, math.ceil(math.log2(max(1, words / shard_words))))
     bits = levels + int(math.log2(BLOCKS_PER_SHARD))
-    block = F.shiftright("order", 63 - bits)
-    blocks = rows.groupBy("key", block.alias("block")).agg(F.sum("size").alias("words"))
-    sources = source_targets(blocks.groupBy("key").agg(F.sum("words").alias("source_size")), weights, max_repeats)
+    sources = source_targets(rows.groupBy("key").agg(F.sum("size").alias("source_size")), weights, max_repeats)
     passes = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     sources = reliable_checkpoint(
         sources.withColumn("passes", passes).withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size"))
     )
-    so_far = F.sum("words").over(Window.partitionBy("key").orderBy("block"))
-    edge = blocks.withColumn("before", so_far - F.col("words")).join(sources.select("key", "rest"), "key")
-    edge = edge.where((F.col("before") <= F.col("rest")) & (F.col("before") + F.col("words") > F.col("rest")))
-    edge = edge.select("key", F.col("block").alias("edge"), "before", "rest")
-    within = rows.withColumn("edge", block).join(edge, ["key", "edge"])
-    run = F.col("before") + F.sum("size").over(Window.partitionBy("key", "edge").orderBy("order"))
-    cut = within.withColumn("run", run).groupBy("key").agg(
-        F.max(F.when(F.col("run") <= F.col("rest"), F.col("order"))).alias("cut"),
-        F.coalesce(F.max(F.when(F.col("run") <= F.col("rest"), F.col("run"))), F.first("before")).alias("got"),
-        F.first("edge").alias("edge"),
-        F.first("rest").alias("rest"),
-    )
-    # With nothing taken from its block, the cut lies just before the block.
-    start = F.expr(f"shiftleft(edge, {63 - bits})") - 1
-    cut = cut.select("key", F.coalesce("cut", start).alias("cut"), "edge", (F.col("rest") - F.col("got")).alias("short"))
-    cut = cut.withColumn("extras", F.array().cast("array<bigint>"))
-    for _ in range(FILLS):
-        spare = rows.join(cut, "key").where((F.col("order") > F.col("cut")) & (F.col("size") > 0) & ~F.array_contains("extras", F.col("order")))
-        gap = F.abs(F.col("size") - F.col("short"))
-        best = F.min(F.struct(gap.alias("gap"), "order", "size"))
-        fill = spare.where(gap < F.col("short")).groupBy("key").agg(best.alias("fill"))
-        cut = reliable_checkpoint(
-            cut.join(fill, "key", "left")
-            .withColumn("extras", F.when(F.col("fill").isNull(), F.col("extras")).otherwise(F.array_append("extras", F.col("fill.order"))))
-            .withColumn("short", F.col("short") - F.coalesce("fill.size", F.lit(0)))
-            .drop("fill")
-        )
-    plan = sources.join(cut, "key", "left")
-    draws = (F.col("passes") * 2**bits + F.coalesce(F.col("edge") + 1, F.lit(0))).cast("long")
+    units = rows.where("size > 0").groupBy("key", "order").agg(F.sum("size").alias("size"), F.max("size").alias("longest"))
+    again = last_pass(reliable_checkpoint(units), sources, F.shiftright("order", 63 - bits))
+    # The partial pass draws as many blocks as its share of the words.
+    drawn = F.coalesce(F.ceil(F.try_divide(F.col("rest") * 2**bits, F.col("source_size"))), F.lit(0))
+    plan = reliable_checkpoint(sources.join(again, "key").withColumn("edge", drawn.cast("long") - 1))
+    draws = (F.col("passes") * 2**bits + F.col("edge") + 1).cast("long")
     quotas = shard_quotas(plan.select("key", "rank", draws.alias("draws")), levels, seed)
     return reliable_checkpoint(
-        plan.join(quotas, "key").select(
-            "key", "source_size", "target", "passes", F.coalesce("cut", F.lit(-1)).alias("cut"), "extras", "edge", "ends", F.lit(bits).alias("bits")
-        )
+        plan.join(quotas, "key").select("key", "source_size", "target", "passes", "steps", "extra", "edge", "ends", F.lit(bits).alias("bits"))
     )
 
 
 def mixed(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """``rows`` (with key, order) joined to the plan, with ``shards``: the shard of every copy taken."""
-    again = (F.col("order") <= F.col("cut")) | F.coalesce(F.array_contains("extras", F.col("order")), F.lit(False))
-    copies = (F.col("passes") + again.cast("int")).cast("int")
+    copies = (F.col("passes") + _taken_again("size").cast("int")).cast("int")
     block = F.expr("shiftright(order, 63 - bits)")
+    # Documents from blocks after the edge are spread over the blocks drawn.
+    drawn = F.when(block <= F.col("edge"), block).otherwise(F.pmod(F.xxhash64("order"), F.col("edge") + 1))
 
     def shard(copy: Column) -> Column:
         last = copy == F.col("passes")
-        at = copy * F.expr("shiftleft(1L, bits)") + F.when(last, F.least(block, F.col("edge"))).otherwise(block)
+        at = copy * F.expr("shiftleft(1L, bits)") + F.when(last, drawn).otherwise(block)
         return F.size(F.filter("ends", lambda end: end <= at))
 
     every = F.when(copies > 0, F.transform(F.sequence(F.lit(0), copies - 1), shard)).otherwise(F.array().cast("array<int>"))

@@ -112,6 +112,19 @@ def test_mix_meets_targets_and_repeats(spark, docs):
     assert mixing.mix_sizes(docs).count() == len(odd_rows()) and mixing.mix_documents(docs).columns == docs.columns
 
 
+def test_mix_meets_targets_around_a_very_long_text(spark):
+    rows = [(i, words(i, 20 + i % 50), f"s{i % 3}") for i in range(600)] + [(1000 + i, words(i, 4000), f"s{i}") for i in range(3)]
+    table = spark.createDataFrame([*rows, *rows[:60]], "doc_id long, text string, source string").cache()
+    source = {i: s for i, _, s in rows}
+    for seed in range(6):
+        got = mixing.mix_sizes(table, shard_words=3000, seed=seed).collect()
+        for name in ("s0", "s1", "s2"):
+            own = [r for r in got if source[r.doc_id] == name]
+            miss = own[0].target - sum(r.taken for r in own)
+            assert abs(miss) <= 20, (seed, name, miss)
+        assert all(r.taken == r["size"] * len(r.shards) <= 3 * r["size"] for r in got)
+
+
 def test_packing_fills_bins_without_conflicts(docs):
     got = packing.pack(docs, capacity=512, per_source=2).toPandas().sort_values(["bin", "offset"])
     assert got["length"].sum() == sum(len((r[1] or "").encode().split()) + 1 for r in odd_rows())
