@@ -39,7 +39,11 @@ OTHER = (
 TAGS = {"article", "main", "nav", "header", "footer", "aside", "form"}
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|svg|iframe|textarea|select|button)\b.*?(?:</\1\s*>|\Z)|<[!?/a-z][^>]*(?:>|\Z)|[^<]+|<",
+    r"<!--.*?(?:-->|\Z)"
+    r"|<(script|style|noscript|template|title|svg|iframe|textarea|select|button)\b"
+    # Of these, only svg may close itself.
+    r"""(?:(?<=svg)(?:"[^"]*"|'[^']*'|[^>"'])*/>|.*?(?:</\1\s*>|\Z))"""
+    r"|<[!?/a-z][^>]*(?:>|\Z)|[^<]+|<",
     re.S | re.I,
 )
 _TAG = re.compile(r"<(/?)([a-z][a-z0-9-]*)", re.I)

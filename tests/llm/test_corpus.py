@@ -264,6 +264,11 @@ def test_graph_search_finds_neighbours(spark):
     assert set(got.query_id) == set(range(0, 3000, 50)) and hits >= 0.9 * 5 * 60
 
 
+def test_text_after_a_self_closed_icon_is_read():
+    page = '<p>a</p><svg class="i"/><p>the <SVG aria-label="x > y" />article</p><svg id="b"><path d="M0"/><text>icon</text></svg><p>end</p><script src="x"/>code</script>'
+    assert [(path, text) for path, text, _ in page_text.page_blocks(page)] == [(("p",), "a"), (("p",), "the article"), (("p",), "end")]
+
+
 def test_page_text_keeps_the_article(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/pages.parquet")
     labeller = page_text.fit_labeller(pages)
