@@ -22,6 +22,7 @@ from payscope.session import reliable_checkpoint
 CAPACITY = 4096
 PER_SOURCE = 8
 GROUP_PIECES = 20_000
+COPIES_AT_ONCE = 2**16
 
 
 def pack_group(sizes: list[int], sources: list[int], clusters: list[int], capacity: int, per_source: int) -> tuple[list[int], list[int]]:
@@ -102,15 +103,18 @@ def pack(
     each for itself; null sources are a source of their own.
     """
     cluster = F.xxhash64(normalised(F.col("text"))) if cluster is None else F.xxhash64(cluster)
-    rows = reliable_checkpoint(
-        docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), (word_count(F.col("text")) + 1).alias("size"), cluster.alias("cluster"))
-    )
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), (word_count(F.col("text")) + 1).alias("size"), cluster.alias("cluster"))
+    rows = reliable_checkpoint(rows.groupBy("doc_id", "source", "size", "cluster").agg(F.count("*").alias("copies")))
     pieces = F.ceil(F.col("size") / capacity)
-    total = rows.agg(F.sum(pieces)).first()[0] or 0
+    total = rows.agg(F.sum(pieces * F.col("copies"))).first()[0] or 0
     shards = max(1, round(total / group_pieces))
     start = F.col("piece") * capacity
-    cut = rows.withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1))).select(
-        F.pmod(F.xxhash64("doc_id", "piece", "cluster"), F.lit(shards)).alias("shard"),
+    # Repeated rows conflict with each other; their numbers spread them over the groups, whatever the order of the table.
+    zero = F.lit(0).cast("long")
+    rows = rows.withColumn("from", F.explode(F.sequence(zero, F.col("copies") - 1, F.lit(COPIES_AT_ONCE).cast("long"))))
+    rows = rows.withColumn("copy", F.explode(F.sequence(F.col("from"), F.least(F.col("from") + COPIES_AT_ONCE, "copies") - 1)))
+    cut = rows.withColumn("piece", F.explode(F.sequence(zero, pieces - 1))).select(
+        F.pmod(F.xxhash64("doc_id", "source", "size", "cluster", "piece", "copy"), F.lit(shards)).alias("shard"),
         "doc_id",
         "source",
         # Pieces of one document have different text, so they may share a bin.

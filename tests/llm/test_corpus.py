@@ -132,6 +132,14 @@ def test_packing_fills_bins_without_conflicts(docs):
     assert got.groupby("bin")["length"].sum().max() <= 512
 
 
+def test_repeated_rows_are_packed_in_many_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "COPIES_AT_ONCE", 150, raising=False)
+    table = spark.createDataFrame([(None, "s", "one two")] * 400, "doc_id long, source string, text string")
+    got = packing.pack(table, capacity=8, group_pieces=50).toPandas()
+    groups = (got["bin"] // 2**32).value_counts()
+    assert len(got) == got["bin"].nunique() == 400 and len(groups) == 8 and groups.max() < 100
+
+
 def test_search_goes_on_to_the_tightest_bin_without_conflict():
     bins, offsets = packing.pack_group([6, 5, 4, 4, 1], [0, 1, 2, 2, 0], [0, -1, 0, -1, 0], 10, 1)
     assert bins == [0, 1, 1, 0, 2] and offsets == [0, 0, 5, 6, 0]
