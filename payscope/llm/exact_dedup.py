@@ -17,6 +17,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payscope.llm.columns import unused_name
 from payscope.session import reliable_checkpoint
 
 FAN_IN = 16
@@ -73,11 +74,11 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts, with all its columns."""
-    digest = F.sha2(normalised(F.col(text_col)), 256)
-    stays = exact_copies(docs, id_col, text_col).where("kept").select(F.col("text_sha256").alias("_digest"), F.col("keep_id").alias("_keep"))
-    marked = docs.withColumn("_digest", digest).withColumn("_keep", F.col(id_col))
-    same = [marked["_digest"] == stays["_digest"], marked["_keep"].eqNullSafe(stays["_keep"])]
-    return marked.join(stays, same, "left_semi").dropDuplicates(["_digest", "_keep"]).drop("_digest", "_keep")
+    digest, keep = unused_name(docs, "digest"), unused_name(docs, "keep")
+    stays = exact_copies(docs, id_col, text_col).where("kept").select(F.col("text_sha256").alias(digest), F.col("keep_id").alias(keep))
+    marked = docs.withColumns({digest: F.sha2(normalised(F.col(text_col)), 256), keep: F.col(id_col)})
+    same = [marked[digest] == stays[digest], marked[keep].eqNullSafe(stays[keep])]
+    return marked.join(stays, same, "left_semi").dropDuplicates([digest, keep]).drop(digest, keep)
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

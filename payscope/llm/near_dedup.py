@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payscope.llm.columns import unused_name
 from payscope.llm.words import mix, text_slices, word_hashes
 from payscope.session import reliable_checkpoint
 
@@ -48,7 +49,7 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ends = np.cumsum(counts)
     sums = np.zeros(len(words), np.uint64)
     for i, step in enumerate(_STEPS):
-        sums[: len(words) - i] += words[i:] * step
+        sums[: max(0, len(words) - i)] += words[i:] * step
     sums = mix(sums)
     sets = []
     for end, count in zip(ends.tolist(), counts.tolist(), strict=True):
@@ -296,8 +297,9 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
 
     Rows that repeat both identifier and text count as one, also where the text is blank.
     """
-    stays = near_copies(docs).where("kept").select(F.col("key").alias("_key")).distinct()
-    return docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(stays, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    key = unused_name(docs, "key")
+    stays = near_copies(docs).where("kept").select(F.col("key").alias(key)).distinct()
+    return docs.withColumn(key, F.xxhash64("doc_id", "text")).join(stays, key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -295,3 +295,17 @@ def test_stages_take_odd_and_empty_documents(spark, docs, sf001):
         for _, stage in corpus_pipeline.STAGES[:-1]:
             assert stage(spark, table, sf001).columns == docs.columns
         assert corpus_pipeline.packing_stage(spark, table, sf001).count() >= table.count()
+
+
+@pytest.mark.parametrize("n", [1, 2, 3, 4])
+def test_a_single_short_text_is_one_shingle(spark, n):
+    table = spark.createDataFrame([(7, " ".join("abcd"[:n]))], "doc_id long, text string")
+    assert [tuple(r)[:4] for r in near_dedup.near_copies(table).collect()] == [(7, 1, 7, True)]
+
+
+def test_copies_are_dropped_with_all_columns_kept(spark):
+    names = ["doc_id", "text", "key", "_key", "digest", "_digest", "KEEP", "_keep"]
+    table = spark.createDataFrame([(i, "one and the same text", *"abcdef") for i in range(3)], names)
+    for drop, stays in ((exact_dedup.drop_exact_copies, 2), (near_dedup.drop_near_copies, 0)):
+        got = drop(table)
+        assert got.columns == names and [tuple(r) for r in got.collect()] == [(stays, "one and the same text", *"abcdef")]
