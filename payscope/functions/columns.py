@@ -59,6 +59,16 @@ def valid_text(c) -> Column:
     return (t != F.lit("")) & (t != F.lit("nan"))
 
 
+def present_text(c) -> Column:
+    """Trimmed text, null where it is missing: empty or the text 'nan'."""
+    return F.when(valid_text(c), text_or_nan(c))
+
+
+def utc_time(c) -> Column:
+    """Wall-clock time in UTC, whatever the session's time zone."""
+    return F.to_utc_timestamp(as_col(c), F.current_timezone())
+
+
 def missing_procedure(c) -> Column:
     """Procedure is missing: null, or trimmed text in '', 'None', 'nan', 'NaN'."""
     c = as_col(c)

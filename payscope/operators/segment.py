@@ -10,12 +10,14 @@ can be assigned later without refitting.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payscope.functions.columns import log1p_floor
@@ -24,6 +26,7 @@ from payscope.operators.stats import group_percentiles
 SEGMENT_FEATURES = ["log_prov_mean_pmt", "log_prov_total_lines", "log_prov_hcpcs_diversity", "prov_high_pmt_share"]
 SEGMENT_COUNT = 3
 SEGMENT_SEEDS = tuple(range(42, 52))
+SILHOUETTE_PARTNERS, SILHOUETTE_GROUPS = 512, 16
 
 
 def provider_features(flags: DataFrame) -> DataFrame:
@@ -145,17 +148,69 @@ def nearest_segment(
     return x.select("ORIGINAL_PROVIDER_NPI", best["s"].alias("segment"), best["d"].alias("distance"))
 
 
+def mean_silhouette(points: DataFrame, partners: int = SILHOUETTE_PARTNERS) -> tuple[float, float]:
+    """Mean silhouette of ``points`` (id, cluster, features) by Euclidean distance, and a bound for its error.
+
+    Every point is compared with up to ``partners`` points of each cluster, those with the lowest
+    hashes of their id. If no cluster has more, the result is exact. Otherwise the partners are also
+    dealt to ``SILHOUETTE_GROUPS`` groups that each give an estimate of their own: the bound is four
+    standard errors of these, plus how far their mean lies from the result.
+    """
+    sizes = dict(points.groupBy("cluster").count().collect())
+    if len(sizes) < 2:
+        return 0.0, 0.0
+    place = F.row_number().over(Window.partitionBy("cluster").orderBy(F.xxhash64("id"), "id"))
+    chosen = points.withColumn("place", place).where(F.col("place") <= partners).orderBy("cluster", "place").toPandas()
+    others = {c: (np.stack(own["features"].to_list()), own["id"].to_numpy(), np.arange(len(own)) % SILHOUETTE_GROUPS) for c, own in chosen.groupby("cluster")}
+    clusters = sorted(others)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if batch.empty:
+                continue
+            x, own = np.stack(batch["features"].to_list()), np.searchsorted(clusters, batch["cluster"])
+            # Sums and numbers of distances: (cluster, group, point); the point itself does not count.
+            sums, counts = np.zeros((2, len(clusters), SILHOUETTE_GROUPS, len(x)))
+            for i, c in enumerate(clusters):
+                features, ids, group = others[c]
+                other = batch["id"].to_numpy()[:, None] != ids
+                squares = (x**2).sum(1)[:, None] + (features**2).sum(1) - 2 * x @ features.T
+                distance = np.sqrt(np.maximum(squares, 0)) * other
+                for g in range(SILHOUETTE_GROUPS):
+                    sums[i, g], counts[i, g] = distance[:, group == g].sum(1), other[:, group == g].sum(1)
+            alone = np.array([sizes[c] for c in clusters])[own] < 2
+
+            def total(mean: np.ndarray) -> float:
+                inside = mean[own, np.arange(len(x))]
+                outside = np.where(np.arange(len(clusters))[:, None] == own, np.inf, mean).min(0)
+                return float(np.where(alone, 0, (outside - inside) / np.maximum(np.maximum(inside, outside), 1e-300)).sum())
+
+            mean = sums.sum(1) / np.maximum(counts.sum(1), 1)
+            # A group without partners from a cluster takes the mean of all.
+            each = np.where(counts > 0, sums / np.maximum(counts, 1), mean[:, None])
+            yield pd.DataFrame({"n": [len(x)], "all": [total(mean)], "groups": [[total(each[:, g]) for g in range(SILHOUETTE_GROUPS)]]})
+
+    parts = points.mapInPandas(run, "n long, all double, groups array<double>")
+    n, whole, *groups = parts.agg(F.sum("n"), F.sum("all"), *[F.sum(F.col("groups")[g]) for g in range(SILHOUETTE_GROUPS)]).first()
+    result, each = whole / n, np.array(groups) / n
+    if max(sizes.values()) <= partners:
+        return result, 0.0
+    return result, float(4 * each.std(ddof=1) / np.sqrt(SILHOUETTE_GROUPS) + abs(each.mean() - result))
+
+
 def silhouette_by_k(features: DataFrame, ks: Sequence[int] = range(2, 7), seed: int = 42) -> DataFrame:
-    """k, mean silhouette (squared Euclidean) and within-segment sum of squares per k."""
+    """k, mean silhouette by Euclidean distance, a bound for its error, and within-segment sum of squares per k."""
     stats = scaling_stats(features)
-    vec = _vectors(standardise(features, stats, SEGMENT_FEATURES), SEGMENT_FEATURES).select("features").cache()
+    vec = _vectors(standardise(features, stats, SEGMENT_FEATURES), SEGMENT_FEATURES).select("ORIGINAL_PROVIDER_NPI", "features").cache()
     rows = []
-    evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="prediction", metricName="silhouette")
     for k in ks:
         model = KMeans(k=k, seed=seed, maxIter=100, initMode="k-means||").fit(vec)
-        rows.append((int(k), float(evaluator.evaluate(model.transform(vec))), float(model.summary.trainingCost)))
+        points = model.transform(vec).select(
+            F.col("ORIGINAL_PROVIDER_NPI").alias("id"), F.col("prediction").alias("cluster"), vector_to_array("features").alias("features")
+        )
+        rows.append((int(k), *mean_silhouette(points), float(model.summary.trainingCost)))
     vec.unpersist()
-    return features.sparkSession.createDataFrame(rows, "k int, silhouette double, within_ss double")
+    return features.sparkSession.createDataFrame(rows, "k int, silhouette double, silhouette_error double, within_ss double")
 
 
 def segment_profile(flags: DataFrame, segments: DataFrame) -> DataFrame:

@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payscope.functions.columns import present_text
 from payscope.operators import quality, scenarios, segment
 from payscope.operators.benchmark import peer_benchmark
+from payscope.operators.summaries import distinct_sketch
 from payscope.plans.store import input_fingerprint, output_path, stored_stage
 from payscope.session import reliable_checkpoint
 from payscope.sources import readers
@@ -267,38 +269,16 @@ def claim_segmentation_stage(spark: SparkSession, folder: str) -> DataFrame:
     return segmentation_stage(spark, folder, output_path(spark, "claim_segmentation_stage"))
 
 
-# Estimates below this are replaced by exact distinct counts.
-EXACT_BELOW = 100
-
-
 def approx_provider_procedure_diversity(spark: SparkSession, folder: str) -> DataFrame:
-    """Per provider: exact line count, approximate distinct procedures and beneficiaries (HyperLogLog++)."""
-    carrier = readers.carrier_lines(spark, folder)
-    provider = F.trim(F.col("PRF_PHYSN_NPI_1"))
-    lines = carrier.withColumn("provider", provider).where(
-        F.col("provider").isNotNull() & (F.col("provider") != "") & (F.col("provider") != "nan")
-    )
-    est = lines.groupBy("provider").agg(
-        F.count(F.lit(1)).cast("long").alias("lines"),
-        F.approx_count_distinct("HCPCS_CD_1", 0.01).cast("long").alias("_ap"),
-        F.approx_count_distinct("DESYNPUF_ID", 0.01).cast("long").alias("_ab"),
-    )
-    # Small counts are made exact: only providers with few distinct values take
-    # the exact distinct aggregate, so its cost stays bounded.
-    small = est.where((F.col("_ap") < EXACT_BELOW) | (F.col("_ab") < EXACT_BELOW)).select("provider")
-    exact = (
-        lines.join(small, ["provider"], "left_semi")
-        .groupBy("provider")
-        .agg(
-            F.count_distinct("HCPCS_CD_1").cast("long").alias("_xp"),
-            F.count_distinct("DESYNPUF_ID").cast("long").alias("_xb"),
-        )
-    )
-    return est.join(exact, ["provider"], "left").select(
-        "provider",
-        "lines",
-        F.when(F.col("_ap") < EXACT_BELOW, F.col("_xp")).otherwise(F.col("_ap")).alias("approx_procedures"),
-        F.when(F.col("_ab") < EXACT_BELOW, F.col("_xb")).otherwise(F.col("_ab")).alias("approx_beneficiaries"),
+    """Per provider: exact line count, approximate distinct procedures and beneficiaries.
+
+    One pass with HyperLogLog sketches, which hold small counts exactly.
+    """
+    provider = present_text("PRF_PHYSN_NPI_1")
+    return readers.carrier_lines(spark, folder).where(provider.isNotNull()).groupBy(provider.alias("provider")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.hll_sketch_estimate(distinct_sketch("HCPCS_CD_1")).cast("long").alias("approx_procedures"),
+        F.hll_sketch_estimate(distinct_sketch("DESYNPUF_ID")).cast("long").alias("approx_beneficiaries"),
     )
 
 

@@ -2,33 +2,25 @@
 
 Each ``<query>.sql`` file beside this module computes exactly what the query of
 the same name returns, over views named after the input tables. A file may
-start with ``{{audit_lines}}``: the common table expressions of the audit
-chain (``audit_lines.cte.sql``) that end in the ``audit`` table. Tests compare
-the Spark query with the rendered SQL.
+start with the name of a ``.cte.sql`` file in double braces: common table expressions
+that several queries share, such as ``{{audit_lines}}``, which ends in the ``audit`` table, and
+``{{prepared}}`` with the prepared ``claims`` and the ``clean`` lines among them. Tests compare the
+Spark query with the rendered SQL.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-_PLACEHOLDER = "{{audit_lines}}"
-
-
-def _read(name: str) -> str:
-    return resources.files(__name__).joinpath(name).read_text()
-
 
 def reference_sql() -> dict[str, str]:
-    chain = None
+    texts = {entry.name: entry.read_text() for entry in resources.files(__name__).iterdir() if entry.name.endswith(".sql")}
+    shared = {name.removesuffix(".cte.sql"): text.rstrip() for name, text in texts.items() if name.endswith(".cte.sql")}
     out = {}
-    for entry in resources.files(__name__).iterdir():
-        name = entry.name
-        if not name.endswith(".sql") or name.endswith(".cte.sql"):
+    for name, text in texts.items():
+        if name.endswith(".cte.sql"):
             continue
-        text = entry.read_text()
-        if _PLACEHOLDER in text:
-            if chain is None:
-                chain = _read("audit_lines.cte.sql").rstrip()
-            text = text.replace(_PLACEHOLDER, chain)
-        out[name[: -len(".sql")]] = text
+        for part, common in shared.items():
+            text = text.replace("{{" + part + "}}", common)
+        out[name.removesuffix(".sql")] = text
     return dict(sorted(out.items()))
