@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope.llm.words import mix, text_slices, word_hashes
-from payscope.session import reliable_checkpoint
+from payscope.session import brief_shuffles, reliable_checkpoint
 
 ORDER = 3
 BLOCK_WORDS = 1_200_000
@@ -382,8 +382,16 @@ def text_scores(docs: DataFrame, learn: Column, order: int = ORDER) -> DataFrame
     # A bucketed table: later joins bring the answers to the blocks and leave the blocks in place.
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = text_blocks(docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(learn, F.lit(False)).alias("learn")))
-    rows.write.bucketBy(buckets, "block").option("compression", "none").saveAsTable(name)
-    blocks = spark.table(name)
+    with brief_shuffles(spark):
+        try:
+            rows.write.bucketBy(buckets, "block").option("compression", "none").saveAsTable(name)
+            return _scored(spark.table(name), order)
+        finally:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _scored(blocks: DataFrame, order: int) -> DataFrame:
+    """Scores of all texts in stored blocks, under a model of those to learn from."""
     size = blocks.agg(F.sum("n_words"), F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, x: a + x))).first()
     bits = [int(np.ceil(np.log2(max(1, (n or 0) / PART_ENTRIES)))) for n in size]
 
@@ -397,9 +405,7 @@ def text_scores(docs: DataFrame, learn: Column, order: int = ORDER) -> DataFrame
         # Blocks of very short texts have no long n-grams.
         blocks = blocks.join(_by_block(pairs, f"totals_{length}", "totals", "contexts"), "block", "left")
     schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    scores = reliable_checkpoint(_sent(blocks, lambda row: evaluate(row, model), schema))
-    spark.sql(f"DROP TABLE {name}")
-    return scores
+    return reliable_checkpoint(_sent(blocks, lambda row: evaluate(row, model), schema))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
