@@ -9,8 +9,9 @@ The first words of a text have the start of the text and what follows it as thei
 Counts cover the whole corpus, so neither words nor n-grams fit one machine. Texts are stored
 once as blocks of about ``BLOCK_WORDS`` words with a dictionary of their own. Each block sends
 its distinct words, then its distinct pairs, triples and so on, to the partitions that count
-them, and gets back the totals for exactly these entries. With them it knows the probabilities
-that the next longer n-grams fall back on. Entries travel packed, one row per block and
+them, and gets back the totals for exactly these entries. Each n-gram travels with the count of
+its part without the first word. That is all it takes to know how much probability the shorter
+n-grams give to the words that followed a context. Entries travel packed, one row per block and
 partition, and every word is evaluated in its block.
 """
 
@@ -35,7 +36,7 @@ ORDER = 3
 BLOCK_WORDS = 1_200_000
 PART_ENTRIES = 1_500_000
 DISCOUNTED = 5  # higher counts are trusted as they are
-GRID = 2**42  # probabilities sent to blocks are multiples of its inverse
+RARE = np.arange(1, DISCOUNTED + 1)
 END, START = np.uint64(1), np.uint64(2)
 
 
@@ -49,6 +50,15 @@ def _unpack(data: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind)[:, 0]
 
 
+def _pack_sorted(values: np.ndarray) -> bytes:
+    """Compressed steps between sorted numbers."""
+    return _pack(np.diff(values, prepend=values.dtype.type(0)))
+
+
+def _unpack_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(data, "u8"), dtype=np.uint64)
+
+
 def _unpack_all(rows: list[dict] | None, name: str) -> np.ndarray:
     """The numbers of all answers to a block; a block that asked nothing has none."""
     return np.concatenate([np.empty(0, np.int64), *[_unpack(x[name], "i8") for x in rows or []]])
@@ -80,7 +90,7 @@ class WordLevel:
     def __init__(self, counts: np.ndarray, total: int, distinct: int) -> None:
         self.total, self.distinct = total, distinct
         self.discount = good_turing(counts)
-        r = np.arange(1, DISCOUNTED + 1)
+        r = RARE
         freed = ((1 - self.discount[1:]) * r * counts[:DISCOUNTED]).sum() / max(total, 1)
         self.scale = 1.0
         if freed <= 0:
@@ -106,7 +116,7 @@ def text_blocks(docs: DataFrame) -> DataFrame:
             "sizes": [(sizes + 1).tolist()],
             "learn": [pa.concat_arrays(learn).to_pylist()],
             "n_words": [len(words)],
-            "words": [_pack(words)],
+            "words": [_pack_sorted(words)],
             "tokens": [_pack(tokens[:-1].astype(np.int32))],
         }
         kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.int64(), pa.binary(), pa.binary()]
@@ -153,7 +163,7 @@ class Block:
     """
 
     def __init__(self, row: dict) -> None:
-        self.ids, self.words = row["ids"], _unpack(row["words"], "u8")
+        self.ids, self.words = row["ids"], _unpack_sorted(row["words"])
         self.tokens, sizes = _unpack(row["tokens"], "i4").astype(np.int64), np.array(row["sizes"])
         self.starts = np.cumsum(sizes) - sizes
         self.sizes = sizes
@@ -226,14 +236,14 @@ def count_words(blocks: DataFrame, bits: int) -> DataFrame:
     """
 
     def send(row: dict) -> Iterator[dict]:
-        words, sizes = _unpack(row["words"], "u8"), row["sizes"]
+        words, sizes = _unpack_sorted(row["words"]), row["sizes"]
         tokens = _unpack(row["tokens"], "i4")[np.repeat(np.array(row["learn"], bool), sizes)]
         counts = np.bincount(tokens, minlength=len(words))
         for part, a, b in _segments(words, bits):
-            yield {"block": row["block"], "part": part, "words": _pack(words[a:b]), "counts": _pack(counts[a:b])}
+            yield {"block": row["block"], "part": part, "words": _pack_sorted(words[a:b]), "counts": _pack(counts[a:b])}
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
-        own = [_unpack(w, "u8") for w in group["words"]]
+        own = [_unpack_sorted(w) for w in group["words"]]
         words = np.concatenate(own)
         counts = np.concatenate([_unpack(c, "i8") for c in group["counts"]])
         _, place = np.unique(words, return_inverse=True)
@@ -257,60 +267,97 @@ class Model(NamedTuple):
     bits: int  # of the hashes that tell where n-grams are counted
 
 
-def token_chances(row: dict, model: Model) -> tuple[Block, np.ndarray, np.ndarray]:
-    """A block at its longest counted n-grams, their training counts, and the probability of every token by them.
+class Level(NamedTuple):
+    """A block whose n-grams of some length have their training counts; contexts and answers are null for single words."""
+
+    block: Block
+    known: np.ndarray
+    of_token: np.ndarray  # count of the n-gram that ends with each token, 0 near the start of a text
+    contexts: Contexts | None
+    answers: list[dict] | None
+
+
+def levels(row: dict, model: Model) -> Iterator[Level]:
+    """A block with the counts of its single words, pairs, triples and so on, as far as ``model`` has them.
 
-    The row has ``word_totals`` and, for every length that is counted, ``totals_2``, ``totals_3``, ...
+    The row has ``word_totals`` and, for every longer length, ``totals_2``, ``totals_3``, ...
     """
     block = Block(row)
     known = _unpack_all(row["word_totals"], "totals")
-    chance = model.level(known)[block.tokens]
-    for length, discount in enumerate(model.discounts, 2):
+    yield Level(block, known, known[block.tokens], None, None)
+    for length in range(2, len(model.discounts) + 2):
         if length > 2:
             block.lengthen()
-        answers = row[f"totals_{length}"]
-        contexts = block.contexts(known, model.bits)
+        contexts, answers = block.contexts(known, model.bits), row[f"totals_{length}"]
         known = np.empty(len(block.pairs), np.int64)
         known[contexts.pairs] = _unpack_all(answers, "totals")
-        sums = np.concatenate([np.empty((DISCOUNTED + 2, 0)), *[_unpack(x["contexts"], "i8").reshape(DISCOUNTED + 2, -1) for x in answers or []]], axis=1)
-        occurs, *often, covered = (np.bincount(contexts.owners, x) for x in sums)
-        freed = ((1 - discount[1:]) * np.arange(1, DISCOUNTED + 1)) @ np.array(often)
+        of_token = np.zeros(len(block.tokens), np.int64)
+        of_token[block.at] = known[block.place]
+        yield Level(block, known, of_token, contexts, answers)
+
+
+def _context_sums(level: Level) -> np.ndarray:
+    """For every context of a block the columns that :func:`count_pairs` describes, one per row."""
+    parts = [np.concatenate([np.empty((n, 0)), *[_unpack(x[name], kind).reshape(n, -1) for x in level.answers or []]], axis=1) for name, kind, n in (("sums", "i8", 2), ("rare", "i4", 2 * DISCOUNTED))]
+    return np.array([np.bincount(level.contexts.owners, x) for part in parts for x in part])
+
+
+def token_chances(row: dict, model: Model) -> tuple[Block, np.ndarray]:
+    """A block, and the probability of each of its tokens by the longest counted n-grams."""
+    for length, level in enumerate(levels(row, model), 1):
+        block = level.block
+        if length == 1:
+            chance = model.level(level.known)[block.tokens]
+            # What the discounted count of a shorter n-gram is divided by, for each token.
+            room = np.full(len(block.tokens), max(model.level.total, 1) / model.level.scale)
+            shorter = model.level.discount
+            continue
+        discount = model.discounts[length - 2]
+        of_pair = level.contexts.of_pair
+        occurs, more, *rare = _context_sums(level)
+        often, often_shorter = np.array(rare[:DISCOUNTED]), np.array(rare[DISCOUNTED:])
+        first = np.flatnonzero(np.diff(of_pair, prepend=-1))
+        covered = ((shorter[1:] * RARE) @ often_shorter + more) / room[block.first[first]]
+        freed = ((1 - discount[1:]) * RARE) @ often
         # Where every word followed too often to be discounted, one more occurrence makes room.
         full = (freed <= 0) & (occurs > 0)
         size = np.where(full, occurs + 1, np.maximum(occurs, 1))
         left = np.where(occurs > 0, np.where(full, 1, freed) / size, 1.0)
-        back = left / np.maximum(1 - covered / GRID, 1 / GRID)
-        kept = discount[np.where(known <= DISCOUNTED, known, 0)] * known / size[contexts.of_pair]
-        chance[block.at] = np.where(known > 0, kept, back[contexts.of_pair] * chance[block.first])[block.place]
-    return block, known, chance
+        back = left / np.maximum(1 - covered, 1e-12)
+        kept = discount[np.where(level.known <= DISCOUNTED, level.known, 0)] * level.known / size[of_pair]
+        chance[block.at] = np.where(level.known > 0, kept, back[of_pair] * chance[block.first])[block.place]
+        room[block.at] = size[of_pair][block.place]
+        shorter = discount
+    return block, chance
 
 
 def count_pairs(blocks: DataFrame, model: Model) -> DataFrame:
     """Training counts, over all blocks, of each block's n-grams one word longer than those ``model`` has.
 
-    Rows of block, part, totals (packed, in n-gram order) and contexts: for every context its
-    occurrences, how many words followed it 1 to 5 times, and the probability that the shorter
-    n-grams give to all that followed it. ``stats`` as for words.
+    Rows of block, part and packed columns: totals, in n-gram order; ``sums``, for every context its
+    occurrences and the sum of ``more``; ``rare``, how many words followed it 1 to 5 times, and how many of all
+    that followed it have 1 to 5 occurrences after the context without its first word. ``more`` is
+    that number for all others. ``stats`` as for words.
     """
     single = not model.discounts
 
     def send(row: dict) -> Iterator[dict]:
-        block, known, chance = token_chances(row, model)
+        *_, level = levels(row, model)
+        block = level.block
         if not single:
             block.lengthen()
         counts = np.bincount(block.place, block.learn[block.at], len(block.pairs)).astype(np.int64)
-        contexts = block.contexts(known, model.bits)
+        contexts = block.contexts(level.known, model.bits)
         ends = np.concatenate([[0], np.cumsum(contexts.lengths)])
         counts, following = counts[contexts.pairs], block.pairs[contexts.pairs] % len(block.words)
+        shorter = level.of_token[block.first][contexts.pairs]
         numbers = _unpack_all(row["word_totals"], "numbers")
-        # Counts of single words pack better than their probabilities.
-        shorter = known[following] if single else np.rint(chance[block.first][contexts.pairs] * GRID).astype(np.int64)
         for part, a, b in _segments(contexts.keys, model.bits):
             own = slice(ends[a], ends[b])
             yield {
                 "block": row["block"],
                 "part": part,
-                "contexts": _pack(contexts.keys[a:b]),
+                "contexts": _pack_sorted(contexts.keys[a:b]),
                 "lengths": _pack(contexts.lengths[a:b].astype(np.int32)),
                 "following": _pack(numbers[following[own]]),
                 "counts": _pack(counts[own].astype(np.int32)),
@@ -319,7 +366,7 @@ def count_pairs(blocks: DataFrame, model: Model) -> DataFrame:
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
         lengths = [_unpack(x, "i4") for x in group["lengths"]]
-        contexts = np.concatenate([_unpack(x, "u8") for x in group["contexts"]])
+        contexts = np.concatenate([_unpack_sorted(x) for x in group["contexts"]])
         _, context = np.unique(contexts, return_inverse=True)
         following = np.concatenate([_unpack(x, "u8") for x in group["following"]])
         owner = np.repeat(context, np.concatenate(lengths))
@@ -330,20 +377,20 @@ def count_pairs(blocks: DataFrame, model: Model) -> DataFrame:
         owner, own = owner[first[seen]], totals[seen]
         shorter = np.concatenate([_unpack(x, "i8") for x in group["shorter"]])[first[seen]]
         n = int(context.max()) + 1
-        covered = np.rint(np.bincount(owner, model.level(shorter) * GRID if single else shorter, n))
-        about = [np.bincount(owner, own, n), *[np.bincount(owner, own == r, n) for r in range(1, DISCOUNTED + 1)], covered]
-        about = np.column_stack(about).astype(np.int64)[context]
+        sums = np.column_stack([np.bincount(owner, own, n), np.bincount(owner, np.where(shorter > DISCOUNTED, shorter, 0), n)]).astype(np.int64)[context]
+        rare = np.column_stack([np.bincount(owner[x == r], minlength=n) for x in (own, shorter) for r in RARE]).astype(np.int32)[context]
         stats = [*np.bincount(np.minimum(own, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2].tolist(), int(own.sum()), len(own)]
         pair_ends = np.cumsum([int(x.sum()) for x in lengths])[:-1]
         context_ends = np.cumsum([len(x) for x in lengths])[:-1]
         return group[["block", "part"]].assign(
             totals=[_pack(x) for x in np.split(totals[place], pair_ends)],
-            contexts=[_pack(x.T) for x in np.split(about, context_ends)],
+            sums=[_pack(x.T) for x in np.split(sums, context_ends)],
+            rare=[_pack(x.T) for x in np.split(rare, context_ends)],
             stats=[stats] + [None] * (len(group) - 1),
         )
 
     rows = _sent(blocks, send, "block long, part long, contexts binary, lengths binary, following binary, counts binary, shorter binary")
-    return reliable_checkpoint(rows.groupBy("part").applyInPandas(merge, "block long, part long, totals binary, contexts binary, stats array<long>"))
+    return reliable_checkpoint(rows.groupBy("part").applyInPandas(merge, "block long, part long, totals binary, sums binary, rare binary, stats array<long>"))
 
 
 def _stats(counted: DataFrame) -> np.ndarray:
@@ -357,7 +404,7 @@ def _by_block(counted: DataFrame, name: str, *columns: str) -> DataFrame:
 
 def evaluate(row: dict, model: Model) -> list[dict]:
     """Scores of the texts of a block that has all its totals."""
-    block, _, chance = token_chances(row, model)
+    block, chance = token_chances(row, model)
     level, known = model.level, _unpack_all(row["word_totals"], "totals")
     base = np.log10((known + 0.5) / (level.total + 0.5 * (level.distinct + 1)))[block.tokens]
     sums = [np.add.reduceat(x, block.starts).tolist() for x in (base, np.log10(chance), (known > 0)[block.tokens].astype(np.int64))]
@@ -403,7 +450,7 @@ def _scored(blocks: DataFrame, order: int) -> DataFrame:
         pairs = count_pairs(blocks, model)
         model = model._replace(discounts=[*model.discounts, good_turing(_stats(pairs)[:-2])])
         # Blocks of very short texts have no long n-grams.
-        blocks = blocks.join(_by_block(pairs, f"totals_{length}", "totals", "contexts"), "block", "left")
+        blocks = blocks.join(_by_block(pairs, f"totals_{length}", "totals", "sums", "rare"), "block", "left")
     schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return reliable_checkpoint(_sent(blocks, lambda row: evaluate(row, model), schema))
 

@@ -241,9 +241,9 @@ def test_backoff_scores_match_plain_counts(spark, docs, order):
 def test_common_predecessors_are_counted_in_splits(monkeypatch):
     monkeypatch.setattr(backoff_model, "PART_ENTRIES", 10)
     known = np.array([0, 3, 90, 5, 40])
-    row = {"ids": [1], "sizes": [200], "learn": [True], "words": backoff_model._pack(np.sort(mix(np.arange(5, dtype=np.uint64))))}
+    row = {"ids": [1], "sizes": [200], "learn": [True], "words": backoff_model._pack_sorted(np.sort(mix(np.arange(5, dtype=np.uint64))))}
     tokens = np.random.default_rng(1).integers(0, 5, 200).astype(np.int32)
-    monkeypatch.setattr(backoff_model, "START", backoff_model._unpack(row["words"], "u8")[0])
+    monkeypatch.setattr(backoff_model, "START", backoff_model._unpack_sorted(row["words"])[0])
     block = backoff_model.Block(row | {"tokens": backoff_model._pack(tokens)})
     contexts = block.contexts(known, 3)
     assert sorted(contexts.pairs.tolist()) == list(range(len(block.pairs))) and len(contexts.keys) == 1 + 1 + 16 + 1 + 4
