@@ -256,7 +256,7 @@ def count_words(blocks: DataFrame, bits: int) -> DataFrame:
         return group[["block", "part"]].assign(**packed, stats=[stats] + [None] * (len(group) - 1))
 
     rows = _sent(blocks.select("block", "words", "tokens", "sizes", "learn"), send, "block long, part long, words binary, counts binary")
-    return reliable_checkpoint(rows.groupBy("part").applyInPandas(merge, "block long, part long, totals binary, numbers binary, stats array<long>"))
+    return rows.groupBy("part").applyInPandas(merge, "block long, part long, totals binary, numbers binary, stats array<long>")
 
 
 class Model(NamedTuple):
@@ -390,16 +390,51 @@ def count_pairs(blocks: DataFrame, model: Model) -> DataFrame:
         )
 
     rows = _sent(blocks, send, "block long, part long, contexts binary, lengths binary, following binary, counts binary, shorter binary")
-    return reliable_checkpoint(rows.groupBy("part").applyInPandas(merge, "block long, part long, totals binary, sums binary, rare binary, stats array<long>"))
+    return rows.groupBy("part").applyInPandas(merge, "block long, part long, totals binary, sums binary, rare binary, stats array<long>")
 
 
-def _stats(counted: DataFrame) -> np.ndarray:
-    sums = counted.where("stats is not null").agg(*[F.sum(F.col("stats")[i]) for i in range(DISCOUNTED + 3)]).first()
-    return np.array([x or 0 for x in sums], np.int64)
+class Tables:
+    """Tables for the time of a ``with`` statement, in the session's warehouse."""
 
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark, self.names = spark, []
 
-def _by_block(counted: DataFrame, name: str, *columns: str) -> DataFrame:
-    return counted.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", *columns))).alias(name))
+    def __enter__(self) -> Tables:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        while self.names:
+            self.drop()
+
+    def store(self, rows: DataFrame, by_block: bool = True) -> DataFrame:
+        """``rows`` as a table. Those stored by block join each other without moving."""
+        name = f"text_blocks_{uuid.uuid4().hex}"
+        writer = rows.write.option("compression", "none")
+        if by_block:
+            writer = writer.bucketBy(int(self.spark.conf.get("spark.sql.shuffle.partitions")), "block")
+        self.names.append(name)
+        writer.saveAsTable(name)
+        return self.spark.table(name)
+
+    def drop(self) -> None:
+        """Drop the newest table."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.names.pop()}")
+
+
+def _answered(blocks: DataFrame, counted: DataFrame, name: str, columns: list[str], tables: Tables) -> tuple[DataFrame, np.ndarray]:
+    """``blocks`` with their answers among ``counted`` as column ``name``, and the statistics of all.
+
+    Counts are stored as they come and then by block, so that the n-grams sent for counting are gone from
+    disk before the answers move.
+    """
+    rows = tables.store(counted, by_block=False)
+    sums = rows.where("stats is not null").agg(*[F.sum(F.col("stats")[i]) for i in range(DISCOUNTED + 3)]).first()
+    collected = rows.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", *columns))).alias(name))
+    answers = tables.store(collected)
+    tables.names[-2:] = reversed(tables.names[-2:])
+    tables.drop()
+    # Blocks of very short texts have no long n-grams.
+    return blocks.join(answers, "block", "left"), np.array([x or 0 for x in sums], np.int64)
 
 
 def evaluate(row: dict, model: Model) -> list[dict]:
@@ -425,34 +460,19 @@ def text_scores(docs: DataFrame, learn: Column, order: int = ORDER) -> DataFrame
     if order < 2:
         raise ValueError(f"order must be at least 2, not {order}")
     spark = docs.sparkSession
-    name = f"text_blocks_{uuid.uuid4().hex}"
-    # A bucketed table: later joins bring the answers to the blocks and leave the blocks in place.
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = text_blocks(docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(learn, F.lit(False)).alias("learn")))
-    with brief_shuffles(spark):
-        try:
-            rows.write.bucketBy(buckets, "block").option("compression", "none").saveAsTable(name)
-            return _scored(spark.table(name), order)
-        finally:
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
-def _scored(blocks: DataFrame, order: int) -> DataFrame:
-    """Scores of all texts in stored blocks, under a model of those to learn from."""
-    size = blocks.agg(F.sum("n_words"), F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, x: a + x))).first()
-    bits = [int(np.ceil(np.log2(max(1, (n or 0) / PART_ENTRIES)))) for n in size]
-
-    words = count_words(blocks, bits[0])
-    *counts, total, distinct = _stats(words)
-    model = Model(WordLevel(np.array(counts), int(total), int(distinct)), [], bits[1])
-    blocks = blocks.join(_by_block(words, "word_totals", "totals", "numbers"), "block")
-    for length in range(2, order + 1):
-        pairs = count_pairs(blocks, model)
-        model = model._replace(discounts=[*model.discounts, good_turing(_stats(pairs)[:-2])])
-        # Blocks of very short texts have no long n-grams.
-        blocks = blocks.join(_by_block(pairs, f"totals_{length}", "totals", "sums", "rare"), "block", "left")
-    schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return reliable_checkpoint(_sent(blocks, lambda row: evaluate(row, model), schema))
+    with brief_shuffles(spark), Tables(spark) as tables:
+        blocks = tables.store(rows)
+        size = blocks.agg(F.sum("n_words"), F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, x: a + x))).first()
+        bits = [int(np.ceil(np.log2(max(1, (n or 0) / PART_ENTRIES)))) for n in size]
+
+        blocks, (*counts, total, distinct) = _answered(blocks, count_words(blocks, bits[0]), "word_totals", ["totals", "numbers"], tables)
+        model = Model(WordLevel(np.array(counts), int(total), int(distinct)), [], bits[1])
+        for length in range(2, order + 1):
+            blocks, stats = _answered(blocks, count_pairs(blocks, model), f"totals_{length}", ["totals", "sums", "rare"], tables)
+            model = model._replace(discounts=[*model.discounts, good_turing(stats[:-2])])
+        schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+        return reliable_checkpoint(_sent(blocks, lambda row: evaluate(row, model), schema))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
