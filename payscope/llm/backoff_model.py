@@ -296,10 +296,17 @@ def levels(row: dict, model: Model) -> Iterator[Level]:
         yield Level(block, known, of_token, contexts, answers)
 
 
-def _context_sums(level: Level) -> np.ndarray:
-    """For every context of a block the columns that :func:`count_pairs` describes, one per row."""
-    parts = [np.concatenate([np.empty((n, 0)), *[_unpack(x[name], kind).reshape(n, -1) for x in level.answers or []]], axis=1) for name, kind, n in (("sums", "i8", 2), ("rare", "i4", 2 * DISCOUNTED))]
-    return np.array([np.bincount(level.contexts.owners, x) for part in parts for x in part])
+def _context_sums(level: Level, discount: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every context of a block: its occurrences, the occurrences that discounts set free, and those
+    that its words keep after the context without its first word."""
+    sums, free, kept = ([np.empty(0)] for _ in range(3))
+    for answer in level.answers or []:
+        occurs, more = _unpack(answer["sums"], "i8").reshape(2, -1)
+        often, often_shorter = _unpack(answer["rare"], "i4").reshape(2, DISCOUNTED, -1)
+        sums.append(occurs)
+        free.append(sum(x * n for x, n in zip((1 - discount[1:]) * RARE, often, strict=True)))
+        kept.append(sum((x * n for x, n in zip(shorter[1:] * RARE, often_shorter, strict=True)), more))
+    return tuple(np.bincount(level.contexts.owners, np.concatenate(x)) for x in (sums, free, kept))
 
 
 def token_chances(row: dict, model: Model) -> tuple[Block, np.ndarray]:
@@ -314,11 +321,9 @@ def token_chances(row: dict, model: Model) -> tuple[Block, np.ndarray]:
             continue
         discount = model.discounts[length - 2]
         of_pair = level.contexts.of_pair
-        occurs, more, *rare = _context_sums(level)
-        often, often_shorter = np.array(rare[:DISCOUNTED]), np.array(rare[DISCOUNTED:])
+        occurs, freed, kept = _context_sums(level, discount, shorter)
         first = np.flatnonzero(np.diff(of_pair, prepend=-1))
-        covered = ((shorter[1:] * RARE) @ often_shorter + more) / room[block.first[first]]
-        freed = ((1 - discount[1:]) * RARE) @ often
+        covered = kept / room[block.first[first]]
         # Where every word followed too often to be discounted, one more occurrence makes room.
         full = (freed <= 0) & (occurs > 0)
         size = np.where(full, occurs + 1, np.maximum(occurs, 1))
