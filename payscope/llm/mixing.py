@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from payscope.llm.columns import join_few
 from payscope.llm.words import word_count
 from payscope.session import reliable_checkpoint
 
@@ -232,7 +233,8 @@ def mixed(rows: DataFrame, plan: DataFrame) -> DataFrame:
         return F.size(F.filter("ends", lambda end: end <= at))
 
     every = F.when(copies > 0, F.transform(F.sequence(F.lit(0), copies - 1), shard)).otherwise(F.array().cast("array<int>"))
-    return rows.join(plan, "key").withColumn("shards", every)
+    values = plan.agg(F.sum(F.size("ends") + 3 * F.size("steps") + 8)).first()[0] or 0
+    return join_few(rows, plan, "key", values).withColumn("shards", every)
 
 
 def mix_sizes(
@@ -276,6 +278,6 @@ def mix_documents(
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Words that a weighted mix of all sources takes from each document."""
+    """Words that a weighted mix of all sources takes from each document, and the shards that its copies go to."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", "text")
-    return mix_sizes(docs).drop("shards")
+    return mix_sizes(docs)

@@ -2,8 +2,10 @@
 
 Bins are ordered by the room they have left. A document goes to the fullest bin that still
 takes it and that it does not conflict with: a bin holds one member of a duplicate cluster
-and at most ``per_source`` pieces of a source. Each bin keeps both facts as bitmaps; when
-the tightest bin conflicts, the search moves on to the next tightest, up to a new bin.
+and a limited number of pieces of a source: ``per_source``, or a quarter more than an even spread
+of the source over all bins if that is more, so that a frequent source can fill them. Each bin
+keeps both facts as bitmaps; when the tightest bin conflicts, the search moves on to the next
+tightest, up to a new bin.
 
 Documents are dealt at random to groups of about ``group_pieces`` pieces, and each group is
 packed by one task. Only identifiers and lengths travel, never texts.
@@ -11,6 +13,10 @@ packed by one task. Only identifiers and lengths travel, never texts.
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import accumulate
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +27,7 @@ from payscope.session import reliable_checkpoint
 
 CAPACITY = 4096
 PER_SOURCE = 8
+SPREAD = 1.25
 GROUP_PIECES = 20_000
 COPIES_AT_ONCE = 2**16
 
@@ -28,7 +35,7 @@ COPIES_AT_ONCE = 2**16
 def pack_group(sizes: list[int], sources: list[int], clusters: list[int], capacity: int, per_source: int) -> tuple[list[int], list[int]]:
     """Bin and offset of every piece, given in packing order.
 
-    ``sources`` and ``clusters`` are small numbers, a bit position each; cluster -1 never conflicts.
+    ``sources`` and ``clusters`` are numbered from 0, and have bit positions; cluster -1 never conflicts.
     """
     room: list[int] = []
     source_bits: list[int] = []
@@ -36,9 +43,11 @@ def pack_group(sizes: list[int], sources: list[int], clusters: list[int], capaci
     by_room: list[list[int]] = [[] for _ in range(capacity + 1)]
     rooms = 0  # bit r is set when some bin has room r
     bins, offsets = [], []
-    full = (1 << per_source) - 1
+    least = -(-sum(sizes) // capacity)
+    limits = [max(per_source, int(SPREAD * n / least)) for _, n in sorted(Counter(sources).items())]
+    shifts = list(accumulate(limits, initial=0))
     for size, source, cluster in zip(sizes, sources, clusters, strict=True):
-        shift = source * per_source
+        shift, full = shifts[source], (1 << limits[source]) - 1
         mark = 1 << cluster if cluster >= 0 else 0
         found, left = -1, rooms >> size
         at = size
@@ -80,7 +89,9 @@ def _pack(capacity: int, per_source: int):
         clusters = pd.Series(-1, group.index)
         clusters[repeated] = pd.factorize(group["cluster"][repeated])[0]
         bins, offsets = pack_group(group["length"].tolist(), sources.tolist(), clusters.tolist(), capacity, per_source)
-        group["bin"] = group["shard"] * 2**32 + pd.Series(bins, dtype="int64")
+        # Packing starts with the longest pieces, so the bins are numbered anew at random.
+        number = np.random.default_rng(len(bins)).permutation(max(bins) + 1)
+        group["bin"] = group["shard"] * 2**32 + number[bins]
         group["offset"] = offsets
         return group[["bin", "offset", "doc_id", "piece", "start", "length"]]
 
@@ -93,17 +104,20 @@ def pack(
     capacity: int = CAPACITY,
     per_source: int = PER_SOURCE,
     group_pieces: int = GROUP_PIECES,
+    length: Column | None = None,
 ) -> DataFrame:
     """Place every row of ``docs`` (doc_id, source, text) in a bin of ``capacity`` words.
 
-    A document counts its words and one end mark. Longer ones are cut into pieces of full
+    A document counts its words and one end mark, or ``length`` if given, such as its number of
+    tokens, at least 1. Longer ones are cut into pieces of full
     length and a rest. Returns bin, offset in the bin, doc_id, piece, start (first word of the
     piece) and length. ``cluster`` names the duplicate cluster of a row; by default rows with
     equal texts form one. Null and empty texts take the end mark alone; repeated rows are packed
     each for itself; null sources are a source of their own.
     """
     cluster = F.xxhash64(normalised(F.col("text"))) if cluster is None else F.xxhash64(cluster)
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), (word_count(F.col("text")) + 1).alias("size"), cluster.alias("cluster"))
+    size = word_count(F.col("text")) + 1 if length is None else F.greatest(length.cast("long"), F.lit(1).cast("long"))
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), size.alias("size"), cluster.alias("cluster"))
     rows = reliable_checkpoint(rows.groupBy("doc_id", "source", "size", "cluster").agg(F.count("*").alias("copies")))
     pieces = F.ceil(F.col("size") / capacity)
     total = rows.agg(F.sum(pieces * F.col("copies"))).first()[0] or 0

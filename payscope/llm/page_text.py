@@ -1,13 +1,15 @@
 """Main text of web pages, by a recurrent labeller of page blocks.
 
 A page is read as the sequence of its text blocks. Every block is described by its path of
-tags and class names, by its words and by its length and links. A bidirectional LSTM reads
-the whole sequence, so each block is judged in the context of the page, and the blocks that
-it calls article text make up the result.
-
-The labeller learns from a bounded sample of the pages themselves: blocks inside markup
-whose meaning is plain, such as ``article`` or ``nav``, are the examples. Copies of these pages
-with other common names for the same parts teach it pages without such markup.
+tags and the words of their class names, by its own words and by its length and links. A
+bidirectional LSTM reads the whole sequence, so each block is judged in the context of the
+page, and the blocks that it calls article text make up the result. Pages of more than
+``STRETCH`` blocks are read in stretches that overlap.
+
+The labeller learns from a bounded sample of the pages themselves, those of fewer than
+``TRAINING_LENGTH`` characters: blocks inside markup whose meaning is plain, such as ``article`` or
+``nav``, are the examples. Copies of these pages with other names for the same parts, or with names
+that tell nothing, teach it pages without such markup.
 """
 
 from __future__ import annotations
@@ -24,18 +26,21 @@ from pyspark.sql import functions as F
 
 from payscope.llm.words import mix, text_slices, word_hashes
 
-TRAINING_PAGES = 400
+TRAINING_PAGES, TRAINING_LENGTH = 400, 200_000
 PATH_BINS, WORD_BINS, HIDDEN = 96, 32, 16
 FEATURES = PATH_BINS + WORD_BINS + 4
 STEPS, BATCH_PAGES, LONGEST = 240, 24, 48
+STRETCH, OVERLAP = 1024, 64
 
-# Names of tags and classes that tell what a part of a page is for.
-ARTICLE = ("article", "main", "content", "post", "entry", "story", "article-body", "post-content", "entry-content", "main-content", "text")
+# Words in the names of tags and classes that tell what a part of a page is for.
+ARTICLE = ("article", "main", "content", "post", "entry", "story", "text")
 OTHER = (
     "nav", "menu", "navbar", "breadcrumb", "header", "masthead", "banner", "footer", "copyright", "aside", "sidebar", "widget", "related",
     "recommended", "ad", "ads", "advert", "advertisement", "sponsored", "promo", "form", "search", "newsletter", "subscribe", "login", "notice",
-    "cookie-notice", "cookie", "consent", "alert", "popup", "comments", "comment", "comment-list", "replies", "share", "social", "tags", "pagination",
+    "cookie", "consent", "alert", "popup", "comments", "comment", "replies", "share", "social", "tags", "pagination",
 )  # fmt: off
+# Words that often stand beside them and tell nothing.
+PLAIN = ("area", "body", "box", "c", "inner", "left", "list", "wrap")
 TAGS = {"article", "main", "nav", "header", "footer", "aside", "form"}
 
 _TOKEN = re.compile(
@@ -43,16 +48,23 @@ _TOKEN = re.compile(
     r"|<(script|style|noscript|template|title|svg|iframe|textarea|select|button)\b"
     # Of these, only svg may close itself.
     r"""(?:(?<=svg)(?:"[^"]*"|'[^']*'|[^>"'])*/>|.*?(?:</\1\s*>|\Z))"""
-    r"|<[!?/a-z][^>]*(?:>|\Z)|[^<]+|<",
+    r"""|<[!?/a-z](?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+(?:>|\Z)|[^<]+|<""",
     re.S | re.I,
 )
 _TAG = re.compile(r"<(/?)([a-z][a-z0-9-]*)", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[^\W_A-Za-z]+")
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
+_WHOLE = {"html", "body"}  # their class names speak of the whole page
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _CLOSED_BY_NEXT = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 
 
+def name_words(tag: str) -> tuple[str, ...]:
+    """Words of the class names, id and role of a tag, split at signs and capital letters."""
+    return tuple(word.lower() for names in _NAMES.findall(tag) for word in _WORD.findall(" ".join(names)))
+
+
 def page_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, float]]:
     """(path, text, share of link text) of the blocks of a page, in page order.
 
@@ -96,8 +108,7 @@ def page_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, float]]:
             if tag not in _VOID:
                 if path and path[-1][0] in _CLOSED_BY_NEXT and (path[-1][0] == "p" or path[-1][0] == tag):
                     path.pop()
-                names = " ".join(a or b or c for a, b, c in _NAMES.findall(piece)).lower().split() if "=" in piece else ()
-                path.append((tag, tuple(names)))
+                path.append((tag, name_words(piece) if "=" in piece and tag not in _WHOLE else ()))
     yield from flush()
 
 
@@ -156,7 +167,10 @@ def renamed(blocks: list[tuple[tuple[str, ...], str, float]], rng: np.random.Gen
 
     def name(names: tuple[str, ...]) -> tuple[str, ...]:
         new = names[rng.integers(len(names))]
-        return (new,) if new in TAGS else (("div", "section", "ul")[rng.integers(3)], new)
+        beside = (PLAIN[rng.integers(len(PLAIN))],) if rng.random() < 0.5 else ()
+        if rng.random() < (0.3 if names is ARTICLE else 0.05):
+            return (("div", "section")[rng.integers(2)], *beside)
+        return (new, *beside) if new in TAGS else (("div", "section", "ul")[rng.integers(3)], new, *beside)
 
     article, parts, out = name(ARTICLE), {}, []
     for path, text, links in blocks:
@@ -187,8 +201,8 @@ class Labeller:
             self.weights[f"{side}h"] = rng.normal(0, 0.1, (HIDDEN, 4 * HIDDEN)).astype(np.float32)
         self.weights["out"] = rng.normal(0, 0.1, (2 * HIDDEN + 1, 1)).astype(np.float32)
 
-    def _walk(self, x: np.ndarray, side: str) -> tuple[np.ndarray, list]:
-        """States of one direction over x (time, page, feature), with what the gradient needs."""
+    def _walk(self, x: np.ndarray, side: str, learns: bool = True) -> tuple[np.ndarray, list]:
+        """States of one direction over x (time, page, feature), with what the gradient needs if it ``learns``."""
         inputs, recurrent = x @ self.weights[f"{side}x"], self.weights[f"{side}h"]
         h = c = np.zeros((x.shape[1], HIDDEN), np.float32)
         states, tape = np.empty((*x.shape[:2], HIDDEN), np.float32), []
@@ -202,7 +216,8 @@ class Labeller:
             bent = np.tanh(c)
             h = show * bent
             states[t] = h
-            tape.append((take, keep, show, new, before, bent, last))
+            if learns:
+                tape.append((take, keep, show, new, before, bent, last))
         return states, tape
 
     def _learn(self, x: np.ndarray, side: str, tape: list, slope: np.ndarray) -> dict[str, np.ndarray]:
@@ -233,7 +248,7 @@ class Labeller:
         """Log-odds of article text for every block of the pages."""
         x, turned = self._table(pages)
         columns = np.arange(len(pages))
-        forth, back = self._walk(x, "f")[0], self._walk(x[turned, columns], "b")[0][turned, columns]
+        forth, back = self._walk(x, "f", False)[0], self._walk(x[turned, columns], "b", False)[0][turned, columns]
         out = (forth @ self.weights["out"][:HIDDEN] + back @ self.weights["out"][HIDDEN:-1] + self.weights["out"][-1])[:, :, 0]
         return [out[: len(p), i] for i, p in enumerate(pages)]
 
@@ -271,7 +286,7 @@ def fit_labeller(pages: DataFrame, most: int = TRAINING_PAGES) -> Labeller | Non
     """Train on at most ``most`` pages, chosen by a hash of page_id; None if no page tells its parts."""
     length = F.char_length("html")
     # Only identifiers are sorted; the broadcast side holds at most ``most`` of them.
-    chosen = pages.where((length > 0) & (length < 200_000)).select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(most)
+    chosen = pages.where((length > 0) & (length < TRAINING_LENGTH)).select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(most)
     sample = pages.join(F.broadcast(chosen), "page_id").dropDuplicates(["page_id"]).orderBy("page_id").select("html").toPandas()["html"]
     rng, paths, inputs, labels = np.random.default_rng(3), Paths(), [], []
     for page in sample:
@@ -291,24 +306,25 @@ def fit_labeller(pages: DataFrame, most: int = TRAINING_PAGES) -> Labeller | Non
 def main_texts(pages: DataFrame, labeller: Labeller | None) -> DataFrame:
     """page_id, url, text and n_chars of every row of ``pages``.
 
-    Null and empty pages, and pages without article blocks, give an empty text. Without a
-    labeller every block counts as article text.
+    Null and empty pages, and pages without article blocks, give an empty text. Repeated rows are read
+    each for itself. Without a labeller every block counts as article text.
     """
 
     def texts(rows: list[str]) -> list[str]:
         paths = Paths()
         blocks = [list(page_blocks(page)) for page in rows]
-        out = [""] * len(rows)
-        order = sorted((i for i, b in enumerate(blocks) if b), key=lambda i: len(blocks[i]))
-        while order:
-            # Pages of like length go together, about 20,000 blocks at a time.
-            group = [order.pop()]
-            while order and (len(group) + 1) * len(blocks[group[0]]) <= 20_000:
-                group.append(order.pop())
-            scores = labeller.scores([block_features(blocks[i], paths) for i in group]) if labeller else [np.ones(len(blocks[i])) for i in group]
-            for i, score in zip(group, scores, strict=True):
-                out[i] = " ".join(b[1] for b, s in zip(blocks[i], score, strict=True) if s > 0)
-        return out
+        kept = [np.ones(len(b), bool) for b in blocks]
+        # (page, first block, end) of stretches; those of like length go together, about 20,000 blocks at a time.
+        stretches = [(i, at, min(at + STRETCH, len(b))) for i, b in enumerate(blocks) for at in range(0, len(b), STRETCH)] if labeller else []
+        stretches.sort(key=lambda s: s[2] - s[1])
+        while stretches:
+            group = [stretches.pop()]
+            while stretches and (len(group) + 1) * (group[0][2] - group[0][1]) <= 20_000:
+                group.append(stretches.pop())
+            scores = labeller.scores([block_features(blocks[i][max(0, a - OVERLAP) : b + OVERLAP], paths) for i, a, b in group])
+            for (i, a, b), score in zip(group, scores, strict=True):
+                kept[i][a:b] = score[min(a, OVERLAP) :][: b - a] > 0
+        return [" ".join(b[1] for b, keep in zip(own, keeps, strict=True) if keep) for own, keeps in zip(blocks, kept, strict=True)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -7,6 +7,7 @@ of some documents, or only the lengths, without reading the rest.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import uuid
@@ -33,6 +34,8 @@ LAYOUT = {
     "parquet.page.row.count.limit": "1000",
 }
 MOST_CHUNKS = 3_000_000
+# The rules by which chunks are cut, as tokenizer files name them.
+SPLITTING = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 
 # Classes of bytes: 0 part of a longer character, 1 letter, 2 digit, 3 sign, 4 space, 5 other white space.
 _KIND = np.full(256, 3, np.uint8)
@@ -63,13 +66,16 @@ class ChunkEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct chunk of text once.
 
     A text's ids are those of its chunks put together, see :func:`chunk_starts`. Texts with a
-    special token or with white space beyond ASCII are one chunk. Chunks are known by their
+    special token or with white space beyond ASCII are one chunk, and so is every text if the
+    tokenizer changes texts first or splits them by other rules than ``SPLITTING``. Chunks are known by their
     hash; the store starts anew at ``MOST_CHUNKS``.
     """
 
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        rules = json.loads(definition)
+        self.chunked = rules.get("normalizer") is None and SPLITTING.items() <= (rules.get("pre_tokenizer") or {}).items()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.clear()
 
@@ -90,7 +96,7 @@ class ChunkEncoder:
         data, ends = text_bytes(texts)
         if not len(data):
             return np.empty(0, np.int32), np.zeros(len(texts), np.int64)
-        cut = chunk_starts(data)
+        cut = chunk_starts(data) if self.chunked else np.zeros(len(data), bool)
         whole = data.tobytes().decode()
         if _WIDE_SPACE.search(whole) or any(s in whole for s in self.special):
             for i, text in enumerate(texts.to_pylist()):
@@ -149,7 +155,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """doc_id, start (ids of all documents before it), n_tokens and ids_crc32, from the files at ``path``."""
-    files = spark.read.parquet(path).select("doc_id", "ids", F.col("_metadata.file_path").alias("file"))
+    files = spark.read.parquet(path).select("doc_id", "ids", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from zlib import crc32
@@ -158,15 +164,15 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             ids, ends = batch["ids"].flatten().to_numpy().astype("<u4"), np.cumsum(batch["ids"].value_lengths().to_numpy())
             sums = [crc32(ids[a:b]) for a, b in zip(np.concatenate([[0], ends[:-1]]), ends, strict=True)] if len(ends) else []
             yield pa.record_batch(
-                [batch["doc_id"], batch["file"], batch["ids"].value_lengths().cast(pa.int64()), pa.array(sums, pa.int64())],
-                ["doc_id", "file", "n_tokens", "ids_crc32"],
+                [batch["doc_id"], batch["file"], batch["row"], batch["ids"].value_lengths().cast(pa.int64()), pa.array(sums, pa.int64())],
+                ["doc_id", "file", "row", "n_tokens", "ids_crc32"],
             )
 
-    rows = files.mapInArrow(run, f"doc_id {files.schema['doc_id'].dataType.simpleString()}, file string, n_tokens long, ids_crc32 long")
-    # Part files are numbered in the order of their rows.
-    sizes = spark.read.parquet(path).groupBy(F.col("_metadata.file_path").alias("file")).agg(F.sum("n_tokens").alias("size"))
-    before = F.coalesce(F.sum("size").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    within = F.sum("n_tokens").over(Window.partitionBy("file").orderBy("doc_id", "ids_crc32").rowsBetween(Window.unboundedPreceding, 0))
+    rows = files.mapInArrow(run, f"doc_id {files.schema['doc_id'].dataType.simpleString()}, file string, row long, n_tokens long, ids_crc32 long")
+    # Files hold disjoint ranges of identifiers; their names need not sort in that order.
+    sizes = spark.read.parquet(path).groupBy(F.col("_metadata.file_path").alias("file")).agg(F.sum("n_tokens").alias("size"), F.min(F.struct(F.col("doc_id").isNotNull(), "doc_id")).alias("first"))
+    before = F.coalesce(F.sum("size").over(Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    within = F.sum("n_tokens").over(Window.partitionBy("file").orderBy("row").rowsBetween(Window.unboundedPreceding, 0))
     return rows.join(sizes.select("file", before.alias("before")), "file").select(
         "doc_id", (F.col("before") + within - F.col("n_tokens")).alias("start"), "n_tokens", "ids_crc32"
     )

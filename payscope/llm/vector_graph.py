@@ -175,7 +175,7 @@ def search(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The five nearest neighbours of every vector whose identifier is divisible by 50.
 
-    Vectors without a direction take no part. Ties go to the smaller identifier.
+    Vectors without a direction take no part, and repeated rows count once. Ties go to the smaller identifier.
     """
-    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding").where(usable(F.col("embedding")))
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding").where(usable(F.col("embedding"))).distinct()
     return search(build_index(vectors, k), vectors.where(F.col("vec_id") % 50 == 0), k)

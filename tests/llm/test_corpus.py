@@ -309,3 +309,73 @@ def test_copies_are_dropped_with_all_columns_kept(spark):
     for drop, stays in ((exact_dedup.drop_exact_copies, 2), (near_dedup.drop_near_copies, 0)):
         got = drop(table)
         assert got.columns == names and [tuple(r) for r in got.collect()] == [(stays, "one and the same text", *"abcdef")]
+
+
+def test_one_frequent_source_fills_its_bins(spark):
+    rows = [(i, "big" if i % 10 else f"s{i % 7}", words(i, 20 + i % 40)) for i in range(2000)]
+    table = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = packing.pack(table, capacity=1024, group_pieces=2000).toPandas()
+    assert got["length"].sum() / (1024 * got["bin"].nunique()) > 0.9
+    assert packing.pack(table, capacity=1024, length=F.lit(512)).groupBy("bin").count().where("count <> 2").count() == 0
+
+
+def test_mix_is_the_same_with_a_large_plan(spark, monkeypatch):
+    table = spark.createDataFrame([(i, words(i, 20 + i % 50), f"s{i % 3}") for i in range(300)], "doc_id long, text string, source string")
+    got = sorted(mixing.mix_sizes(table, shard_words=1000).collect())
+    monkeypatch.setattr("payscope.llm.columns.BROADCAST_VALUES", 0)
+    assert sorted(mixing.mix_sizes(table, shard_words=1000).collect()) == got
+    used = {s for r in got for s in r.shards}
+    assert used == set(range(max(used) + 1)) and len(used) >= 8
+
+
+def test_token_files_are_read_in_order_of_their_documents(spark, tmp_path):
+    table = spark.createDataFrame([(i, words(i, 5 + i)) for i in range(30)], "doc_id long, text string")
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    token_files.write_token_files(table, str(tmp_path / "t"), file)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = sorted((tmp_path / "t").glob("part-*"))
+    assert len(parts) > 2
+    for i, part in enumerate(parts):
+        os.link(part, tmp_path / f"part-{99999 + i}.parquet")  # the names of part 100,000 and on sort before those of earlier parts
+    got = token_files.read_token_files(spark, str(tmp_path / "part-*.parquet")).orderBy("doc_id").collect()
+    assert [r.start for r in got] == [sum(r.n_tokens for r in got[:i]) for i in range(30)]
+
+
+def test_other_tokenizers_encode_whole_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = token_files.ChunkEncoder(file.read())
+    texts = ["It's 10 o'clock", "Éa  b\n\nc", ""]
+    ids, sizes = encoder.encode(next(text_slices(pa.array(texts)))[1])
+    whole = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert not encoder.chunked and sizes.tolist() == [len(x) for x in whole] and ids.tolist() == [i for x in whole for i in x]
+
+
+ARTICLE = "<h1>Big news of the day</h1><p>Rain and wind swept over the old town for hours, and many people stayed at home.</p><p>More rain is due.</p>"
+
+
+@pytest.fixture(scope="module")
+def labeller(spark, sf001):
+    return page_text.fit_labeller(spark.read.parquet(f"{sf001}/pages.parquet"))
+
+
+@pytest.mark.parametrize("name", ["article-content", "c-body", "td-post-text", "articleBody", "xyz"])
+def test_article_is_found_under_names_that_no_list_holds(spark, labeller, name):
+    page = (
+        f'<body class="has-sidebar"><div class="site-menu"><a href=x>Home</a><a href=y>World</a></div><div class="{name}">{ARTICLE}</div>'
+        '<div class="sidebar-left"><p>Most read</p><p>Ten tips for a better garden.</p></div>'
+        '<section class="comments-area"><p>I like rain.</p></section><div class="siteFooter">(c) me</div></body>'
+    )
+    got = page_text.main_texts(spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string"), labeller).first()
+    assert got.text == "Big news of the day Rain and wind swept over the old town for hours, and many people stayed at home. More rain is due."
+
+
+def test_attribute_values_are_no_text():
+    page = """<p title="a > b">one</p><p title='<b>'>two</p><p title="open>three</p><p don't>four</p>"""
+    assert [text for _, text, _ in page_text.page_blocks(page)] == ["one", "two", "three", "four"]
+
+
+def test_long_pages_are_read_in_stretches(spark, labeller, monkeypatch):
+    page = '<div class="menu"><a href=x>Home</a></div><div class="content">' + "<p>Some rain fell.</p>" * 3000 + "</div>"
+    table = spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")
+    assert page_text.main_texts(table, labeller).first().text == " ".join(["Some rain fell."] * 3000)
