@@ -65,7 +65,9 @@ def forest_risk(df: DataFrame, min_pool: int = MIN_SEGMENT_POOL) -> DataFrame:
     )
     x = x.join(big, ["STAGE5_CLUSTER_KEY"], "left")
     uses_own = own_source & F.coalesce(F.col("_own_pool"), F.lit(False))
-    x = x.withColumn("_rk", F.when(uses_own, F.concat(F.lit("c:"), key)).otherwise(F.lit("g")))
+    # Lines without a score have no rank to look up; keys of their own spread them.
+    alone = F.when(F.col("_raw").isNull(), F.xxhash64("CLAIM_LINE_ID").cast("string"))
+    x = x.withColumn("_rk", F.coalesce(alone, F.when(uses_own, F.concat(F.lit("c:"), key)).otherwise(F.lit("g"))))
 
     calib = pool.where(own_source).select(F.concat(F.lit("c:"), key).alias("_rk"), "_raw").unionByName(
         pool.select(F.lit("g").alias("_rk"), "_raw")

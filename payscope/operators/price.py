@@ -181,7 +181,8 @@ def price_risk(df: DataFrame, min_calibration: int = MIN_SEGMENT_CALIBRATION) ->
     )
     x = x.withColumns(
         {
-            "_ks": F.concat(F.lit("S|"), F.col("_rk")),
+            # Lines without a surge ratio have no partner either.
+            "_ks": F.when(surge.isNotNull(), F.concat(F.lit("S|"), F.col("_rk"))).otherwise(F.xxhash64("CLAIM_LINE_ID").cast("string")),
             # Most lines have no positive residual. Nothing ranks below 0, so they need no partner and are spread.
             "_kp": F.when(pos > 0, F.concat(F.lit("P|"), F.col("_rk"))).otherwise(F.xxhash64("CLAIM_LINE_ID").cast("string")),
         }
