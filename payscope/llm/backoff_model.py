@@ -11,8 +11,9 @@ once as blocks of about ``BLOCK_WORDS`` words with a dictionary of their own. Ea
 its distinct words, then its distinct pairs, triples and so on, to the partitions that count
 them, and gets back the totals for exactly these entries. Each n-gram travels with the count of
 its part without the first word. That is all it takes to know how much probability the shorter
-n-grams give to the words that followed a context. Entries travel packed, one row per block and
-partition, and every word is evaluated in its block.
+n-grams give to the words that followed a context. Most contexts occur in one block only. The
+answers tell which, and what follows these is counted in the block itself, with the same totals.
+Entries travel packed, one row per block and partition, and every word is evaluated in its block.
 """
 
 from __future__ import annotations
@@ -59,9 +60,19 @@ def _unpack_sorted(data: bytes) -> np.ndarray:
     return np.cumsum(_unpack(data, "u8"), dtype=np.uint64)
 
 
-def _unpack_all(rows: list[dict] | None, name: str) -> np.ndarray:
+def _unpack_all(rows: list[dict] | None, name: str, kind: str = "i8") -> np.ndarray:
     """The numbers of all answers to a block; a block that asked nothing has none."""
-    return np.concatenate([np.empty(0, np.int64), *[_unpack(x[name], "i8") for x in rows or []]])
+    return np.concatenate([np.empty(0, kind), *[_unpack(x[name], kind) for x in rows or []]])
+
+
+def _statistics(totals: np.ndarray) -> np.ndarray:
+    """How many entries occur 1 to ``DISCOUNTED`` + 1 times, all occurrences, and all entries that occur."""
+    often = np.bincount(np.minimum(totals, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2]
+    return np.append(often, [totals.sum(), np.count_nonzero(totals)]).astype(np.int64)
+
+
+def _discounted(counts: np.ndarray, discount: np.ndarray) -> np.ndarray:
+    return discount[np.where(counts <= DISCOUNTED, counts, 0)] * counts
 
 
 def good_turing(counts: np.ndarray) -> np.ndarray:
@@ -99,7 +110,7 @@ class WordLevel:
         self.unseen = freed
 
     def __call__(self, count: np.ndarray) -> np.ndarray:
-        share = self.discount[np.where(count <= DISCOUNTED, count, 0)] * count * self.scale / max(self.total, 1)
+        share = _discounted(count, self.discount) * self.scale / max(self.total, 1)
         return np.where(count > 0, share, self.unseen)
 
 
@@ -147,8 +158,9 @@ def _segments(hashes: np.ndarray, bits: int) -> Iterator[tuple[int, int, int]]:
 
 
 class Contexts(NamedTuple):
-    """Contexts of a block in the order in which they are counted."""
+    """Contexts of a block: those counted with other blocks, in the order of counting, and which are in this block alone."""
 
+    alone: np.ndarray  # for every context, whether no other block has it
     keys: np.ndarray  # hashes, sorted
     owners: np.ndarray  # place of the context among those of the block
     lengths: np.ndarray  # pairs of each
@@ -190,8 +202,12 @@ class Block:
         at = np.flatnonzero(before >= 0)
         self._pair(at, before[at])
 
-    def contexts(self, known: np.ndarray, bits: int) -> Contexts:
-        """Where the pairs are counted, given the training counts of the contexts.
+    def counts(self) -> np.ndarray:
+        """How often each pair occurs in the training texts of this block."""
+        return np.bincount(self.place, self.learn[self.at], len(self.pairs)).astype(np.int64)
+
+    def contexts(self, known: np.ndarray, alone: np.ndarray) -> Contexts:
+        """Where the pairs are counted, given the training counts of the contexts and which no other block has.
 
         All pairs of a context meet in one place, unless it is so common that they would fill
         more than one partition. Then they are split by the word that follows; the block asks
@@ -210,10 +226,12 @@ class Block:
         lowest = np.searchsorted(self.words, part.astype(np.uint64) << shift)
         begins = np.where(part > 0, np.searchsorted(self.pairs, own[owner] * width + lowest), first[owner])
         key = np.where(split[owner] > 0, mix(self.hashes[own][owner] + part.astype(np.uint64)), self.hashes[own][owner])
-        order = np.argsort(key, kind="stable")
+        shared = np.flatnonzero(~alone[own][owner])
+        order = shared[np.argsort(key[shared], kind="stable")]
         lengths = np.diff(begins, append=len(self.pairs))[order]
-        pairs = np.arange(len(self.pairs)) + np.repeat(begins[order] - np.cumsum(lengths) + lengths, lengths)
-        return Contexts(key[order], owner[order], lengths, pairs, np.repeat(np.arange(len(own)), np.diff(first, append=len(self.pairs))))
+        pairs = np.arange(lengths.sum()) + np.repeat(begins[order] - np.cumsum(lengths) + lengths, lengths)
+        of_pair = np.repeat(np.arange(len(own)), np.diff(first, append=len(self.pairs)))
+        return Contexts(alone[own], key[order], owner[order], lengths, pairs, of_pair)
 
 
 def _sent(blocks: DataFrame, send: Callable[[dict], Iterator[dict]], schema: str) -> DataFrame:
@@ -230,9 +248,9 @@ def _sent(blocks: DataFrame, send: Callable[[dict], Iterator[dict]], schema: str
 def count_words(blocks: DataFrame, bits: int) -> DataFrame:
     """Training counts of the words of each block over all blocks.
 
-    Rows of block, part, totals and numbers (packed, in word order). A word's number is its own in
-    the whole corpus, and small for frequent words. One row per part also has ``stats``: how many
-    words occur 1 to 6 times, all occurrences, distinct words.
+    Rows of block, part, totals, ``alone`` (1 for words of one block only) and numbers (packed, in
+    word order). A word's number is its own in the whole corpus, and small for frequent words. One
+    row per part also has ``stats``, the statistics of its totals.
     """
 
     def send(row: dict) -> Iterator[dict]:
@@ -248,15 +266,15 @@ def count_words(blocks: DataFrame, bits: int) -> DataFrame:
         counts = np.concatenate([_unpack(c, "i8") for c in group["counts"]])
         _, place = np.unique(words, return_inverse=True)
         totals = np.bincount(place, counts).astype(np.int64)
-        stats = [*np.bincount(np.minimum(totals, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2].tolist(), int(totals.sum()), int((totals > 0).sum())]
+        alone = (np.bincount(place) == 1).astype(np.uint8)
         ends = np.cumsum([len(w) for w in own])[:-1]
         numbers = np.empty(len(totals), np.int64)
         numbers[np.argsort(-totals, kind="stable")] = (np.arange(len(totals)) << bits) + group["part"].iloc[0]
-        packed = {name: [_pack(x) for x in np.split(values[place], ends)] for name, values in (("totals", totals), ("numbers", numbers))}
-        return group[["block", "part"]].assign(**packed, stats=[stats] + [None] * (len(group) - 1))
+        packed = {name: [_pack(x) for x in np.split(values[place], ends)] for name, values in (("totals", totals), ("alone", alone), ("numbers", numbers))}
+        return group[["block", "part"]].assign(**packed, stats=[_statistics(totals).tolist()] + [None] * (len(group) - 1))
 
     rows = _sent(blocks.select("block", "words", "tokens", "sizes", "learn"), send, "block long, part long, words binary, counts binary")
-    return rows.groupBy("part").applyInPandas(merge, "block long, part long, totals binary, numbers binary, stats array<long>")
+    return rows.groupBy("part").applyInPandas(merge, "block long, part long, totals binary, alone binary, numbers binary, stats array<long>")
 
 
 class Model(NamedTuple):
@@ -268,13 +286,15 @@ class Model(NamedTuple):
 
 
 class Level(NamedTuple):
-    """A block whose n-grams of some length have their training counts; contexts and answers are null for single words."""
+    """A block whose n-grams of some length have their training counts; single words lack what comes after ``of_token``."""
 
     block: Block
     known: np.ndarray
+    alone: np.ndarray  # whether no other block has the n-gram
     of_token: np.ndarray  # count of the n-gram that ends with each token, 0 near the start of a text
-    contexts: Contexts | None
-    answers: list[dict] | None
+    shorter: np.ndarray | None = None  # counts of the n-grams without their first words
+    contexts: Contexts | None = None
+    answers: list[dict] | None = None
 
 
 def levels(row: dict, model: Model) -> Iterator[Level]:
@@ -284,21 +304,29 @@ def levels(row: dict, model: Model) -> Iterator[Level]:
     """
     block = Block(row)
     known = _unpack_all(row["word_totals"], "totals")
-    yield Level(block, known, known[block.tokens], None, None)
+    alone = _unpack_all(row["word_totals"], "alone", "u1").astype(bool)
+    of_token = known[block.tokens]
+    yield Level(block, known, alone, of_token)
     for length in range(2, len(model.discounts) + 2):
         if length > 2:
             block.lengthen()
-        contexts, answers = block.contexts(known, model.bits), row[f"totals_{length}"]
-        known = np.empty(len(block.pairs), np.int64)
+        contexts, answers, shorter = block.contexts(known, alone), row[f"totals_{length}"], of_token[block.first]
+        known, alone = block.counts(), contexts.alone[contexts.of_pair]
         known[contexts.pairs] = _unpack_all(answers, "totals")
+        alone[contexts.pairs] = _unpack_all(answers, "alone", "u1")
         of_token = np.zeros(len(block.tokens), np.int64)
         of_token[block.at] = known[block.place]
-        yield Level(block, known, of_token, contexts, answers)
+        yield Level(block, known, alone, of_token, shorter, contexts, answers)
 
 
 def _context_sums(level: Level, discount: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every context of a block: its occurrences, the occurrences that discounts set free, and those
     that its words keep after the context without its first word."""
+    contexts = level.contexts
+    own = np.flatnonzero(contexts.alone[contexts.of_pair] & (level.known > 0))
+    counts, of_own = level.known[own], contexts.of_pair[own]
+    weights = counts, counts - _discounted(counts, discount), _discounted(level.shorter[own], shorter)
+    here = [np.bincount(of_own, x, len(contexts.alone)) for x in weights]
     sums, free, kept = ([np.empty(0)] for _ in range(3))
     for answer in level.answers or []:
         occurs, more = _unpack(answer["sums"], "i8").reshape(2, -1)
@@ -306,7 +334,8 @@ def _context_sums(level: Level, discount: np.ndarray, shorter: np.ndarray) -> tu
         sums.append(occurs)
         free.append(sum(x * n for x, n in zip((1 - discount[1:]) * RARE, often, strict=True)))
         kept.append(sum((x * n for x, n in zip(shorter[1:] * RARE, often_shorter, strict=True)), more))
-    return tuple(np.bincount(level.contexts.owners, np.concatenate(x)) for x in (sums, free, kept))
+    answered = (np.bincount(contexts.owners, np.concatenate(x), len(contexts.alone)) for x in (sums, free, kept))
+    return tuple(x + y for x, y in zip(here, answered, strict=True))
 
 
 def token_chances(row: dict, model: Model) -> tuple[Block, np.ndarray]:
@@ -329,7 +358,7 @@ def token_chances(row: dict, model: Model) -> tuple[Block, np.ndarray]:
         size = np.where(full, occurs + 1, np.maximum(occurs, 1))
         left = np.where(occurs > 0, np.where(full, 1, freed) / size, 1.0)
         back = left / np.maximum(1 - covered, 1e-12)
-        kept = discount[np.where(level.known <= DISCOUNTED, level.known, 0)] * level.known / size[of_pair]
+        kept = _discounted(level.known, discount) / size[of_pair]
         chance[block.at] = np.where(level.known > 0, kept, back[of_pair] * chance[block.first])[block.place]
         room[block.at] = size[of_pair][block.place]
         shorter = discount
@@ -339,7 +368,8 @@ def token_chances(row: dict, model: Model) -> tuple[Block, np.ndarray]:
 def count_pairs(blocks: DataFrame, model: Model) -> DataFrame:
     """Training counts, over all blocks, of each block's n-grams one word longer than those ``model`` has.
 
-    Rows of block, part and packed columns: totals, in n-gram order; ``sums``, for every context its
+    Only n-grams whose context other blocks have too are sent; of the rest, each block sends the statistics.
+    Rows of block, part and packed columns: totals and ``alone``, in n-gram order; ``sums``, for every context its
     occurrences and the sum of ``more``; ``rare``, how many words followed it 1 to 5 times, and how many of all
     that followed it have 1 to 5 occurrences after the context without its first word. ``more`` is
     that number for all others. ``stats`` as for words.
@@ -351,13 +381,13 @@ def count_pairs(blocks: DataFrame, model: Model) -> DataFrame:
         block = level.block
         if not single:
             block.lengthen()
-        counts = np.bincount(block.place, block.learn[block.at], len(block.pairs)).astype(np.int64)
-        contexts = block.contexts(level.known, model.bits)
+        counts, contexts = block.counts(), block.contexts(level.known, level.alone)
+        stats = _statistics(counts[contexts.alone[contexts.of_pair]]).tolist()
         ends = np.concatenate([[0], np.cumsum(contexts.lengths)])
         counts, following = counts[contexts.pairs], block.pairs[contexts.pairs] % len(block.words)
         shorter = level.of_token[block.first][contexts.pairs]
         numbers = _unpack_all(row["word_totals"], "numbers")
-        for part, a, b in _segments(contexts.keys, model.bits):
+        for part, a, b in list(_segments(contexts.keys, model.bits)) or [(0, 0, 0)]:
             own = slice(ends[a], ends[b])
             yield {
                 "block": row["block"],
@@ -367,7 +397,9 @@ def count_pairs(blocks: DataFrame, model: Model) -> DataFrame:
                 "following": _pack(numbers[following[own]]),
                 "counts": _pack(counts[own].astype(np.int32)),
                 "shorter": _pack(shorter[own]),
+                "stats": stats,
             }
+            stats = None
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
         lengths = [_unpack(x, "i4") for x in group["lengths"]]
@@ -375,27 +407,30 @@ def count_pairs(blocks: DataFrame, model: Model) -> DataFrame:
         _, context = np.unique(contexts, return_inverse=True)
         following = np.concatenate([_unpack(x, "u8") for x in group["following"]])
         owner = np.repeat(context, np.concatenate(lengths))
-        _, first, place = np.unique(mix(following ^ mix(owner.astype(np.uint64))), return_index=True, return_inverse=True)
+        _, first, place, blocks_with = np.unique(mix(following ^ mix(owner.astype(np.uint64))), return_index=True, return_inverse=True, return_counts=True)
         del following
         totals = np.bincount(place, np.concatenate([_unpack(x, "i4") for x in group["counts"]])).astype(np.int64)
         seen = np.flatnonzero(totals)
         owner, own = owner[first[seen]], totals[seen]
         shorter = np.concatenate([_unpack(x, "i8") for x in group["shorter"]])[first[seen]]
-        n = int(context.max()) + 1
+        n = int(context.max(initial=-1)) + 1
         sums = np.column_stack([np.bincount(owner, own, n), np.bincount(owner, np.where(shorter > DISCOUNTED, shorter, 0), n)]).astype(np.int64)[context]
         rare = np.column_stack([np.bincount(owner[x == r], minlength=n) for x in (own, shorter) for r in RARE]).astype(np.int32)[context]
-        stats = [*np.bincount(np.minimum(own, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2].tolist(), int(own.sum()), len(own)]
+        stats = sum(group["stats"].dropna(), _statistics(own)).tolist()
         pair_ends = np.cumsum([int(x.sum()) for x in lengths])[:-1]
         context_ends = np.cumsum([len(x) for x in lengths])[:-1]
         return group[["block", "part"]].assign(
             totals=[_pack(x) for x in np.split(totals[place], pair_ends)],
+            alone=[_pack(x) for x in np.split((blocks_with == 1).astype(np.uint8)[place], pair_ends)],
             sums=[_pack(x.T) for x in np.split(sums, context_ends)],
             rare=[_pack(x.T) for x in np.split(rare, context_ends)],
             stats=[stats] + [None] * (len(group) - 1),
         )
 
-    rows = _sent(blocks, send, "block long, part long, contexts binary, lengths binary, following binary, counts binary, shorter binary")
-    return rows.groupBy("part").applyInPandas(merge, "block long, part long, totals binary, sums binary, rare binary, stats array<long>")
+    packed = "contexts binary, lengths binary, following binary, counts binary, shorter binary"
+    rows = _sent(blocks, send, f"block long, part long, {packed}, stats array<long>")
+    schema = "block long, part long, totals binary, alone binary, sums binary, rare binary, stats array<long>"
+    return rows.groupBy("part").applyInPandas(merge, schema)
 
 
 class Tables:
@@ -471,10 +506,10 @@ def text_scores(docs: DataFrame, learn: Column, order: int = ORDER) -> DataFrame
         size = blocks.agg(F.sum("n_words"), F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, x: a + x))).first()
         bits = [int(np.ceil(np.log2(max(1, (n or 0) / PART_ENTRIES)))) for n in size]
 
-        blocks, (*counts, total, distinct) = _answered(blocks, count_words(blocks, bits[0]), "word_totals", ["totals", "numbers"], tables)
+        blocks, (*counts, total, distinct) = _answered(blocks, count_words(blocks, bits[0]), "word_totals", ["totals", "alone", "numbers"], tables)
         model = Model(WordLevel(np.array(counts), int(total), int(distinct)), [], bits[1])
         for length in range(2, order + 1):
-            blocks, stats = _answered(blocks, count_pairs(blocks, model), f"totals_{length}", ["totals", "sums", "rare"], tables)
+            blocks, stats = _answered(blocks, count_pairs(blocks, model), f"totals_{length}", ["totals", "alone", "sums", "rare"], tables)
             model = model._replace(discounts=[*model.discounts, good_turing(stats[:-2])])
         schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
         return reliable_checkpoint(_sent(blocks, lambda row: evaluate(row, model), schema))

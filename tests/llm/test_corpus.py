@@ -245,9 +245,12 @@ def test_common_predecessors_are_counted_in_splits(monkeypatch):
     tokens = np.random.default_rng(1).integers(0, 5, 200).astype(np.int32)
     monkeypatch.setattr(backoff_model, "START", backoff_model._unpack_sorted(row["words"])[0])
     block = backoff_model.Block(row | {"tokens": backoff_model._pack(tokens)})
-    contexts = block.contexts(known, 3)
+    contexts = block.contexts(known, np.zeros(5, bool))
     assert sorted(contexts.pairs.tolist()) == list(range(len(block.pairs))) and len(contexts.keys) == 1 + 1 + 16 + 1 + 4
     assert (np.repeat(contexts.owners, contexts.lengths) == contexts.of_pair[contexts.pairs]).all()
+    contexts = block.contexts(known, np.arange(5) == 2)
+    assert sorted(contexts.pairs.tolist()) == np.flatnonzero(contexts.of_pair != 2).tolist() and len(contexts.keys) == 1 + 1 + 1 + 4
+    assert (np.repeat(contexts.owners, contexts.lengths) == contexts.of_pair[contexts.pairs]).all()
 
 
 def test_word_level_sums_to_one():
