@@ -154,7 +154,7 @@ def _segments(hashes: np.ndarray, bits: int) -> Iterator[tuple[int, int, int]]:
     """(partition, begin, end) of the runs of sorted hashes that share their first ``bits`` bits."""
     parts = (hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(hashes), np.int64)
     begins = np.flatnonzero(np.diff(parts, prepend=-1))
-    yield from zip(parts[begins].tolist(), begins.tolist(), np.append(begins[1:], len(parts)).tolist(), strict=True)
+    yield from zip(parts[begins].tolist(), begins.tolist(), np.append(begins, len(parts))[1:].tolist(), strict=True)
 
 
 class Contexts(NamedTuple):

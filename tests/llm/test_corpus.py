@@ -227,8 +227,11 @@ def test_backoff_scores_match_plain_counts(spark, docs, order):
         kept, back = context(before)
         return kept[after] if after in kept else back * chance(before[1:], after)
 
-    got = backoff_model.text_scores(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), F.col("doc_id") < 40, order).collect()
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = backoff_model.text_scores(table, F.col("doc_id") < 40, order).collect()
     assert len(got) == len(texts)
+    one_block = {r.doc_id: r.score for r in backoff_model.text_scores(table.coalesce(1), F.col("doc_id") < 40, order).collect()}
+    assert all(abs(r.score - one_block[r.doc_id]) < 1e-6 for r in got)
     for r in got:
         tokens = ["<s>", *texts[r.doc_id].split(), "</s>"]
         wanted = sum(np.log10(chance(tuple(tokens[max(0, i - order + 1) : i]), tokens[i])) for i in range(1, len(tokens)))
