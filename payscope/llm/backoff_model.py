@@ -34,7 +34,7 @@ from payscope.llm.words import mix, text_slices, word_hashes
 from payscope.session import brief_shuffles, reliable_checkpoint
 
 ORDER = 3
-BLOCK_WORDS = 1_200_000
+BLOCK_WORDS = 1_000_000
 PART_ENTRIES = 1_500_000
 DISCOUNTED = 5  # higher counts are trusted as they are
 RARE = np.arange(1, DISCOUNTED + 1)
@@ -160,7 +160,8 @@ def _segments(hashes: np.ndarray, bits: int) -> Iterator[tuple[int, int, int]]:
 class Contexts(NamedTuple):
     """Contexts of a block: those counted with other blocks, in the order of counting, and which are in this block alone."""
 
-    alone: np.ndarray  # for every context, whether no other block has it
+    occurs: np.ndarray  # how often each context occurs in training
+    alone: np.ndarray  # whether no other block has it
     keys: np.ndarray  # hashes, sorted
     owners: np.ndarray  # place of the context among those of the block
     lengths: np.ndarray  # pairs of each
@@ -176,30 +177,31 @@ class Block:
 
     def __init__(self, row: dict) -> None:
         self.ids, self.words = row["ids"], _unpack_sorted(row["words"])
-        self.tokens, sizes = _unpack(row["tokens"], "i4").astype(np.int64), np.array(row["sizes"])
+        self.tokens, sizes = _unpack(row["tokens"], "i4"), np.array(row["sizes"])
         self.starts = np.cumsum(sizes) - sizes
         self.sizes = sizes
         self.learn = np.repeat(np.array(row["learn"], bool), sizes)
         before = np.roll(self.tokens, 1)
         before[self.starts] = np.searchsorted(self.words, START)
         self.hashes = self.words  # of the contexts
-        self._pair(np.arange(len(self.tokens)), before)
+        self._pair(np.arange(len(self.tokens), dtype=np.int32), before)
 
     def _pair(self, at: np.ndarray, before: np.ndarray) -> None:
         """Pairs of the tokens ``at`` these places with the contexts ``before`` them; ``first`` is a token of each pair."""
         self.at = at
-        self.pairs, first, self.place = np.unique(before * len(self.words) + self.tokens[at], return_index=True, return_inverse=True)
-        self.first = at[first]
+        pairs = before.astype(np.int64) * len(self.words) + self.tokens[at]
+        self.pairs, first, place = np.unique(pairs, return_index=True, return_inverse=True)
+        self.first, self.place = at[first], place.astype(np.int32)
 
     def lengthen(self) -> None:
         """Make the pairs the contexts of the tokens after them; tokens too near the start of their text have no pair then."""
         width = len(self.words)
-        ended = np.full(len(self.tokens), -1)
+        ended = np.full(len(self.tokens), -1, np.int32)
         ended[self.at] = self.place
         before = np.roll(ended, 1)
         before[self.starts] = -1
         self.hashes = mix(self.hashes[self.pairs // width] + mix(self.words[self.pairs % width]))
-        at = np.flatnonzero(before >= 0)
+        at = np.flatnonzero(before >= 0).astype(np.int32)
         self._pair(at, before[at])
 
     def counts(self) -> np.ndarray:
@@ -230,8 +232,8 @@ class Block:
         order = shared[np.argsort(key[shared], kind="stable")]
         lengths = np.diff(begins, append=len(self.pairs))[order]
         pairs = np.arange(lengths.sum()) + np.repeat(begins[order] - np.cumsum(lengths) + lengths, lengths)
-        of_pair = np.repeat(np.arange(len(own)), np.diff(first, append=len(self.pairs)))
-        return Contexts(alone[own], key[order], owner[order], lengths, pairs, of_pair)
+        of_pair = np.repeat(np.arange(len(own), dtype=np.int32), np.diff(first, append=len(self.pairs)))
+        return Contexts(occurs, alone[own], key[order], owner[order], lengths, pairs, of_pair)
 
 
 def _sent(blocks: DataFrame, send: Callable[[dict], Iterator[dict]], schema: str) -> DataFrame:
@@ -319,22 +321,21 @@ def levels(row: dict, model: Model) -> Iterator[Level]:
         yield Level(block, known, alone, of_token, shorter, contexts, answers)
 
 
-def _context_sums(level: Level, discount: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every context of a block: its occurrences, the occurrences that discounts set free, and those
-    that its words keep after the context without its first word."""
+def _context_sums(level: Level, discount: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every context of a block: the occurrences that discounts set free, and those that its words
+    keep after the context without its first word."""
     contexts = level.contexts
     own = np.flatnonzero(contexts.alone[contexts.of_pair] & (level.known > 0))
     counts, of_own = level.known[own], contexts.of_pair[own]
-    weights = counts, counts - _discounted(counts, discount), _discounted(level.shorter[own], shorter)
+    weights = counts - _discounted(counts, discount), _discounted(level.shorter[own], shorter)
     here = [np.bincount(of_own, x, len(contexts.alone)) for x in weights]
-    sums, free, kept = ([np.empty(0)] for _ in range(3))
+    free, kept = [np.empty(0)], [np.empty(0)]
     for answer in level.answers or []:
-        occurs, more = _unpack(answer["sums"], "i8").reshape(2, -1)
         often, often_shorter = _unpack(answer["rare"], "i4").reshape(2, DISCOUNTED, -1)
-        sums.append(occurs)
-        free.append(sum(x * n for x, n in zip((1 - discount[1:]) * RARE, often, strict=True)))
-        kept.append(sum((x * n for x, n in zip(shorter[1:] * RARE, often_shorter, strict=True)), more))
-    answered = (np.bincount(contexts.owners, np.concatenate(x), len(contexts.alone)) for x in (sums, free, kept))
+        kinds = _unpack(answer["kinds"], "i4")
+        free.append(((1 - discount[1:]) * RARE @ often)[kinds])
+        kept.append((shorter[1:] * RARE @ often_shorter)[kinds] + _unpack(answer["more"], "i8"))
+    answered = (np.bincount(contexts.owners, np.concatenate(x), len(contexts.alone)) for x in (free, kept))
     return tuple(x + y for x, y in zip(here, answered, strict=True))
 
 
@@ -349,8 +350,8 @@ def token_chances(row: dict, model: Model) -> tuple[Block, np.ndarray]:
             shorter = model.level.discount
             continue
         discount = model.discounts[length - 2]
-        of_pair = level.contexts.of_pair
-        occurs, freed, kept = _context_sums(level, discount, shorter)
+        of_pair, occurs = level.contexts.of_pair, level.contexts.occurs
+        freed, kept = _context_sums(level, discount, shorter)
         first = np.flatnonzero(np.diff(of_pair, prepend=-1))
         covered = kept / room[block.first[first]]
         # Where every word followed too often to be discounted, one more occurrence makes room.
@@ -369,10 +370,9 @@ def count_pairs(blocks: DataFrame, model: Model) -> DataFrame:
     """Training counts, over all blocks, of each block's n-grams one word longer than those ``model`` has.
 
     Only n-grams whose context other blocks have too are sent; of the rest, each block sends the statistics.
-    Rows of block, part and packed columns: totals and ``alone``, in n-gram order; ``sums``, for every context its
-    occurrences and the sum of ``more``; ``rare``, how many words followed it 1 to 5 times, and how many of all
-    that followed it have 1 to 5 occurrences after the context without its first word. ``more`` is
-    that number for all others. ``stats`` as for words.
+    Rows of block, part and packed columns: totals and ``alone``, in n-gram order; ``kinds``, the column of
+    ``rare`` for every context: how many words followed it 1 to 5 times, and how many of all that followed it have
+    1 to 5 occurrences after the context without its first word; ``more``, the sum of these occurrences for all others. ``stats`` as for words.
     """
     single = not model.discounts
 
@@ -414,22 +414,32 @@ def count_pairs(blocks: DataFrame, model: Model) -> DataFrame:
         owner, own = owner[first[seen]], totals[seen]
         shorter = np.concatenate([_unpack(x, "i8") for x in group["shorter"]])[first[seen]]
         n = int(context.max(initial=-1)) + 1
-        sums = np.column_stack([np.bincount(owner, own, n), np.bincount(owner, np.where(shorter > DISCOUNTED, shorter, 0), n)]).astype(np.int64)[context]
-        rare = np.column_stack([np.bincount(owner[x == r], minlength=n) for x in (own, shorter) for r in RARE]).astype(np.int32)[context]
+        more = np.bincount(owner, np.where(shorter > DISCOUNTED, shorter, 0), n).astype(np.int64)[context]
+        rare = np.column_stack([np.bincount(owner[x == r], minlength=n) for x in (own, shorter) for r in RARE]).astype(np.int32)
+        # Few kinds of contexts make up most of them.
+        kind = rare.astype(np.uint64) @ mix(np.arange(1, 2 * DISCOUNTED + 1, dtype=np.uint64))
+
+        def kinds(contexts: np.ndarray) -> tuple[bytes, bytes]:
+            _, first, place, often = np.unique(kind[contexts], return_index=True, return_inverse=True, return_counts=True)
+            order = np.argsort(-often, kind="stable")
+            return _pack(rare[contexts[first[order]]].T), _pack(np.argsort(order)[place].astype(np.int32))
+
         stats = sum(group["stats"].dropna(), _statistics(own)).tolist()
         pair_ends = np.cumsum([int(x.sum()) for x in lengths])[:-1]
         context_ends = np.cumsum([len(x) for x in lengths])[:-1]
+        tables, places = zip(*[kinds(x) for x in np.split(context, context_ends)], strict=True)
         return group[["block", "part"]].assign(
             totals=[_pack(x) for x in np.split(totals[place], pair_ends)],
             alone=[_pack(x) for x in np.split((blocks_with == 1).astype(np.uint8)[place], pair_ends)],
-            sums=[_pack(x.T) for x in np.split(sums, context_ends)],
-            rare=[_pack(x.T) for x in np.split(rare, context_ends)],
+            more=[_pack(x) for x in np.split(more, context_ends)],
+            rare=tables,
+            kinds=places,
             stats=[stats] + [None] * (len(group) - 1),
         )
 
     packed = "contexts binary, lengths binary, following binary, counts binary, shorter binary"
     rows = _sent(blocks, send, f"block long, part long, {packed}, stats array<long>")
-    schema = "block long, part long, totals binary, alone binary, sums binary, rare binary, stats array<long>"
+    schema = "block long, part long, totals binary, alone binary, more binary, rare binary, kinds binary, stats array<long>"
     return rows.groupBy("part").applyInPandas(merge, schema)
 
 
@@ -509,7 +519,7 @@ def text_scores(docs: DataFrame, learn: Column, order: int = ORDER) -> DataFrame
         blocks, (*counts, total, distinct) = _answered(blocks, count_words(blocks, bits[0]), "word_totals", ["totals", "alone", "numbers"], tables)
         model = Model(WordLevel(np.array(counts), int(total), int(distinct)), [], bits[1])
         for length in range(2, order + 1):
-            blocks, stats = _answered(blocks, count_pairs(blocks, model), f"totals_{length}", ["totals", "alone", "sums", "rare"], tables)
+            blocks, stats = _answered(blocks, count_pairs(blocks, model), f"totals_{length}", ["totals", "alone", "more", "rare", "kinds"], tables)
             model = model._replace(discounts=[*model.discounts, good_turing(stats[:-2])])
         schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
         return reliable_checkpoint(_sent(blocks, lambda row: evaluate(row, model), schema))
