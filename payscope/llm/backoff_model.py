@@ -34,8 +34,8 @@ from payscope.llm.words import mix, text_slices, word_hashes
 from payscope.session import brief_shuffles, reliable_checkpoint
 
 ORDER = 3
-BLOCK_WORDS = 1_000_000
-PART_ENTRIES = 1_500_000
+BLOCK_WORDS = 800_000
+PART_ENTRIES = 1_000_000
 DISCOUNTED = 5  # higher counts are trusted as they are
 RARE = np.arange(1, DISCOUNTED + 1)
 END, START = np.uint64(1), np.uint64(2)
