@@ -75,9 +75,10 @@ def audit_thresholds(df: DataFrame, partition_col: str = "STAGE5_PARTITION") ->
     )
 
 
-def audit_tiers(df: DataFrame, partition_col: str = "STAGE5_PARTITION") -> DataFrame:
+def audit_tiers(df: DataFrame, partition_col: str = "STAGE5_PARTITION", thresholds: DataFrame | None = None) -> DataFrame:
+    """Tiers by ``thresholds``, a row from :func:`audit_thresholds`; by default that of ``df`` itself."""
     score = F.col("STAGE6_ENSEMBLE_RISK_SCORE")
-    thr = audit_thresholds(df, partition_col)
+    thr = audit_thresholds(df, partition_col) if thresholds is None else thresholds
     scored = score.isNotNull()
     tier = (
         F.when(~scored, "not_scored")

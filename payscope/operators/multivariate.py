@@ -36,45 +36,65 @@ def repair_partition(df: DataFrame, out: str = "STAGE5_PARTITION") -> DataFrame:
     ).drop("_src", "_src_part")
 
 
-def forest_risk(df: DataFrame, min_pool: int = MIN_SEGMENT_POOL) -> DataFrame:
-    """Add STAGE5_* calibration columns to a frame with STAGE5_IF_RAW_ANOMALY_SCORE.
-
-    Needs HCPCS_CD_1, kmeans_cluster, STAGE5_MODEL_SOURCE, the labels and
-    MODEL_PARTITION / SOURCE_CLAIM_LINE_ID for the partition repair.
-    """
-    x = repair_partition(df).withColumns(
+def with_forest_keys(df: DataFrame) -> DataFrame:
+    """``df`` with STAGE5_CLUSTER_KEY, STAGE5_MISSING_HCPCS_FLAG and the raw outlier score without NaN (``_raw``)."""
+    return df.withColumns(
         {
             "STAGE5_CLUSTER_KEY": F.trim(F.col("kmeans_cluster")),
             "STAGE5_MISSING_HCPCS_FLAG": F.when(missing_procedure("HCPCS_CD_1"), 1).otherwise(0),
             "_raw": nan_to_null("STAGE5_IF_RAW_ANOMALY_SCORE"),
         }
     )
+
+
+def score_pools(df: DataFrame) -> tuple[DataFrame, str]:
+    """(_rk, _raw) of the clean scores that risks are ranked against, and whether they are ``holdout`` or ``training`` lines.
+
+    ``df`` carries the columns of :func:`with_forest_keys` and STAGE5_PARTITION. Without clean holdout lines all clean lines
+    count. Every score is in the pool ``g``; scores of a segment's own forest are in that of the segment as well.
+    """
+    clean = df.where(clean_original() & (F.col("STAGE5_MISSING_HCPCS_FLAG") == 0) & F.col("_raw").isNotNull())
+    pool, name = clean.where(F.col("STAGE5_PARTITION") == "holdout"), "holdout"
+    if pool.isEmpty():
+        pool, name = clean, "training"
+    own = F.when(F.col("STAGE5_MODEL_SOURCE") == "cluster_specific", F.concat(F.lit("c:"), F.col("STAGE5_CLUSTER_KEY")))
+    return pool.select(F.explode(F.array(own, F.lit("g"))).alias("_rk"), "_raw").where("_rk IS NOT NULL"), name
+
+
+def forest_risk(df: DataFrame, min_pool: int = MIN_SEGMENT_POOL) -> DataFrame:
+    """Add STAGE5_* calibration columns to a frame with STAGE5_IF_RAW_ANOMALY_SCORE.
+
+    Needs HCPCS_CD_1, kmeans_cluster, STAGE5_MODEL_SOURCE, the labels and
+    MODEL_PARTITION / SOURCE_CLAIM_LINE_ID for the partition repair.
+    """
+    x = with_forest_keys(repair_partition(df))
+    return apply_score_pools(x, *score_pools(x), min_pool)
+
+
+def apply_score_pools(df: DataFrame, pools: DataFrame, pool_name: str, min_pool: int = MIN_SEGMENT_POOL, weight: str | None = None) -> DataFrame:
+    """Risk, tier and flag of lines with :func:`with_forest_keys` columns, from the pools of :func:`score_pools`.
+
+    A score of ``pools`` counts as often as its ``weight`` column says, or once. Labels and partitions of the lines are not read.
+    """
     key = F.col("STAGE5_CLUSTER_KEY")
     present = F.col("STAGE5_MISSING_HCPCS_FLAG") == 0
-    clean = x.where(clean_original() & present & F.col("_raw").isNotNull())
-    pool, pool_name = clean.where(F.col("STAGE5_PARTITION") == "holdout"), "holdout"
-    if pool.isEmpty():
-        pool, pool_name = clean, "training"
-    own_source = F.col("STAGE5_MODEL_SOURCE") == "cluster_specific"
+    own_source = F.coalesce(F.col("STAGE5_MODEL_SOURCE") == "cluster_specific", F.lit(False))
     big = (
-        pool.where(own_source)
-        .groupBy("STAGE5_CLUSTER_KEY")
-        .count()
-        .where(F.col("count") > min_pool)
-        .select("STAGE5_CLUSTER_KEY", F.lit(True).alias("_own_pool"))
+        pools.where(F.col("_rk") != "g")
+        .groupBy(F.col("_rk").alias("_own"))
+        .agg(F.sum(F.col(weight) if weight else F.lit(1)).alias("_n"))
+        .where(F.col("_n") > min_pool)
+        .select("_own", F.lit(True).alias("_own_pool"))
     )
-    x = x.join(big, ["STAGE5_CLUSTER_KEY"], "left")
+    x = df.join(big, F.concat(F.lit("c:"), key) == F.col("_own"), "left").drop("_own")
     uses_own = own_source & F.coalesce(F.col("_own_pool"), F.lit(False))
     # Lines without a score have no rank to look up; keys of their own spread them.
     alone = F.when(F.col("_raw").isNull(), F.xxhash64("CLAIM_LINE_ID").cast("string"))
     x = x.withColumn("_rk", F.coalesce(alone, F.when(uses_own, F.concat(F.lit("c:"), key)).otherwise(F.lit("g"))))
 
-    calib = pool.where(own_source).select(F.concat(F.lit("c:"), key).alias("_rk"), "_raw").unionByName(
-        pool.select(F.lit("g").alias("_rk"), "_raw")
-    )
     scorable = present & F.col("_raw").isNotNull()
     probes = x.where(scorable).select("_rk", "_raw")
-    ranks = empirical_rank_table(probes, calib, "_rk", "_raw", "_risk", mode="mean")
+    ranks = empirical_rank_table(probes, pools, "_rk", "_raw", "_risk", mode="mean", weight=weight)
     x = x.join(ranks, ["_rk", "_raw"], "left")
 
     risk = F.col("_risk")

@@ -14,7 +14,7 @@ whole segment in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payscope.functions.columns import clean_original
@@ -29,6 +29,14 @@ SCENARIO_TYPES = ["extreme_payment_deviation", "moderate_payment_deviation", "du
 SURGE_WEIGHT, RESIDUAL_WEIGHT = 0.70, 0.30
 MIN_SEGMENT_CALIBRATION = 30
 
+# Scope of the calibration values of all segments together; a segment's own scope is "c:" and its key.
+EVERYONE = "g"
+THRESHOLDS = ["surge_p95", "surge_p99", "residual_p90", "residual_p95"]
+
+
+def _segment_scope() -> Column:
+    return F.concat(F.lit("c:"), F.col("STAGE4_CLUSTER_KEY"))
+
 
 def deviation_signals(df: DataFrame) -> DataFrame:
     """Residual, absolute residual, surge ratio, ratio and zero flag vs EXPECTED_PMT_FINAL."""
@@ -84,57 +92,71 @@ def calibration_rows(df: DataFrame) -> DataFrame:
     )
 
 
-def price_thresholds(
-    df: DataFrame, min_calibration: int = MIN_SEGMENT_CALIBRATION, approx: bool = False
-) -> DataFrame:
-    """Per STAGE4_CLUSTER_KEY with an eligible row: calibration size, source, four thresholds.
+def calibration_values(df: DataFrame) -> DataFrame:
+    """(signal, scope, value): what thresholds and ranks compare with, from the clean holdout lines of ``df``.
+
+    Signals are ``surge`` and ``residual``. Each value counts in the scope of its segment and in that of all lines.
+    ``df`` carries the columns of :func:`with_price_keys`.
+    """
+    signals = {"surge": "RELATIVE_SURGE_RATIO_FINAL", "residual": "STAGE4_POSITIVE_PAYMENT_RESIDUAL"}
+    entries = [
+        F.struct(F.lit(signal).alias("signal"), scope.alias("scope"), F.col(column).alias("value"))
+        for signal, column in signals.items()
+        for scope in (_segment_scope(), F.lit(EVERYONE))
+    ]
+    return calibration_rows(df).select(F.explode(F.array(*entries)).alias("_e")).select("_e.*").where("scope IS NOT NULL")
+
+
+def scope_thresholds(values: DataFrame, approx: bool = False) -> DataFrame:
+    """Per scope of ``values``: calibration size and the four thresholds.
 
-    ``df`` carries deviation signals and STAGE4_CLUSTER_KEY / STAGE4_POSITIVE_PAYMENT_RESIDUAL.
     ``approx`` uses one-pass approximate percentiles (rank error 0.001) instead of exact ones.
     """
-    key = "STAGE4_CLUSTER_KEY"
-    cal = calibration_rows(df)
-    stacked = cal.select(key, F.lit("S").alias("_m"), F.col("RELATIVE_SURGE_RATIO_FINAL").alias("_v")).unionByName(
-        cal.select(key, F.lit("P").alias("_m"), F.col("STAGE4_POSITIVE_PAYMENT_RESIDUAL").alias("_v"))
-    )
-    probs = {"q90": 0.90, "q95": 0.95, "q99": 0.99}
-    if approx:
-        per_key = approx_group_percentiles(stacked, ["_m", key], "_v", probs, count_col="_n")
-        overall = approx_group_percentiles(stacked, ["_m"], "_v", probs, count_col="_n")
-    else:
-        per_key = group_percentiles(stacked, ["_m", key], "_v", probs, count_col="_n")
-        overall = group_percentiles(stacked, ["_m"], "_v", probs, count_col="_n")
-
-    def pick(frame, m, q):
-        return F.max(F.when(F.col("_m") == m, F.col(q)))
-
-    seg = per_key.groupBy(key).agg(
-        F.max(F.when(F.col("_m") == "S", F.col("_n"))).alias("calibration_rows"),
-        pick(per_key, "S", "q95").alias("_s95"),
-        pick(per_key, "S", "q99").alias("_s99"),
-        pick(per_key, "P", "q90").alias("_r90"),
-        pick(per_key, "P", "q95").alias("_r95"),
-    )
-    glob = overall.agg(
-        pick(overall, "S", "q95").alias("_gs95"),
-        pick(overall, "S", "q99").alias("_gs99"),
-        pick(overall, "P", "q90").alias("_gr90"),
-        pick(overall, "P", "q95").alias("_gr95"),
+    percentiles = approx_group_percentiles if approx else group_percentiles
+    each = percentiles(values, ["signal", "scope"], "value", {"q90": 0.90, "q95": 0.95, "q99": 0.99}, count_col="_n")
+
+    def pick(signal: str, c: str):
+        return F.max(F.when(F.col("signal") == signal, F.col(c)))
+
+    return each.groupBy("scope").agg(
+        pick("surge", "_n").cast("long").alias("calibration_rows"),
+        pick("surge", "q95").alias("surge_p95"),
+        pick("surge", "q99").alias("surge_p99"),
+        pick("residual", "q90").alias("residual_p90"),
+        pick("residual", "q95").alias("residual_p95"),
     )
-    keys = df.where(F.col("PRICE_SIGNAL_ELIGIBLE")).select(key).distinct()
+
+
+def _with_thresholds(df: DataFrame, thresholds: DataFrame, min_calibration: int) -> DataFrame:
+    """``df`` with the thresholds of its segment, or those of all lines where the segment has too few calibration rows."""
     own = F.coalesce(F.col("calibration_rows"), F.lit(0)) >= min_calibration
+    segments = thresholds.where(F.col("scope") != EVERYONE).select(F.col("scope").alias("_scope"), "calibration_rows", *[F.col(c).alias(f"_own_{c}") for c in THRESHOLDS])
+    # One row even without any calibration row, so that no line is lost.
+    everyone = thresholds.where(F.col("scope") == EVERYONE).agg(*[F.max(c).alias(f"_all_{c}") for c in THRESHOLDS])
     return (
-        keys.join(seg, [key], "left")
-        .crossJoin(F.broadcast(glob))
-        .select(
-            key,
-            F.coalesce(F.col("calibration_rows"), F.lit(0)).cast("long").alias("calibration_rows"),
-            F.when(own, "cluster_holdout").otherwise("global_holdout_fallback").alias("threshold_source"),
-            F.when(own, F.col("_s95")).otherwise(F.col("_gs95")).alias("surge_p95"),
-            F.when(own, F.col("_s99")).otherwise(F.col("_gs99")).alias("surge_p99"),
-            F.when(own, F.col("_r90")).otherwise(F.col("_gr90")).alias("residual_p90"),
-            F.when(own, F.col("_r95")).otherwise(F.col("_gr95")).alias("residual_p95"),
+        df.join(segments, _segment_scope() == F.col("_scope"), "left")
+        .crossJoin(F.broadcast(everyone))
+        .withColumns(
+            {
+                "calibration_rows": F.coalesce(F.col("calibration_rows"), F.lit(0)).cast("long"),
+                "threshold_source": F.when(own, "cluster_holdout").otherwise("global_holdout_fallback"),
+                **{c: F.when(own, F.col(f"_own_{c}")).otherwise(F.col(f"_all_{c}")) for c in THRESHOLDS},
+            }
         )
+        .drop("_scope", *[f"_{s}_{c}" for s in ("own", "all") for c in THRESHOLDS])
+    )
+
+
+def price_thresholds(
+    df: DataFrame, min_calibration: int = MIN_SEGMENT_CALIBRATION, approx: bool = False
+) -> DataFrame:
+    """Per STAGE4_CLUSTER_KEY with an eligible row: calibration size, source, four thresholds.
+
+    ``df`` carries the columns of :func:`with_price_keys`.
+    """
+    keys = df.where(F.col("PRICE_SIGNAL_ELIGIBLE")).select("STAGE4_CLUSTER_KEY").distinct()
+    return _with_thresholds(keys, scope_thresholds(calibration_values(df), approx), min_calibration).select(
+        "STAGE4_CLUSTER_KEY", "calibration_rows", "threshold_source", *THRESHOLDS
     )
 
 
@@ -151,41 +173,44 @@ def with_price_keys(df: DataFrame) -> DataFrame:
 
 
 def price_risk(df: DataFrame, min_calibration: int = MIN_SEGMENT_CALIBRATION) -> DataFrame:
-    """Add the STAGE4_* price-risk columns to a frame with deviation signals."""
-    key = "STAGE4_CLUSTER_KEY"
+    """Add the STAGE4_* price-risk columns to a frame with deviation signals, calibrated on its own clean holdout lines."""
     x = with_price_keys(df)
-    thr = price_thresholds(x, min_calibration)
-    x = x.join(thr, [key], "left")
-    own = F.col("threshold_source") == "cluster_holdout"
-    rank_key = F.when(own, F.concat(F.lit("c:"), F.col(key))).otherwise(F.lit("g"))
-    x = x.withColumn("_rk", rank_key)
+    values = calibration_values(x)
+    return apply_price_calibration(x, scope_thresholds(values), values, min_calibration).withColumn(
+        "IS_STAGE4_PRICE_SCENARIO", F.when(F.col("SCENARIO_TYPE").isin(PRICE_SCENARIOS), 1).otherwise(0)
+    )
 
-    cal = calibration_rows(x)
+
+def apply_price_calibration(
+    df: DataFrame, thresholds: DataFrame, values: DataFrame, min_calibration: int = MIN_SEGMENT_CALIBRATION, weight: str | None = None
+) -> DataFrame:
+    """Price-risk columns of lines with :func:`with_price_keys` columns, from a calibration made before.
+
+    ``thresholds`` come from :func:`scope_thresholds`, ``values`` from :func:`calibration_values`; each value
+    counts as often as its ``weight`` column says, or once. Labels and partitions of the lines are not read.
+    """
+    x = _with_thresholds(df, thresholds, min_calibration)
+    scope = F.when(F.col("threshold_source") == "cluster_holdout", _segment_scope()).otherwise(F.lit(EVERYONE))
     surge, pos = F.col("RELATIVE_SURGE_RATIO_FINAL"), F.col("STAGE4_POSITIVE_PAYMENT_RESIDUAL")
-    calib = None
-    for m, v in (("S", surge), ("P", pos)):
-        part = cal.select(F.concat(F.lit(m + "|c:"), F.col(key)).alias("_k"), v.alias("_v")).unionByName(
-            cal.select(F.lit(m + "|g").alias("_k"), v.alias("_v"))
-        )
-        calib = part if calib is None else calib.unionByName(part)
+    # Lines without a surge ratio have no partner. Most have no positive residual either: nothing ranks below 0. Keys of their own spread them.
+    alone = F.xxhash64("CLAIM_LINE_ID").cast("string")
+    x = x.withColumns(
+        {
+            "_ks": F.when(surge.isNotNull(), F.concat(F.lit("surge|"), scope)).otherwise(alone),
+            "_kp": F.when(pos > 0, F.concat(F.lit("residual|"), scope)).otherwise(alone),
+        }
+    )
     eligible_rows = x.where(F.col("PRICE_SIGNAL_ELIGIBLE"))
-    probes = eligible_rows.select(F.concat(F.lit("S|"), F.col("_rk")).alias("_k"), surge.alias("_v")).unionByName(
-        eligible_rows.where(pos > 0).select(F.concat(F.lit("P|"), F.col("_rk")).alias("_k"), pos.alias("_v"))
+    probes = eligible_rows.select(F.col("_ks").alias("_k"), surge.alias("value")).unionByName(
+        eligible_rows.where(pos > 0).select(F.col("_kp").alias("_k"), pos.alias("value"))
     )
-    ranks = empirical_rank_table(probes, calib, "_k", "_v", "_pct", mode="left")
+    keyed = values.withColumn("_k", F.concat_ws("|", "signal", "scope"))
+    ranks = empirical_rank_table(probes, keyed, "_k", "value", "_pct", mode="left", weight=weight)
     rs = ranks.select(
-        F.col("_k").alias("_ks"), F.col("_v").alias("RELATIVE_SURGE_RATIO_FINAL"), F.col("_pct").alias("_pct_s")
+        F.col("_k").alias("_ks"), F.col("value").alias("RELATIVE_SURGE_RATIO_FINAL"), F.col("_pct").alias("_pct_s")
     )
     rp = ranks.select(
-        F.col("_k").alias("_kp"), F.col("_v").alias("STAGE4_POSITIVE_PAYMENT_RESIDUAL"), F.col("_pct").alias("_pct_p")
-    )
-    x = x.withColumns(
-        {
-            # Lines without a surge ratio have no partner either.
-            "_ks": F.when(surge.isNotNull(), F.concat(F.lit("S|"), F.col("_rk"))).otherwise(F.xxhash64("CLAIM_LINE_ID").cast("string")),
-            # Most lines have no positive residual. Nothing ranks below 0, so they need no partner and are spread.
-            "_kp": F.when(pos > 0, F.concat(F.lit("P|"), F.col("_rk"))).otherwise(F.xxhash64("CLAIM_LINE_ID").cast("string")),
-        }
+        F.col("_k").alias("_kp"), F.col("value").alias("STAGE4_POSITIVE_PAYMENT_RESIDUAL"), F.col("_pct").alias("_pct_p")
     )
     x = x.join(rs, ["_ks", "RELATIVE_SURGE_RATIO_FINAL"], "left").join(
         rp, ["_kp", "STAGE4_POSITIVE_PAYMENT_RESIDUAL"], "left"
@@ -218,13 +243,9 @@ def price_risk(df: DataFrame, min_calibration: int = MIN_SEGMENT_CALIBRATION) ->
             "STAGE4_APPLIED_SURGE_P99": only_eligible(F.col("surge_p99")),
             "STAGE4_APPLIED_RESIDUAL_P90": only_eligible(F.col("residual_p90")),
             "STAGE4_APPLIED_RESIDUAL_P95": only_eligible(F.col("residual_p95")),
-            "IS_STAGE4_PRICE_SCENARIO": F.when(F.col("SCENARIO_TYPE").isin(PRICE_SCENARIOS), 1).otherwise(0),
         }
     ).withColumn("STAGE4_PRICE_FLAG", F.when(F.col("STAGE4_PRICE_TIER").isin("elevated", "extreme"), 1).otherwise(0))
-    return out.drop(
-        "_rk", "_ks", "_kp", "_pct_s", "_pct_p", "calibration_rows", "threshold_source",
-        "surge_p95", "surge_p99", "residual_p90", "residual_p95",
-    )
+    return out.drop("_ks", "_kp", "_pct_s", "_pct_p", "calibration_rows", "threshold_source", *THRESHOLDS)
 
 
 def threshold_violations(table: DataFrame) -> DataFrame:

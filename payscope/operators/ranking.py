@@ -147,9 +147,12 @@ def empirical_rank_table(
     value: str,
     out: str,
     mode: str = "left",
+    weight: str | None = None,
 ) -> DataFrame:
     """Rank of every distinct (key, value) of ``probes`` against ``calibration``.
 
+    A calibration row counts once, or as often as its ``weight`` column says.
+
     mode ``left``: share of calibration values strictly below the value.
     mode ``mean``: (below + at_or_below + [at_or_below > below]) / (2 n), the
     usual percentile-of-score rule. Keys without calibration values get no row.
@@ -159,13 +162,14 @@ def empirical_rank_table(
     """
     if mode not in ("left", "mean"):
         raise ValueError(f"unknown rank mode {mode!r}")
-    def pairs(df: DataFrame, weight: int) -> DataFrame:
+
+    def pairs(df: DataFrame, times: Column, probe: int) -> DataFrame:
         known = df.where(F.col(value).isNotNull() & F.col(key).isNotNull())
-        return known.select(key, value, F.lit(weight).cast("long").alias("_er_c"), F.lit(1 - weight).alias("_er_probe"))
+        return known.select(key, value, times.cast("long").alias("_er_c"), F.lit(probe).alias("_er_probe"))
 
     counts = (
-        pairs(calibration, 1)
-        .unionByName(pairs(probes, 0))
+        pairs(calibration, F.col(weight) if weight else F.lit(1), 0)
+        .unionByName(pairs(probes, F.lit(0), 1))
         .groupBy(key, value)
         .agg(F.sum("_er_c").alias("_er_eq"), F.max("_er_probe").alias("_er_probe"))
     )

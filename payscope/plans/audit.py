@@ -77,8 +77,8 @@ def _outside(c: str, high: float):
     return F.col(c).isNotNull() & ((F.col(c) < 0) | (F.col(c) > high))
 
 
-def audit_stage_rules(df: DataFrame) -> DataFrame:
-    """(rule, violations) checks of a finished audit-priority table."""
+def audit_line_rules(df: DataFrame) -> DataFrame:
+    """(rule, violations) checks of an audit-priority table that look at single lines."""
     score = F.col("STAGE6_ENSEMBLE_RISK_SCORE")
     routed = F.col("STAGE6_DATA_QUALITY_REVIEW")
     present = F.col("STAGE5_MISSING_HCPCS_FLAG") == 0
@@ -96,6 +96,12 @@ def audit_stage_rules(df: DataFrame) -> DataFrame:
             "stage4_and_stage5", "stage4_only", "stage5_only", "not_scored"
         ),
     }
+    return _rules(df, cond)
+
+
+def audit_stage_rules(df: DataFrame) -> DataFrame:
+    """(rule, violations) checks of an audit-priority table that was calibrated on its own lines."""
+    routed = F.col("STAGE6_DATA_QUALITY_REVIEW")
     calibrated = df.where(clean_original() & (F.col("STAGE5_PARTITION") == "holdout") & ~routed)
     thresholds = {
         "price_threshold_not_of_clean_holdout": threshold_violations(df),
@@ -104,7 +110,7 @@ def audit_stage_rules(df: DataFrame) -> DataFrame:
             calibrated, "STAGE6_THRESHOLD_SOURCE", "STAGE6_ENSEMBLE_RISK_SCORE", "audit_p95", 0.95
         ),
     }
-    return _rules(df, cond).unionByName(checks.rule_table(thresholds))
+    return audit_line_rules(df).unionByName(checks.rule_table(thresholds))
 
 
 def audit_priority_stage(scored: DataFrame, parquet_path: str | None = None, csv_path: str | None = None) -> DataFrame:
