@@ -35,7 +35,7 @@ from payscope.session import brief_shuffles, reliable_checkpoint
 
 ORDER = 3
 BLOCK_WORDS = 800_000
-PART_ENTRIES = 1_000_000
+PART_ENTRIES = 900_000
 DISCOUNTED = 5  # higher counts are trusted as they are
 RARE = np.arange(1, DISCOUNTED + 1)
 END, START = np.uint64(1), np.uint64(2)
@@ -150,9 +150,9 @@ def text_blocks(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def _segments(hashes: np.ndarray, bits: int) -> Iterator[tuple[int, int, int]]:
-    """(partition, begin, end) of the runs of sorted hashes that share their first ``bits`` bits."""
-    parts = (hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(hashes), np.int64)
+def _segments(hashes: np.ndarray, n_parts: int) -> Iterator[tuple[int, int, int]]:
+    """(partition, begin, end) of the runs of sorted hashes in each of ``n_parts`` equal ranges."""
+    parts = ((hashes >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)).astype(np.int64)
     begins = np.flatnonzero(np.diff(parts, prepend=-1))
     yield from zip(parts[begins].tolist(), begins.tolist(), np.append(begins, len(parts))[1:].tolist(), strict=True)
 
@@ -247,7 +247,7 @@ def _sent(blocks: DataFrame, send: Callable[[dict], Iterator[dict]], schema: str
     return blocks.mapInArrow(run, schema)
 
 
-def count_words(blocks: DataFrame, bits: int) -> DataFrame:
+def count_words(blocks: DataFrame, n_parts: int) -> DataFrame:
     """Training counts of the words of each block over all blocks.
 
     Rows of block, part, totals, ``alone`` (1 for words of one block only) and numbers (packed, in
@@ -259,7 +259,7 @@ def count_words(blocks: DataFrame, bits: int) -> DataFrame:
         words, sizes = _unpack_sorted(row["words"]), row["sizes"]
         tokens = _unpack(row["tokens"], "i4")[np.repeat(np.array(row["learn"], bool), sizes)]
         counts = np.bincount(tokens, minlength=len(words))
-        for part, a, b in _segments(words, bits):
+        for part, a, b in _segments(words, n_parts):
             yield {"block": row["block"], "part": part, "words": _pack_sorted(words[a:b]), "counts": _pack(counts[a:b])}
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
@@ -271,7 +271,7 @@ def count_words(blocks: DataFrame, bits: int) -> DataFrame:
         alone = (np.bincount(place) == 1).astype(np.uint8)
         ends = np.cumsum([len(w) for w in own])[:-1]
         numbers = np.empty(len(totals), np.int64)
-        numbers[np.argsort(-totals, kind="stable")] = (np.arange(len(totals)) << bits) + group["part"].iloc[0]
+        numbers[np.argsort(-totals, kind="stable")] = np.arange(len(totals)) * n_parts + group["part"].iloc[0]
         packed = {name: [_pack(x) for x in np.split(values[place], ends)] for name, values in (("totals", totals), ("alone", alone), ("numbers", numbers))}
         return group[["block", "part"]].assign(**packed, stats=[_statistics(totals).tolist()] + [None] * (len(group) - 1))
 
@@ -284,7 +284,7 @@ class Model(NamedTuple):
 
     level: WordLevel
     discounts: list[np.ndarray]
-    bits: int  # of the hashes that tell where n-grams are counted
+    n_parts: int  # partitions that count n-grams
 
 
 class Level(NamedTuple):
@@ -387,7 +387,18 @@ def count_pairs(blocks: DataFrame, model: Model) -> DataFrame:
         counts, following = counts[contexts.pairs], block.pairs[contexts.pairs] % len(block.words)
         shorter = level.of_token[block.first][contexts.pairs]
         numbers = _unpack_all(row["word_totals"], "numbers")
-        for part, a, b in list(_segments(contexts.keys, model.bits)) or [(0, 0, 0)]:
+        by_number = np.argsort(numbers)
+        place = np.argsort(by_number)
+
+        def packed_shorter(own: slice) -> bytes:
+            if not single:
+                return _pack(shorter[own])
+            # The counts of single words: once for each word, in the order of their numbers, in which they fall.
+            there = np.zeros(len(numbers), bool)
+            there[place[following[own]]] = True
+            return _pack(level.known[by_number[there]])
+
+        for part, a, b in list(_segments(contexts.keys, model.n_parts)) or [(0, 0, 0)]:
             own = slice(ends[a], ends[b])
             yield {
                 "block": row["block"],
@@ -396,7 +407,7 @@ def count_pairs(blocks: DataFrame, model: Model) -> DataFrame:
                 "lengths": _pack(contexts.lengths[a:b].astype(np.int32)),
                 "following": _pack(numbers[following[own]]),
                 "counts": _pack(counts[own].astype(np.int32)),
-                "shorter": _pack(shorter[own]),
+                "shorter": packed_shorter(own),
                 "stats": stats,
             }
             stats = None
@@ -405,14 +416,18 @@ def count_pairs(blocks: DataFrame, model: Model) -> DataFrame:
         lengths = [_unpack(x, "i4") for x in group["lengths"]]
         contexts = np.concatenate([_unpack_sorted(x) for x in group["contexts"]])
         _, context = np.unique(contexts, return_inverse=True)
-        following = np.concatenate([_unpack(x, "u8") for x in group["following"]])
+        following = [_unpack(x, "u8") for x in group["following"]]
+        shorter = [_unpack(x, "i8") for x in group["shorter"]]
+        if single:
+            shorter = [counts[np.unique(words, return_inverse=True)[1]] for counts, words in zip(shorter, following, strict=True)]
+        following, shorter = np.concatenate(following), np.concatenate(shorter)
         owner = np.repeat(context, np.concatenate(lengths))
         _, first, place, blocks_with = np.unique(mix(following ^ mix(owner.astype(np.uint64))), return_index=True, return_inverse=True, return_counts=True)
         del following
         totals = np.bincount(place, np.concatenate([_unpack(x, "i4") for x in group["counts"]])).astype(np.int64)
         seen = np.flatnonzero(totals)
         owner, own = owner[first[seen]], totals[seen]
-        shorter = np.concatenate([_unpack(x, "i8") for x in group["shorter"]])[first[seen]]
+        shorter = shorter[first[seen]]
         n = int(context.max(initial=-1)) + 1
         more = np.bincount(owner, np.where(shorter > DISCOUNTED, shorter, 0), n).astype(np.int64)[context]
         rare = np.column_stack([np.bincount(owner[x == r], minlength=n) for x in (own, shorter) for r in RARE]).astype(np.int32)
@@ -514,10 +529,10 @@ def text_scores(docs: DataFrame, learn: Column, order: int = ORDER) -> DataFrame
     with brief_shuffles(spark), Tables(spark) as tables:
         blocks = tables.store(rows)
         size = blocks.agg(F.sum("n_words"), F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, x: a + x))).first()
-        bits = [int(np.ceil(np.log2(max(1, (n or 0) / PART_ENTRIES)))) for n in size]
+        n_parts = [max(1, -(-(n or 0) // PART_ENTRIES)) for n in size]
 
-        blocks, (*counts, total, distinct) = _answered(blocks, count_words(blocks, bits[0]), "word_totals", ["totals", "alone", "numbers"], tables)
-        model = Model(WordLevel(np.array(counts), int(total), int(distinct)), [], bits[1])
+        blocks, (*counts, total, distinct) = _answered(blocks, count_words(blocks, n_parts[0]), "word_totals", ["totals", "alone", "numbers"], tables)
+        model = Model(WordLevel(np.array(counts), int(total), int(distinct)), [], n_parts[1])
         for length in range(2, order + 1):
             blocks, stats = _answered(blocks, count_pairs(blocks, model), f"totals_{length}", ["totals", "alone", "more", "rare", "kinds"], tables)
             model = model._replace(discounts=[*model.discounts, good_turing(stats[:-2])])
