@@ -1,6 +1,9 @@
 """Wide claim lines are neither sorted nor dealt out anew where small tables decide about them."""
 
-from payscope.operators import scenarios
+from threading import Barrier
+from types import SimpleNamespace
+
+from payscope.operators import scenarios, segment
 from payscope.operators.benchmark import peer_benchmark
 
 
@@ -19,3 +22,20 @@ def test_peers_and_draws_leave_lines_in_place(spark):
         assert drawn.where("_scn IS NOT NULL").count() == 14
     finally:
         spark.conf.set(threshold, before)
+
+
+def test_seeds_are_fitted_side_by_side(spark, monkeypatch):
+    both = Barrier(2, timeout=60)
+
+    class Fit:
+        def __init__(self, seed, **_):
+            self.seed = seed
+
+        def fit(self, _):
+            both.wait()
+            return SimpleNamespace(summary=SimpleNamespace(trainingCost=-self.seed), clusterCenters=lambda: [[float(self.seed)], [0.0]])
+
+    monkeypatch.setattr(segment, "KMeans", Fit)
+    features = spark.range(5).selectExpr("CAST(id AS DOUBLE) AS x")
+    model, _, relabel = segment.fit_segments(features, k=2, seeds=(1, 2), columns=["x"])
+    assert model.clusterCenters()[0] == [2.0] and relabel == {1: 0, 0: 1}
