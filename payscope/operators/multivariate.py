@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from payscope.functions.columns import clean_original, missing_procedure, nan_to_null
 from payscope.operators.ranking import empirical_rank_table
+from payscope.session import lookup, stored_table
 
 MIN_SEGMENT_POOL = 50
 ELEVATED_CUT, EXTREME_CUT = 0.95, 0.99
@@ -23,14 +24,14 @@ ELEVATED_CUT, EXTREME_CUT = 0.95, 0.99
 def repair_partition(df: DataFrame, out: str = "STAGE5_PARTITION") -> DataFrame:
     """``out`` = MODEL_PARTITION, else the partition of the SOURCE_CLAIM_LINE_ID line, else 'holdout'."""
     gaps = df.where(F.col("MODEL_PARTITION").isNull()).select(F.col("SOURCE_CLAIM_LINE_ID").alias("_src")).distinct()
-    lookup = (
+    sources = (
         df.select(F.col("CLAIM_LINE_ID").alias("_src"), F.col("MODEL_PARTITION").alias("_src_part"))
         .where(F.col("_src_part").isNotNull())
         .join(gaps, ["_src"], "left_semi")
         .groupBy("_src")
         .agg(F.min("_src_part").alias("_src_part"))
     )
-    joined = df.join(lookup, df["SOURCE_CLAIM_LINE_ID"] == lookup["_src"], "left")
+    joined = df.join(lookup(stored_table(sources)), F.col("SOURCE_CLAIM_LINE_ID") == F.col("_src"), "left")
     return joined.withColumn(
         out, F.coalesce(F.col("MODEL_PARTITION"), F.col("_src_part"), F.lit("holdout"))
     ).drop("_src", "_src_part")
@@ -86,7 +87,7 @@ def apply_score_pools(df: DataFrame, pools: DataFrame, pool_name: str, min_pool:
         .where(F.col("_n") > min_pool)
         .select("_own", F.lit(True).alias("_own_pool"))
     )
-    x = df.join(big, F.concat(F.lit("c:"), key) == F.col("_own"), "left").drop("_own")
+    x = df.join(F.broadcast(big), F.concat(F.lit("c:"), key) == F.col("_own"), "left").drop("_own")
     uses_own = own_source & F.coalesce(F.col("_own_pool"), F.lit(False))
     # Lines without a score have no rank to look up; keys of their own spread them.
     alone = F.when(F.col("_raw").isNull(), F.xxhash64("CLAIM_LINE_ID").cast("string"))
@@ -95,7 +96,7 @@ def apply_score_pools(df: DataFrame, pools: DataFrame, pool_name: str, min_pool:
     scorable = present & F.col("_raw").isNotNull()
     probes = x.where(scorable).select("_rk", "_raw")
     ranks = empirical_rank_table(probes, pools, "_rk", "_raw", "_risk", mode="mean", weight=weight)
-    x = x.join(ranks, ["_rk", "_raw"], "left")
+    x = x.join(ranks.hint("shuffle_hash"), ["_rk", "_raw"], "left")
 
     risk = F.col("_risk")
     tier = (

@@ -1,10 +1,12 @@
-"""Steps between stages are stored once and take little disk."""
+"""Steps between stages are stored once, take little disk and leave wide lines unsorted."""
 
 from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from payscope.operators import scenarios
+from payscope.operators.multivariate import forest_risk
+from payscope.operators.price import payment_deviation, price_risk
 from payscope.plans.store import stored_stage
 from payscope.session import ensure_checkpoint_dir, stored_table
 
@@ -21,6 +23,32 @@ def test_tables_of_a_stage_go_when_it_is_written(spark, tmp_path):
     assert _tables(spark) == before and kept.count() == 5
 
 
+def _scored(spark):
+    """Scored lines made up for these tests."""
+    return spark.range(600).selectExpr(
+        "CAST(id AS STRING) AS CLAIM_LINE_ID", "CAST(id AS STRING) AS SOURCE_CLAIM_LINE_ID", "CAST(id % 3 AS STRING) AS kmeans_cluster",
+        "'A1' AS HCPCS_CD_1", "CAST(id % 40 + 1 AS DOUBLE) AS WORKING_PMT_AMT", "CAST(id % 40 + 1 AS DOUBLE) AS ORIGINAL_PMT_AMT",
+        "20D AS EXPECTED_PMT_FINAL", "IF(id % 2 = 0, 'holdout', 'train') AS MODEL_PARTITION", "0 AS IS_ANOMALY_INJECTED", "'clean' AS SCENARIO_TYPE",
+        "0 AS SYNTHETIC_RECORD_CREATED", "id / 600 AS STAGE5_IF_RAW_ANOMALY_SCORE", "'cluster_specific' AS STAGE5_MODEL_SOURCE",
+    )
+
+
+def test_ranks_are_looked_up_without_sorting_lines(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        priced = price_risk(payment_deviation(_scored(spark)))
+        for table in (priced, forest_risk(stored_table(priced))):
+            plan = table._jdf.queryExecution().executedPlan().toString()
+            top = plan[: plan.index("ShuffledHashJoin")]
+            assert "SortMergeJoin" not in top and "Sort [" not in top
+            assert table.count() == 600
+        assert priced._jdf.queryExecution().executedPlan().toString().count("ShuffledHashJoin") == 2
+    finally:
+        spark.conf.set(threshold, before)
+
+
 def test_report_labels_lines_once(spark):
     seen = spark.sparkContext.accumulator(0)
 
