@@ -3,8 +3,12 @@
 from threading import Barrier
 from types import SimpleNamespace
 
-from payscope.operators import scenarios, segment
+from pyspark.sql import functions as F
+
+from payscope.operators import expected, scenarios, segment
 from payscope.operators.benchmark import peer_benchmark
+from payscope.operators.context import provider_context
+from payscope.sources.schemas import CONDITION_COLUMNS
 
 
 def test_peers_and_draws_leave_lines_in_place(spark):
@@ -24,6 +28,32 @@ def test_peers_and_draws_leave_lines_in_place(spark):
         spark.conf.set(threshold, before)
 
 
+def test_model_features_leave_lines_in_place(spark):
+    lines = spark.range(60).selectExpr(
+        "CAST(id AS STRING) AS CLAIM_LINE_ID", "CAST(id % 5 AS STRING) AS DESYNPUF_ID", "CAST(id % 4 AS STRING) AS ORIGINAL_PROVIDER_NPI",
+        "CAST(id % 3 AS STRING) AS HCPCS_CD_1", "'0' AS kmeans_cluster", "TIMESTAMP'2010-01-01' AS WORKING_FROM_DT", "10D AS WORKING_PMT_AMT",
+        "10D AS EXPECTED_PMT_FINAL", "0 AS IS_ANOMALY_INJECTED", "0 AS SYNTHETIC_RECORD_CREATED", "'train' AS STAGE5_PARTITION",
+        "2D AS LOG_MODEL_PEER_EXPECTED_PMT", "9L AS MODEL_PEER_GROUP_COUNT", "'cluster_hcpcs' AS MODEL_PEER_GROUP_LEVEL",
+    )
+    people = spark.range(5).select(F.col("id").cast("string").alias("DESYNPUF_ID"), F.lit("19500101").alias("BENE_BIRTH_DT"), *[F.lit(1).alias(c) for c in CONDITION_COLUMNS])
+    zero = dict.fromkeys(expected.NUMERIC_FEATURES, 0.0)
+    procedures = spark.range(3).selectExpr("CAST(id AS STRING) AS _ridge_proc", "CAST(id AS DOUBLE) AS _beta")
+    model = expected.RidgeModel(zero, zero, zero, [], [], [5.0] + [0.0] * len(zero), procedures, 1.0)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        aged = expected.clinical_features(provider_context(lines), people, spark.sql("SELECT 65D AS _age_median"))
+        table = expected.predict_payments(aged, model, model)
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+        rows = {r.CLAIM_LINE_ID: r for r in table.collect()}
+        assert len(rows) == 60 and rows["1"].EXPECTED_PMT_RIDGE_RAW == 6.0 and rows["1"].STAGE5_PROVIDER_CLAIM_VOLUME == 15
+        assert rows["1"].CHRONIC_CONDITION_COUNT == len(CONDITION_COLUMNS)
+    finally:
+        spark.conf.set(threshold, before)
+
+
 def test_seeds_are_fitted_side_by_side(spark, monkeypatch):
     both = Barrier(2, timeout=60)
 
