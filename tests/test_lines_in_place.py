@@ -54,6 +54,20 @@ def test_model_features_leave_lines_in_place(spark):
         spark.conf.set(threshold, before)
 
 
+def test_profile_looks_segments_up(spark):
+    lines = spark.range(40).selectExpr("CAST(id % 4 AS STRING) AS ORIGINAL_PROVIDER_NPI", "'A' AS ORIGINAL_HCPCS_CD", "10D AS ORIGINAL_PMT_AMT")
+    segments = spark.range(3).selectExpr("CAST(id AS STRING) AS ORIGINAL_PROVIDER_NPI", "CAST(id % 2 AS STRING) AS segment")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        profile = segment.segment_profile(lines, segments)
+        assert "SortMergeJoin [ORIGINAL_PROVIDER_NPI" not in profile._jdf.queryExecution().executedPlan().toString()
+        assert {r.segment: r.claim_line_count for r in profile.collect()} == {"0": 30, "1": 10}
+    finally:
+        spark.conf.set(threshold, before)
+
+
 def test_seeds_are_fitted_side_by_side(spark, monkeypatch):
     both = Barrier(2, timeout=60)
 
