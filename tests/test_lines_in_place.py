@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from payscope.operators import expected, scenarios, segment
 from payscope.operators.benchmark import peer_benchmark
 from payscope.operators.context import provider_context
+from payscope.operators.stats import group_percentiles
+from payscope.plans import timelines
 from payscope.sources.schemas import CONDITION_COLUMNS
 
 
@@ -68,6 +70,29 @@ def test_profile_looks_segments_up(spark):
         spark.conf.set(threshold, before)
 
 
+def test_usual_payments_are_looked_up(spark, monkeypatch):
+    lines = spark.range(60).selectExpr(
+        "CAST(id % 2 AS STRING) AS ORIGINAL_PROVIDER_NPI", "CAST(id % 3 AS STRING) AS ORIGINAL_HCPCS_CD", "10D AS ORIGINAL_PMT_AMT",
+        "true AS CLEAN_ANALYSIS_ELIGIBLE", "DATE'2010-01-01' AS CLM_FROM_DT",
+    )
+    plans = []
+
+    def watched(df, *args, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return group_percentiles(df, *args, **options)
+
+    monkeypatch.setattr(timelines, "flagged", lambda *_: lines)
+    monkeypatch.setattr(timelines, "group_percentiles", watched)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        timelines.provider_price_shifts(spark, "")
+        assert len(plans) == 2 and "BroadcastHashJoin" in plans[1] and "SortMergeJoin" not in plans[1]
+    finally:
+        spark.conf.set(threshold, before)
+
+
 def test_seeds_are_fitted_side_by_side(spark, monkeypatch):
     both = Barrier(2, timeout=60)
 
