@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from payscope.operators import expected, scenarios, segment
 from payscope.operators.benchmark import peer_benchmark
 from payscope.operators.context import provider_context
+from payscope.operators.multivariate import forest_risk
+from payscope.operators.price import payment_deviation, price_risk
 from payscope.operators.stats import group_percentiles
-from payscope.plans import timelines
-from payscope.sources.schemas import CONDITION_COLUMNS
+from payscope.plans import claims, timelines
+from payscope.sources.schemas import CONDITION_COLUMNS, TABLE_SCHEMAS
 
 
 def test_peers_and_draws_leave_lines_in_place(spark):
@@ -108,3 +110,41 @@ def test_seeds_are_fitted_side_by_side(spark, monkeypatch):
     features = spark.range(5).selectExpr("CAST(id AS DOUBLE) AS x")
     model, _, relabel = segment.fit_segments(features, k=2, seeds=(1, 2), columns=["x"])
     assert model.clusterCenters()[0] == [2.0] and relabel == {1: 0, 0: 1}
+
+
+def test_risks_are_looked_up(spark):
+    lines = spark.range(80).selectExpr(
+        "CAST(id AS STRING) AS CLAIM_LINE_ID", "CAST(id AS STRING) AS SOURCE_CLAIM_LINE_ID", "'0' AS kmeans_cluster", "'A' AS HCPCS_CD_1",
+        "CAST(id + 1 AS DOUBLE) AS ORIGINAL_PMT_AMT", "CAST(id + 1 AS DOUBLE) AS WORKING_PMT_AMT", "10D AS EXPECTED_PMT_FINAL",
+        "'holdout' AS MODEL_PARTITION", "0 AS IS_ANOMALY_INJECTED", "0 AS SYNTHETIC_RECORD_CREATED", "'clean' AS SCENARIO_TYPE",
+        "id / 80 AS STAGE5_IF_RAW_ANOMALY_SCORE", "'cluster_specific' AS STAGE5_MODEL_SOURCE",
+    )
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        table = forest_risk(price_risk(payment_deviation(lines)))
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" not in plan and "SortMergeJoin" not in plan
+        rows = {r.CLAIM_LINE_ID: r for r in table.collect()}
+        assert len(rows) == 80 and rows["79"].STAGE4_RELATIVE_SURGE_PERCENTILE == 79 / 80 and rows["79"].STAGE5_IF_RISK_SCORE == 1.0
+    finally:
+        spark.conf.set(threshold, before)
+
+
+def test_flagged_lines_are_read_from_their_source(spark, tmp_path):
+    def write(name, rows):
+        columns = [F.col(f.name).cast(f.dataType) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in TABLE_SCHEMAS[name]]
+        rows.select(*columns).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    write("beneficiaries", spark.range(4).selectExpr("CAST(id AS STRING) AS DESYNPUF_ID"))
+    write("carrier_lines", spark.range(20).selectExpr(
+        "CAST(id % 5 AS STRING) AS DESYNPUF_ID", "CAST(id % 18 AS STRING) AS CLM_ID", "1 AS LINE_NUM", "'20100101' AS CLM_FROM_DT",
+        "IF(id = 2, 'few', 'many') AS PRF_PHYSN_NPI_1", "'A' AS HCPCS_CD_1", "'5.5' AS LINE_NCH_PMT_AMT_1", "timestamp_seconds(id) AS LOAD_TS",
+    ))
+    flags = claims.flagged(spark, str(tmp_path))
+    assert any("carrier_lines.parquet" in file for file in flags.inputFiles())
+    rows = {r.CLAIM_LINE_ID: r for r in flags.collect()}
+    # Lines of the unknown beneficiary 4 are left out, and claim 0 has two lines with the same number.
+    assert len(rows) == 16 and {"0_1_IDX0", "0_1_IDX1", "1_1_IDX0", "2_1_IDX0"} <= set(rows)
+    assert [k for k, r in rows.items() if r.IS_SPARSE_PROVIDER] == ["2_1_IDX0"]
