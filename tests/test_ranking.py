@@ -2,8 +2,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from payscope.operators import stats
 from payscope.operators.ranking import empirical_rank, global_rank, running_total, value_slice
 from payscope.operators.stats import group_percentiles
+from payscope.session import stored_table
 
 
 def _brute_left(cal, x):
@@ -96,3 +98,20 @@ def test_ranks_survive_a_union(spark):
     both = global_rank(a, order, "r").unionByName(global_rank(b, order, "r")).toPandas()
     assert len(both) == 500
     assert sorted(both[both.id.str.startswith("b")].r) == list(range(1, 201))
+
+
+def test_percentiles_store_no_values(spark, monkeypatch):
+    sizes = []
+
+    def watched(df):
+        table = stored_table(df)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(stats, "stored_table", watched)
+    df = spark.range(5000).selectExpr("id % 2 AS g", "CAST(100 + id / 1000 AS DOUBLE) AS v")
+    rows = {r.g: r for r in group_percentiles(df, ["g"], "v", {"low": 0.25, "half": 0.5}).collect()}
+    assert max(sizes) <= 4
+    for g in (0, 1):
+        low, half = np.quantile(100 + np.arange(g, 5000, 2) / 1000, [0.25, 0.5])
+        assert rows[g].n == 2500 and abs(rows[g].low - low) < 1e-9 and abs(rows[g].half - half) < 1e-9
