@@ -96,7 +96,7 @@ def apply_score_pools(df: DataFrame, pools: DataFrame, pool_name: str, min_pool:
     scorable = present & F.col("_raw").isNotNull()
     probes = x.where(scorable).select("_rk", "_raw")
     ranks = empirical_rank_table(probes, pools, "_rk", "_raw", "_risk", mode="mean", weight=weight)
-    x = x.join(ranks.hint("shuffle_hash"), ["_rk", "_raw"], "left")
+    x = x.join(lookup(stored_table(ranks)), ["_rk", "_raw"], "left")
 
     risk = F.col("_risk")
     tier = (

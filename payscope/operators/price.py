@@ -21,7 +21,7 @@ from payscope.functions.columns import clean_original
 from payscope.operators.checks import percentile_violations
 from payscope.operators.ranking import empirical_rank_table
 from payscope.operators.stats import approx_group_percentiles, group_percentiles
-from payscope.session import stored_table
+from payscope.session import lookup, stored_table
 
 PRICE_SCENARIOS = ["extreme_payment_deviation", "moderate_payment_deviation"]
 SCENARIO_TYPES = ["extreme_payment_deviation", "moderate_payment_deviation", "duplicate_like_billing"]
@@ -206,16 +206,16 @@ def apply_price_calibration(
         eligible_rows.where(pos > 0).select(F.col("_kp").alias("_k"), pos.alias("value"))
     )
     keyed = values.withColumn("_k", F.concat_ws("|", "signal", "scope"))
-    # Hashed, because there may be as many ranks as lines: wide lines are then at least not sorted.
     ranks = stored_table(empirical_rank_table(probes, keyed, "_k", "value", "_pct", mode="left", weight=weight))
-    rs = ranks.select(
+    of_surge = F.col("_k").startswith("surge|")
+    rs = ranks.where(of_surge).select(
         F.col("_k").alias("_ks"), F.col("value").alias("RELATIVE_SURGE_RATIO_FINAL"), F.col("_pct").alias("_pct_s")
     )
-    rp = ranks.select(
+    rp = ranks.where(~of_surge).select(
         F.col("_k").alias("_kp"), F.col("value").alias("STAGE4_POSITIVE_PAYMENT_RESIDUAL"), F.col("_pct").alias("_pct_p")
     )
-    x = x.join(rs.hint("shuffle_hash"), ["_ks", "RELATIVE_SURGE_RATIO_FINAL"], "left").join(
-        rp.hint("shuffle_hash"), ["_kp", "STAGE4_POSITIVE_PAYMENT_RESIDUAL"], "left"
+    x = x.join(lookup(rs), ["_ks", "RELATIVE_SURGE_RATIO_FINAL"], "left").join(
+        lookup(rp), ["_kp", "STAGE4_POSITIVE_PAYMENT_RESIDUAL"], "left"
     )
     x = x.withColumn("_pct_p", F.when((pos == 0) & F.col("residual_p90").isNotNull(), 0.0).otherwise(F.col("_pct_p")))
 
