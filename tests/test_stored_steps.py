@@ -4,11 +4,11 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from payscope.operators import scenarios
+from payscope.operators import multivariate, price, scenarios
 from payscope.operators.multivariate import forest_risk
 from payscope.operators.price import payment_deviation, price_risk
 from payscope.plans.store import stored_stage
-from payscope.session import ensure_checkpoint_dir, stored_table
+from payscope.session import ensure_checkpoint_dir, lookup, stored_table
 
 
 def _tables(spark):
@@ -23,6 +23,19 @@ def test_tables_of_a_stage_go_when_it_is_written(spark, tmp_path):
     assert _tables(spark) == before and kept.count() == 5
 
 
+def test_a_stored_result_is_not_copied(spark, tmp_path):
+    files = []
+
+    def build():
+        table = stored_table(spark.range(5))
+        files.extend(Path(file).name for file in table.inputFiles())
+        return table
+
+    root = f"{ensure_checkpoint_dir(spark)}/{tmp_path.name}"
+    stage = stored_stage(spark, "once", [str(tmp_path)], build, root=root)
+    assert sorted(Path(file).name for file in stage.inputFiles()) == sorted(files) and stage.count() == 5
+
+
 def _scored(spark):
     """Scored lines made up for these tests."""
     return spark.range(600).selectExpr(
@@ -33,7 +46,9 @@ def _scored(spark):
     )
 
 
-def test_ranks_are_looked_up_without_sorting_lines(spark):
+def test_ranks_are_looked_up_without_sorting_lines(spark, monkeypatch):
+    for module in (price, multivariate):  # as with more ranks than are sent to the lines
+        monkeypatch.setattr(module, "lookup", lambda table: lookup(table, 0))
     threshold = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(threshold)
     spark.conf.set(threshold, "-1")
